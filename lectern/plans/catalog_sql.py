@@ -52,9 +52,10 @@ FROM t LEFT JOIN d ON t.id = d.id
 """
 
 
-def with_catalog(select_sql: str) -> str:
-    """Wrap a query over ``catalog`` with the catalog definition."""
-    return f"WITH catalog AS ({CATALOG_SQL})\n{select_sql}"
+def with_catalog(select_sql: str, *ctes: str) -> str:
+    """Wrap a query over ``catalog`` (and further ``name AS (...)`` clauses) with the catalog definition."""
+    extra = "".join(f",\n{c}" for c in ctes)
+    return f"WITH catalog AS ({CATALOG_SQL}){extra}\n{select_sql}"
 
 
 BUILD_CATALOG_SQL = CATALOG_SQL
