@@ -35,35 +35,59 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def decode_tag_requests(log: DataFrame) -> DataFrame:
-    """Status, tag and paging of every distinct tag-search request."""
-    decoded = distinct_requests(log).select(
+def decode_tag_rows(rows: DataFrame) -> DataFrame:
+    """Status, tag and paging of each row (rows already one per request)."""
+    decoded = rows.select(
         "request_id", "received_at", rq.decode_tag_request(F.col("body")).alias("__d"))
     return decoded.select("request_id", "received_at", "__d.*")
 
 
-def decode_watch_next_requests(log: DataFrame) -> DataFrame:
-    """Status and talk key of every distinct watch-next request (no catalog lookup)."""
-    decoded = distinct_requests(log).select(
+def decode_watch_next_rows(rows: DataFrame) -> DataFrame:
+    """Status and talk key of each row (rows already one per request)."""
+    decoded = rows.select(
         "request_id", "received_at", rq.decode_watch_next_request(F.col("body")).alias("__d"))
     return decoded.select("request_id", "received_at", "__d.*")
 
 
+def decode_tag_requests(log: DataFrame) -> DataFrame:
+    """Status, tag and paging of every distinct tag-search request."""
+    return decode_tag_rows(distinct_requests(log))
+
+
+def decode_watch_next_requests(log: DataFrame) -> DataFrame:
+    """Status and talk key of every distinct watch-next request (no catalog lookup)."""
+    return decode_watch_next_rows(distinct_requests(log))
+
+
 def _null(name: str, kind: str = "string"):
     return F.lit(None).cast(kind).alias(name)
 
 
-def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row per (request, returned talk): request_id, status, page, doc_per_page, position, _id.
+def tag_rank_index(catalog: DataFrame, wanted_tags: DataFrame | None = None) -> DataFrame:
+    """Every (tag, talk) with its rank in the tag's ``_id`` order and the tag's size.
 
-    ``decoded`` is the output of :func:`decode_tag_requests`.
+    Columns ``tag, rank, _id, tag_talks``. With ``wanted_tags`` (a frame with a
+    ``tag`` column) only those tags are numbered.
     """
-    ok = decoded.filter(F.col("status") == rq.OK)
-    wanted_tags = ok.select("tag").distinct()
-    pairs = tag_memberships(catalog).join(wanted_tags, "tag", "left_semi")
-    numbered = number_within_groups(pairs, "tag", "_id", name="rank", total="tag_talks")
-    sizes = numbered.groupBy("tag").agg(F.max("tag_talks").alias("tag_talks"))
+    pairs = tag_memberships(catalog)
+    if wanted_tags is not None:
+        pairs = pairs.join(wanted_tags.select("tag").distinct(), "tag", "left_semi")
+    return number_within_groups(pairs, "tag", "_id", name="rank", total="tag_talks")
 
+
+def index_sizes(index: DataFrame) -> DataFrame:
+    """Talks per tag of a rank index (pre-combined on the map side)."""
+    return index.groupBy("tag").agg(F.max("tag_talks").alias("tag_talks"))
+
+
+def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Answer decoded tag requests from a rank index (see :func:`tag_rank_index`).
+
+    Each ok request asks for ranks ``skip+1 .. min(skip+size, tag size)``;
+    these are joined to the index on ``(tag, rank)``. A request with no talks
+    on its page, or that is not ok, keeps one row with NULL position.
+    """
+    ok = decoded.filter(F.col("status") == rq.OK)
     sized = ok.join(sizes, "tag", "left").withColumn(
         "tag_talks", F.coalesce(F.col("tag_talks"), F.lit(0)))
     first = F.col("skip_rows") + 1
@@ -74,7 +98,7 @@ def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
     wanted = sized.filter(has_rows).select(
         "request_id", "status", "page", "doc_per_page", "tag", "skip_rows",
         F.explode(F.sequence("__first", "__last")).alias("rank"))
-    found = wanted.join(numbered.select("tag", "rank", "_id"), ["tag", "rank"]).select(
+    found = wanted.join(index.select("tag", "rank", "_id"), ["tag", "rank"]).select(
         "request_id", "status", "page", "doc_per_page",
         (F.col("rank") - F.col("skip_rows")).cast("bigint").alias("position"), "_id")
     empty = sized.filter(~has_rows).select(
@@ -85,14 +109,32 @@ def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
     return found.unionByName(empty).unionByName(rejected)
 
 
-def resolve_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Decoded watch-next requests with the final status and the talk's ranked list.
+def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
+    """One row per (request, returned talk): request_id, status, page, doc_per_page, position, _id.
+
+    ``decoded`` is the output of :func:`decode_tag_requests`. Only requested
+    tags are numbered.
+    """
+    wanted = decoded.filter(F.col("status") == rq.OK).select("tag")
+    index = tag_rank_index(catalog, wanted)
+    return answer_from_index(decoded, index, index_sizes(index))
+
+
+def ranked_lists(catalog: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Talks' ranked watch-next lists as ``__key, watch_next, __found``.
 
-    Each requested talk's list is ranked once, however often it is asked for.
+    With ``asked`` (a frame of requested ``_id`` values) only those talks are
+    ranked, each once however often it is asked for.
     """
-    asked = decoded.filter(F.col("status") == rq.OK).select(F.col("talk_id").alias("_id")).distinct()
-    lists = rank_watch_next(catalog.select("_id", "watch_next").join(asked, "_id", "left_semi"))
-    lists = lists.select(F.col("_id").alias("__key"), "watch_next", F.lit(True).alias("__found"))
+    talks = catalog.select("_id", "watch_next")
+    if asked is not None:
+        talks = talks.join(asked.select("_id").distinct(), "_id", "left_semi")
+    return rank_watch_next(talks).select(F.col("_id").alias("__key"), "watch_next",
+                                         F.lit(True).alias("__found"))
+
+
+def resolve_from_lists(decoded: DataFrame, lists: DataFrame) -> DataFrame:
+    """Decoded watch-next requests with the final status and the talk's ranked list."""
     joined = left_join_spreading_nulls(decoded, lists, "talk_id", "__key",
                                        spread_by=F.col("request_id"))
     status = (F.when((F.col("status") == rq.OK) & F.col("__found").isNull(), F.lit(rq.NOT_FOUND))
@@ -101,9 +143,14 @@ def resolve_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataF
                          "watch_next")
 
 
-def answer_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row per (request, ranked element): request_id, status, talk_id, position, four fields."""
-    resolved = resolve_watch_next_requests(catalog, decoded)
+def resolve_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Decoded watch-next requests with the final status and the talk's ranked list."""
+    asked = decoded.filter(F.col("status") == rq.OK).select(F.col("talk_id").alias("_id"))
+    return resolve_from_lists(decoded, ranked_lists(catalog, asked))
+
+
+def explode_watch_next_answers(resolved: DataFrame) -> DataFrame:
+    """One row per (request, ranked element); one row with NULL position when there is none."""
     talk_id = F.when(F.col("status").isin(rq.OK, rq.NOT_FOUND), F.col("talk_id"))
     elements = F.when(F.col("status") == rq.OK, F.col("watch_next"))
     exploded = resolved.select(
@@ -115,6 +162,11 @@ def answer_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFr
         *[F.col("__e")[f].alias(f) for f in WATCH_NEXT_FIELDS])
 
 
+def answer_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
+    """One row per (request, ranked element): request_id, status, talk_id, position, four fields."""
+    return explode_watch_next_answers(resolve_watch_next_requests(catalog, decoded))
+
+
 def encode_tag_responses(catalog: DataFrame, answers: DataFrame) -> DataFrame:
     """The response body of every tag request: a JSON array of the page's documents, or an error text.
 

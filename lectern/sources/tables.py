@@ -13,6 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing_pattern(data_dir: str, name: str) -> str:
+    """A file-stream source pattern for a table: the table itself (a file or a folder) and
+    any files that land beside it under the same name prefix."""
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
