@@ -24,3 +24,21 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
            .withColumn(flag, F.lit(False))
            .withColumnRenamed(right_key, salted))
     return lhs.join(rhs, [flag, salted], "left").drop(flag, salted)
+
+
+# Largest number of rows a side table may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only after counting it.
+
+    Broadcasting removes the shuffle of ``big`` (and with it any hot key on
+    its side) but copies ``small`` to every task, so it is done only when
+    ``small`` has at most ``max_rows`` rows; beyond that this is a plain
+    shuffle join, which adaptive execution may still split or broadcast.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -60,3 +60,15 @@ SELECT CASE WHEN regexp_matches(publishedAt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
        count(*) AS talks
 FROM catalog GROUP BY 1
 """)
+
+SIMILAR_TALKS_BY_TAGS_SQL = with_catalog("""
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY similarity DESC, other_id) AS rank,
+       other_id, shared, similarity
+FROM (
+  SELECT a._id, b._id AS other_id, len(list_intersect(a.s, b.s)) AS shared,
+         len(list_intersect(a.s, b.s)) / len(list_distinct(list_concat(a.s, b.s))) AS similarity
+  FROM (SELECT _id, list_distinct(tags) AS s FROM catalog WHERE len(tags) > 0) a
+  JOIN (SELECT _id, list_distinct(tags) AS s FROM catalog WHERE len(tags) > 0) b
+    ON a._id <> b._id AND len(list_intersect(a.s, b.s)) > 0)
+QUALIFY rank <= 5
+""")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.plans.catalog import catalog_from_exports
 from lectern.session import fresh_work_path
-from lectern.sources.tables import landing_pattern
+from lectern.sources.tables import landing_pattern, table_path
+from lectern.streaming import refresh as refresh_streams
 from lectern.streaming import requests as request_streams
 from lectern.streaming import views as view_streams
 from lectern.streaming.sinks import read_batches, read_latest_snapshot
@@ -70,3 +71,21 @@ def stream_view_counts(spark: SparkSession, data_dir: str,
     _run(view_streams.start_view_counts(
         spark, landing_pattern(data_dir, "related_videos"), f"{work}/views", f"{work}/checkpoint"))
     return read_latest_snapshot(spark, f"{work}/views")
+
+
+def stream_catalog_refresh(spark: SparkSession, data_dir: str,
+                           work_path: str | None = None) -> DataFrame:
+    """Refresh the stored collection from streamed talk rows instead of a full rebuild.
+
+    Every talk named by a landed talk row gets its document rebuilt from the
+    current exports; the result is the stored collection with those documents
+    replaced, the same collection a full build merged into the store gives.
+    """
+    work = work_path or fresh_work_path(spark, "catalog-refresh")
+    exports = {t: table_path(data_dir, t)
+               for t in ("talks", "details", "images", "related_videos", "tags")}
+    _run(refresh_streams.start_catalog_refresh(
+        spark, landing_pattern(data_dir, "talks"), exports, f"{work}/updates",
+        f"{work}/checkpoint"))
+    stored = spark.read.parquet(table_path(data_dir, "stored_talks"))
+    return refresh_streams.refreshed_collection(spark, stored, f"{work}/updates")
