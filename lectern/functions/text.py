@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,5 +23,5 @@ def _normal_tag(tags: pd.Series) -> pd.Series:
     return tags.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
 
 
-normal_tag = F.pandas_udf(_normal_tag, "string")
+normal_tag = F.pandas_udf(_normal_tag, T.StringType())
 normal_tag.__doc__ = "NFC form, trimmed of white space at both ends, in Unicode lower case."
