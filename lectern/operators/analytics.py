@@ -117,3 +117,25 @@ def publish_year(c) -> Column:
 def talks_by_publish_year(catalog: DataFrame) -> DataFrame:
     return (catalog.groupBy(publish_year("publishedAt").alias("year"))
             .agg(F.count(F.lit(1)).alias("talks")))
+
+
+def watch_next_coverage(catalog: DataFrame) -> DataFrame:
+    """Per talk with a watch-next list: entries, entries leading to a catalog talk, distinct targets.
+
+    Entries are first counted per (talk, target), so each distinct target is
+    looked up once per talk.
+    """
+    entries = catalog.filter(F.col("watch_next").isNotNull()).select(
+        "_id", F.size("watch_next").cast("bigint").alias("entries"))
+    per_target = (catalog.select("_id", F.explode("watch_next.watch_next_id").alias("__t"))
+                  .groupBy("_id", "__t").agg(F.count(F.lit(1)).alias("__n")))
+    known = catalog.select(F.col("_id").alias("__t"), F.lit(True).alias("__known"))
+    looked_up = per_target.filter(F.col("__t").isNotNull()).join(known, "__t", "left")
+    counts = looked_up.groupBy("_id").agg(
+        F.coalesce(F.sum(F.when(F.col("__known"), F.col("__n"))), F.lit(0)).cast("bigint")
+        .alias("in_catalog"),
+        F.count(F.lit(1)).alias("distinct_targets"))
+    zero = F.lit(0).cast("bigint")
+    return entries.join(counts, "_id", "left").select(
+        "_id", "entries", F.coalesce("in_catalog", zero).alias("in_catalog"),
+        F.coalesce("distinct_targets", zero).alias("distinct_targets"))

@@ -72,3 +72,11 @@ FROM (
     ON a._id <> b._id AND len(list_intersect(a.s, b.s)) > 0)
 QUALIFY rank <= 5
 """)
+
+WATCH_NEXT_COVERAGE_SQL = with_catalog("""
+SELECT c._id, len(c.watch_next) AS entries,
+       (SELECT count(*) FROM unnest(c.watch_next) AS u(e)
+        WHERE e.watch_next_id IN (SELECT _id FROM catalog)) AS in_catalog,
+       (SELECT count(DISTINCT e.watch_next_id) FROM unnest(c.watch_next) AS u(e)) AS distinct_targets
+FROM catalog c WHERE c.watch_next IS NOT NULL
+""")
