@@ -99,20 +99,51 @@ def collect_tags(tags: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
 
 
-def build_catalog(exports: Exports) -> DataFrame:
-    """One nested document per distinct non-NULL talk id, keyed by ``_id``."""
+DETAIL_FIELDS = ("internalId", "description", "duration", "publishedAt")
+EDGE_FIELDS = ("views", "watch_next")
+
+
+def build_catalog(exports: Exports, columns=None) -> DataFrame:
+    """One nested document per distinct non-NULL talk id, keyed by ``_id``.
+
+    With ``columns``, only those catalog columns are built. Every side table
+    is reduced to one row per key before its left join, so a side whose
+    columns are not wanted can be left out without changing any row; Spark
+    prunes columns but cannot drop such joins by itself.
+    """
+    wanted = set(columns) if columns is not None else None
+
+    def needs(*names):
+        return wanted is None or any(n in wanted for n in names)
+
     talks = dedupe_talks(exports.talks)
     extra = [c for c in talks.columns if c not in TALK_COLUMNS]
-    by_id = (talks
-             .join(project_details(exports.details), "id", "left")
-             .join(least_image(exports.images), "id", "left")
-             .join(collect_tags(exports.tags), "id", "left"))
-    related = exports.related_videos
-    edge_side = view_counts_by_target(related).join(
-        collect_watch_next(related), "internalId", "full")
-    documents = left_join_spreading_nulls(by_id, edge_side, "internalId", "internalId",
-                                          spread_by=F.col("id"))
-    return documents.select(
+    docs = talks
+    if needs(*DETAIL_FIELDS, *EDGE_FIELDS):
+        docs = docs.join(project_details(exports.details), "id", "left")
+    else:
+        docs = docs.select("*", *[F.lit(None).cast("string").alias(c) for c in DETAIL_FIELDS])
+    docs = (docs.join(least_image(exports.images), "id", "left") if needs("image_url")
+            else docs.withColumn("image_url", F.lit(None).cast("string")))
+    docs = (docs.join(collect_tags(exports.tags), "id", "left") if needs("tags")
+            else docs.withColumn("tags", F.lit(None).cast("array<string>")))
+    if needs(*EDGE_FIELDS):
+        related = exports.related_videos
+        if needs("views") and needs("watch_next"):
+            edge_side = view_counts_by_target(related).join(
+                collect_watch_next(related), "internalId", "full")
+        elif needs("views"):
+            edge_side = view_counts_by_target(related).withColumn(
+                "watch_next", F.lit(None).cast(T.ArrayType(WATCH_NEXT_ELEMENT)))
+        else:
+            edge_side = collect_watch_next(related).withColumn("views", F.lit(None).cast("string"))
+        docs = left_join_spreading_nulls(docs, edge_side, "internalId", "internalId",
+                                         spread_by=F.col("id"))
+    else:
+        docs = docs.withColumn("views", F.lit(None).cast("string")).withColumn(
+            "watch_next", F.lit(None).cast(T.ArrayType(WATCH_NEXT_ELEMENT)))
+    full = docs.select(
         F.col("id").alias("_id"), "slug", "speakers", "title", "url", "internalId",
         "description", "duration", "publishedAt", "image_url", "views",
         F.col("watch_next").cast(T.ArrayType(WATCH_NEXT_ELEMENT)).alias("watch_next"), "tags", *extra)
+    return full if wanted is None else full.select(*[c for c in full.columns if c in wanted])

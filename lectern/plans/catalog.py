@@ -17,9 +17,17 @@ from lectern.sources import documents
 from lectern.sources.tables import read_exports
 
 
-def catalog_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as a lazy plan over the five exports in ``data_dir``."""
-    return cat.build_catalog(read_exports(spark, data_dir))
+# Catalog columns some jobs read; the build skips the side tables of the others.
+TAGGED = ("_id", "tags")
+WATCH_NEXT = ("_id", "watch_next")
+
+
+def catalog_from_exports(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The catalog as a lazy plan over the five exports in ``data_dir``.
+
+    ``columns`` limits the build to the catalog columns a job reads.
+    """
+    return cat.build_catalog(read_exports(spark, data_dir), columns)
 
 
 def build_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -47,12 +55,12 @@ def talks_by_tag(spark: SparkSession, data_dir: str, tag: str = "education",
 
 def watch_next_by_id(spark: SparkSession, data_dir: str, talk_id: str = "1") -> DataFrame:
     """One talk's related videos, most viewed first."""
-    return search.watch_next_by_id(catalog_from_exports(spark, data_dir), talk_id)
+    return search.watch_next_by_id(catalog_from_exports(spark, data_dir, WATCH_NEXT), talk_id)
 
 
 def rank_watch_next_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every talk's ranked related videos at once."""
-    return search.rank_watch_next_all(catalog_from_exports(spark, data_dir))
+    return search.rank_watch_next_all(catalog_from_exports(spark, data_dir, WATCH_NEXT))
 
 
 def talk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ def education_feed_cards(spark: SparkSession, data_dir: str, tag: str = "educati
 def tag_page_index(spark: SparkSession, data_dir: str,
                    page_size: int = search.CLIENT_PAGE_SIZE) -> DataFrame:
     """Every tag's result pages with the client's and the exact next-page flags."""
-    return search.tag_page_index(catalog_from_exports(spark, data_dir), page_size)
+    return search.tag_page_index(catalog_from_exports(spark, data_dir, TAGGED), page_size)
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, out_path: str | None = No
 def stale_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents that a fresh build no longer has and an upsert would keep."""
     return changes.stale_documents(read_table(spark, data_dir, STORED),
-                                   catalog_from_exports(spark, data_dir),
+                                   catalog_from_exports(spark, data_dir, ("_id",)),
                                    read_table(spark, data_dir, "details"))
 
 
@@ -68,7 +68,7 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each talk's view count moved between the stored collection and a fresh build."""
     return changes.view_growth(stored_collection(spark, data_dir),
-                               catalog_from_exports(spark, data_dir))
+                               catalog_from_exports(spark, data_dir, ("_id", "views")))
 
 
 def trending_talks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -18,7 +18,7 @@ def approx_tag_talk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of catalog talk views, estimated."""
-    return estimates.approx_view_quantiles(catalog_from_exports(spark, data_dir))
+    return estimates.approx_view_quantiles(catalog_from_exports(spark, data_dir, ("_id", "views")))
 
 
 def approx_hot_requested_tags(spark: SparkSession, data_dir: str) -> DataFrame:

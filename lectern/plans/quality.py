@@ -66,4 +66,5 @@ def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges whose copied target title no longer matches the catalog title."""
     return quality.related_title_mismatch(read_table(spark, data_dir, "related_videos"),
-                                          catalog_from_exports(spark, data_dir))
+                                          catalog_from_exports(spark, data_dir,
+                                                               ("_id", "internalId", "title")))

@@ -9,7 +9,7 @@ from lectern.functions.cards import card_columns
 from lectern.functions import requests as rq
 from lectern.operators import request_reports as reports
 from lectern.operators import requests as answers
-from lectern.plans.catalog import catalog_from_exports
+from lectern.plans.catalog import TAGGED, WATCH_NEXT, catalog_from_exports
 from lectern.schema import CATALOG_SCHEMA
 from lectern.sources.tables import read_table
 
@@ -30,13 +30,13 @@ def decode_watch_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged tag-search request with its status and the talks of its page."""
-    return answers.answer_tag_requests(catalog_from_exports(spark, data_dir),
+    return answers.answer_tag_requests(catalog_from_exports(spark, data_dir, TAGGED),
                                        decode_tag_requests(spark, data_dir))
 
 
 def answer_watch_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged watch-next request with its status and the talk's ranked related videos."""
-    return answers.answer_watch_next_requests(catalog_from_exports(spark, data_dir),
+    return answers.answer_watch_next_requests(catalog_from_exports(spark, data_dir, WATCH_NEXT),
                                               decode_watch_next_requests(spark, data_dir))
 
 
@@ -49,7 +49,7 @@ def encode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_watch_next_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response body sent for every watch-next request."""
-    return answers.encode_watch_next_responses(catalog_from_exports(spark, data_dir),
+    return answers.encode_watch_next_responses(catalog_from_exports(spark, data_dir, WATCH_NEXT),
                                                decode_watch_next_requests(spark, data_dir))
 
 
@@ -79,7 +79,7 @@ def redelivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily answered, rejected and not-found counts in both logs."""
-    catalog = catalog_from_exports(spark, data_dir)
+    catalog = catalog_from_exports(spark, data_dir, WATCH_NEXT)
     tags = decode_tag_requests(spark, data_dir)
     watch = answers.resolve_watch_next_requests(catalog, decode_watch_next_requests(spark, data_dir))
     return reports.daily_status_counts(tags, TAG_LOG).unionByName(
@@ -88,13 +88,13 @@ def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_requested_tags(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most requested tags with the number of catalog talks each returns."""
-    return reports.hot_requested_tags(catalog_from_exports(spark, data_dir),
+    return reports.hot_requested_tags(catalog_from_exports(spark, data_dir, TAGGED),
                                       decode_tag_requests(spark, data_dir), k)
 
 
 def requested_page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep clients page, and how often the page comes back empty."""
-    return reports.requested_page_depth(catalog_from_exports(spark, data_dir),
+    return reports.requested_page_depth(catalog_from_exports(spark, data_dir, TAGGED),
                                         decode_tag_requests(spark, data_dir))
 
 
@@ -106,10 +106,10 @@ def repeated_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_watch_next_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talk keys asked for watch-next that the catalog lacks."""
     return reports.unknown_watch_next_ids(answers.resolve_watch_next_requests(
-        catalog_from_exports(spark, data_dir), decode_watch_next_requests(spark, data_dir)))
+        catalog_from_exports(spark, data_dir, WATCH_NEXT), decode_watch_next_requests(spark, data_dir)))
 
 
 def top_requested_talks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The talks most asked for watch-next, with the size of their answers."""
     return reports.top_requested_talks(answers.resolve_watch_next_requests(
-        catalog_from_exports(spark, data_dir), decode_watch_next_requests(spark, data_dir)), k)
+        catalog_from_exports(spark, data_dir, WATCH_NEXT), decode_watch_next_requests(spark, data_dir)), k)

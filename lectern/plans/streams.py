@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.plans.catalog import catalog_from_exports
+from lectern.plans.catalog import TAGGED, WATCH_NEXT, catalog_from_exports
 from lectern.session import fresh_work_path
 from lectern.sources.tables import landing_pattern, table_path
 from lectern.streaming import refresh as refresh_streams
@@ -30,7 +30,8 @@ def stream_answer_tag_requests(spark: SparkSession, data_dir: str,
     """Answer tag-search requests from the streamed log, each request exactly once."""
     work = work_path or fresh_work_path(spark, "tag-answers")
     _run(request_streams.start_tag_answers(
-        spark, landing_pattern(data_dir, "tag_requests"), catalog_from_exports(spark, data_dir),
+        spark, landing_pattern(data_dir, "tag_requests"),
+        catalog_from_exports(spark, data_dir, TAGGED),
         f"{work}/answers", f"{work}/checkpoint"))
     return read_batches(spark, f"{work}/answers", request_streams.TAG_ANSWER_SCHEMA)
 
@@ -41,7 +42,7 @@ def stream_answer_watch_next_requests(spark: SparkSession, data_dir: str,
     work = work_path or fresh_work_path(spark, "watch-next-answers")
     _run(request_streams.start_watch_next_answers(
         spark, landing_pattern(data_dir, "watch_next_requests"),
-        catalog_from_exports(spark, data_dir), f"{work}/answers", f"{work}/checkpoint"))
+        catalog_from_exports(spark, data_dir, WATCH_NEXT), f"{work}/answers", f"{work}/checkpoint"))
     return read_batches(spark, f"{work}/answers", request_streams.WATCH_NEXT_ANSWER_SCHEMA)
 
 
