@@ -87,9 +87,13 @@ def with_default(value: Column, default: int) -> Column:
     return F.when(value.isNull() | (value == 0), F.lit(default)).otherwise(value).cast("bigint")
 
 
-def decode_tag_request(body) -> Column:
-    """A struct of status, tag, page, doc_per_page and skip_rows for one tag-search body."""
-    parsed = parse_body(body)
+def tag_request_parts(body, parsed) -> list[Column]:
+    """First step of decoding a tag-search body: status and the raw tag and paging values.
+
+    Meant for one projection whose output the second step,
+    :func:`tag_request_fields`, reads as plain columns, so that each
+    expression runs once per row.
+    """
     tag = key_text(parsed, "$.tag")
     page, page_ok = paging_field(parsed, "$.page")
     size, size_ok = paging_field(parsed, "$.doc_per_page")
@@ -97,21 +101,33 @@ def decode_tag_request(body) -> Column:
               .when(tag.isNull(), F.lit(MISSING_KEY))
               .when(~(page_ok & size_ok), F.lit(BAD_PAGING))
               .otherwise(F.lit(OK)))
-    ok = status == OK
-    page_v = with_default(page, DEFAULT_PAGE)
-    size_v = with_default(size, DEFAULT_DOC_PER_PAGE)
-    return F.struct(
-        status.alias("status"),
-        F.when(ok, tag).alias("tag"),
+    return [status.alias("status"), tag.alias("__tag"), page.alias("__page"),
+            size.alias("__size")]
+
+
+def tag_request_fields() -> list[Column]:
+    """Second step: tag, page and doc_per_page after defaults, and skip_rows (NULL unless ok)."""
+    ok = F.col("status") == OK
+    page_v = with_default(F.col("__page"), DEFAULT_PAGE)
+    size_v = with_default(F.col("__size"), DEFAULT_DOC_PER_PAGE)
+    return [
+        F.col("status"),
+        F.when(ok, F.col("__tag")).alias("tag"),
         F.when(ok, page_v).alias("page"),
         F.when(ok, size_v).alias("doc_per_page"),
         F.when(ok, F.try_multiply(page_v - 1, size_v)).alias("skip_rows"),
-    )
+    ]
+
+
+def tag_request_status(body, parsed=None) -> Column:
+    """Only the status of a tag-search body."""
+    parsed = parse_body(body) if parsed is None else parsed
+    return tag_request_parts(body, parsed)[0]
 
 
-def decode_watch_next_request(body) -> Column:
+def decode_watch_next_request(body, parsed=None) -> Column:
     """A struct of status (before the catalog lookup) and talk_id for one watch-next body."""
-    parsed = parse_body(body)
+    parsed = parse_body(body) if parsed is None else parsed
     talk_id = key_text(parsed, "$._id")
     status = (F.when(is_bad_json(body, parsed), F.lit(BAD_JSON))
               .when(talk_id.isNull(), F.lit(MISSING_KEY))

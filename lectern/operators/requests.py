@@ -35,17 +35,23 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Rows with their body parsed once, as the ``__v`` column."""
+    return rows.select("request_id", "received_at", "body", rq.parse_body("body").alias("__v"))
+
+
 def decode_tag_rows(rows: DataFrame) -> DataFrame:
     """Status, tag and paging of each row (rows already one per request)."""
-    decoded = rows.select(
-        "request_id", "received_at", rq.decode_tag_request(F.col("body")).alias("__d"))
-    return decoded.select("request_id", "received_at", "__d.*")
+    parts = _parsed(rows).select(
+        "request_id", "received_at", *rq.tag_request_parts(F.col("body"), F.col("__v")))
+    return parts.select("request_id", "received_at", *rq.tag_request_fields())
 
 
 def decode_watch_next_rows(rows: DataFrame) -> DataFrame:
     """Status and talk key of each row (rows already one per request)."""
-    decoded = rows.select(
-        "request_id", "received_at", rq.decode_watch_next_request(F.col("body")).alias("__d"))
+    decoded = _parsed(rows).select(
+        "request_id", "received_at",
+        rq.decode_watch_next_request(F.col("body"), F.col("__v")).alias("__d"))
     return decoded.select("request_id", "received_at", "__d.*")
 
 

@@ -112,7 +112,7 @@ def start_request_counts(spark: SparkSession, tag_source: str, watch_next_source
     """
     tags = read_log_stream(spark, tag_source, files_per_batch).select(
         F.lit("tag_requests").alias("log"), "request_id", "received_at",
-        rq.decode_tag_request(F.col("body"))["status"].alias("status"))
+        rq.tag_request_status(F.col("body")).alias("status"))
     watch = read_log_stream(spark, watch_next_source, files_per_batch).select(
         F.lit("watch_next_requests").alias("log"), "request_id", "received_at",
         rq.decode_watch_next_request(F.col("body"))["status"].alias("status"))
@@ -132,10 +132,8 @@ def start_requested_tags(spark: SparkSession, source: str, out_path: str, checkp
                          available_now: bool = True):
     """Distinct ok tag requests per (hour, tag), kept current as the log arrives."""
     rows = unique_requests(read_log_stream(spark, source, files_per_batch))
-    decoded = rows.select("request_id", "received_at",
-                          rq.decode_tag_request(F.col("body")).alias("__d"))
-    ok = decoded.filter(F.col("__d.status") == rq.OK).select(
-        "received_at", F.col("__d.tag").alias("tag"))
+    decoded = answers.decode_tag_rows(rows)
+    ok = decoded.filter(F.col("status") == rq.OK).select("received_at", "tag")
     counts = (ok.groupBy(F.window("received_at", window).alias("__w"), "tag")
               .agg(F.count(F.lit(1)).alias("requests")))
 

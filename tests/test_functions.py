@@ -53,16 +53,23 @@ TAG_VECTORS = [
 ]
 
 
+def decode(df):
+    parts = df.select("body", rq.parse_body("body").alias("v")).select(
+        *rq.tag_request_parts(F.col("body"), F.col("v")))
+    return parts.select(*rq.tag_request_fields())
+
+
 def test_decode_tag_request(spark):
     df = spark.createDataFrame([(b,) for b, *_ in TAG_VECTORS], "body string")
-    got = [tuple(r) for r in df.select(rq.decode_tag_request(F.col("body")).alias("d")).select(
-        "d.status", "d.tag", "d.page", "d.doc_per_page").collect()]
+    got = [tuple(r) for r in decode(df).select("status", "tag", "page", "doc_per_page").collect()]
     assert got == [tuple(v[1:]) for v in TAG_VECTORS]
+    statuses = [r[0] for r in df.select(rq.tag_request_status(F.col("body"))).collect()]
+    assert statuses == [v[1] for v in TAG_VECTORS]
 
 
 def test_skip_rows(spark):
     df = spark.createDataFrame([('{"tag":"a","page":3,"doc_per_page":6}',)], "body string")
-    assert df.select(rq.decode_tag_request(F.col("body"))["skip_rows"]).first()[0] == 12
+    assert decode(df).select("skip_rows").first()[0] == 12
 
 
 WATCH_VECTORS = [
