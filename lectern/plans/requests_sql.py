@@ -152,3 +152,16 @@ FROM (SELECT talk_id, count(*) AS requests, max(coalesce(len(watch_next), 0)) AS
       FROM wres WHERE status = 'ok' GROUP BY talk_id)
 QUALIFY rank <= 20
 """, DECODED_WATCH_NEXT_CTE, RESOLVED_WATCH_NEXT_CTE)
+
+DECODE_TAG_RESPONSES_SQL = with_catalog("""
+SELECT a.request_id, a.position, c._id, c.internalId, c.title, c.description,
+       coalesce(c.speakers, '') AS speaker, coalesce(c.url, '') AS url,
+       coalesce(c.image_url, '') AS image_url, coalesce(c.views, '0') AS views,
+       coalesce(c.watch_next, []) AS watch_next,
+       (c.internalId IS NOT NULL AND c.title IS NOT NULL AND c.description IS NOT NULL)
+         AS is_complete
+FROM (SELECT d.request_id, n.rk - d.skip_rows AS position, n._id
+      FROM dec d JOIN num n ON d.status = 'ok' AND n.tag = d.tag
+                           AND n.rk > d.skip_rows AND n.rk <= d.skip_rows + d.doc_per_page) a
+JOIN catalog c ON c._id = a._id
+""", DECODED_TAG_CTE, NUMBERED_CTE)
