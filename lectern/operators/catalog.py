@@ -10,7 +10,7 @@ Plan shape: every side table is reduced to one row per key *before* it is
 joined (greatest row, least image URL, greatest view count, collected arrays),
 so no join fans out. The four ``id`` sides are aggregated on ``id`` and join
 without re-shuffling; the joined row is then shuffled once on the internal key
-to meet the two edge aggregates.
+and meets the two edge aggregates, each already partitioned on that key.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.counts import leading_integer
-from lectern.operators.joins import left_join_spreading_nulls
+from lectern.operators.joins import left_join_all_spreading_nulls
 from lectern.schema import DETAIL_COLUMNS, TALK_COLUMNS, WATCH_NEXT_ELEMENT
 from lectern.sources.tables import Exports
 
@@ -43,7 +43,11 @@ def ordered_columns(df: DataFrame, declared) -> list[str]:
 def greatest_row_per_key(df: DataFrame, key: str, columns) -> DataFrame:
     """One row per non-NULL key: the greatest whole row, columns compared in order, NULL lowest."""
     packed = F.max(F.struct(*[F.col(c) for c in columns])).alias("__row")
-    return filter_keyed(df, key).groupBy(key).agg(packed).select("__row.*")
+    # Keep the grouping column itself (not the copy inside the struct), so the
+    # result stays hash-partitioned on the key and the joins that follow on it
+    # need no further shuffle.
+    return filter_keyed(df, key).groupBy(key).agg(packed).select(
+        key, *[F.col("__row")[c].alias(c) for c in columns if c != key])
 
 
 def dedupe_talks(talks: DataFrame) -> DataFrame:
@@ -129,19 +133,17 @@ def build_catalog(exports: Exports, columns=None) -> DataFrame:
             else docs.withColumn("tags", F.lit(None).cast("array<string>")))
     if needs(*EDGE_FIELDS):
         related = exports.related_videos
-        if needs("views") and needs("watch_next"):
-            edge_side = view_counts_by_target(related).join(
-                collect_watch_next(related), "internalId", "full")
-        elif needs("views"):
-            edge_side = view_counts_by_target(related).withColumn(
-                "watch_next", F.lit(None).cast(T.ArrayType(WATCH_NEXT_ELEMENT)))
-        else:
-            edge_side = collect_watch_next(related).withColumn("views", F.lit(None).cast("string"))
-        docs = left_join_spreading_nulls(docs, edge_side, "internalId", "internalId",
-                                         spread_by=F.col("id"))
-    else:
-        docs = docs.withColumn("views", F.lit(None).cast("string")).withColumn(
-            "watch_next", F.lit(None).cast(T.ArrayType(WATCH_NEXT_ELEMENT)))
+        sides = []
+        if needs("views"):
+            sides.append((view_counts_by_target(related).withColumnRenamed(
+                "internalId", "__views_key"), "__views_key"))
+        if needs("watch_next"):
+            sides.append((collect_watch_next(related).withColumnRenamed(
+                "internalId", "__next_key"), "__next_key"))
+        docs = left_join_all_spreading_nulls(docs, sides, "internalId", spread_by=F.col("id"))
+    for name, kind in (("views", "string"), ("watch_next", T.ArrayType(WATCH_NEXT_ELEMENT))):
+        if name not in docs.columns:
+            docs = docs.withColumn(name, F.lit(None).cast(kind))
     full = docs.select(
         F.col("id").alias("_id"), "slug", "speakers", "title", "url", "internalId",
         "description", "duration", "publishedAt", "image_url", "views",

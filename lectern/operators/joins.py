@@ -13,17 +13,30 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     In a plain left join every left row with a NULL key hashes to the same
     reducer, so a key that is NULL for a large share of rows turns into one
     straggler task. Here a NULL key is replaced by ``spread_by`` (any
-    well-spread string, such as the row's own id) and a flag column keeps such
-    rows from ever matching. The right side keeps only non-NULL keys, and its
-    key column is dropped from the result.
+    well-spread string, such as the row's own id) for partitioning only; an
+    extra join condition keeps such rows from ever matching. The right side
+    keeps only non-NULL keys, and its key column is dropped from the result.
+    """
+    return left_join_all_spreading_nulls(left, [(right, right_key)], left_key, spread_by)
+
+
+def left_join_all_spreading_nulls(left: DataFrame, sides, left_key: str,
+                                  spread_by: Column) -> DataFrame:
+    """Several left joins on the same left key, spreading NULL keys as above.
+
+    ``sides`` is a list of ``(right, right_key)``. The salted key is made once,
+    so the left side is shuffled once and every right side that is already
+    hash-partitioned on its key (an aggregate on it, say) joins without being
+    shuffled again.
     """
     flag, salted = "__null_key", "__join_key"
-    lhs = left.withColumn(flag, F.col(left_key).isNull()).withColumn(
+    out = left.withColumn(flag, F.col(left_key).isNull()).withColumn(
         salted, F.coalesce(F.col(left_key), spread_by.cast("string")))
-    rhs = (right.filter(F.col(right_key).isNotNull())
-           .withColumn(flag, F.lit(False))
-           .withColumnRenamed(right_key, salted))
-    return lhs.join(rhs, [flag, salted], "left").drop(flag, salted)
+    for right, right_key in sides:
+        rhs = right.filter(F.col(right_key).isNotNull())
+        cond = (out[salted] == rhs[right_key]) & ~out[flag]
+        out = out.join(rhs, cond, "left").drop(rhs[right_key])
+    return out.drop(flag, salted)
 
 
 # Largest number of rows a side table may have to be broadcast to every task.
