@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.counts import descending_key, leading_integer
+from lectern.operators.joins import join_splitting_hot_keys
 
 
 def with_view_count(catalog: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def watch_next_coverage(catalog: DataFrame) -> DataFrame:
     per_target = (catalog.select("_id", F.explode("watch_next.watch_next_id").alias("__t"))
                   .groupBy("_id", "__t").agg(F.count(F.lit(1)).alias("__n")))
     known = catalog.select(F.col("_id").alias("__t"), F.lit(True).alias("__known"))
-    looked_up = per_target.filter(F.col("__t").isNotNull()).join(known, "__t", "left")
+    looked_up = join_splitting_hot_keys(per_target.filter(F.col("__t").isNotNull()), known,
+                                        "__t", "left")
     counts = looked_up.groupBy("_id").agg(
         F.coalesce(F.sum(F.when(F.col("__known"), F.col("__n"))), F.lit(0)).cast("bigint")
         .alias("in_catalog"),

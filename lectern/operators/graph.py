@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.counts import leading_integer
+from lectern.operators.joins import join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
 from lectern.session import checkpoint_root
 
@@ -86,7 +87,8 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
     need = edges.join(out_deg, "src").select(
         "src", F.col("dst").alias("mid"),
         F.explode(F.sequence(F.lit(1), F.col("__d") + k + 1)).alias("__r"))
-    paths = need.join(ranked, ["mid", "__r"]).select("src", "mid", "target", "view_count")
+    paths = join_splitting_hot_keys(need, ranked.select("mid", "__r", "target", "view_count"),
+                                    ["mid", "__r"]).select("src", "mid", "target", "view_count")
     paths = paths.filter(F.col("target") != F.col("src"))
     direct = edges.select("src", F.col("dst").alias("target"))
     paths = paths.join(direct, ["src", "target"], "left_anti")

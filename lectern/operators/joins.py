@@ -55,3 +55,31 @@ def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+# A key is hot when it holds more than this share of the big side's rows; there
+# can be at most 1 / HOT_KEY_SHARE such keys.
+HOT_KEY_SHARE = 0.001
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys, how: str = "inner",
+                            share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``keys`` when a few keys may dominate ``big``.
+
+    ``small`` must hold at most one row per key, and ``big`` no NULL keys.
+    Keys holding more than ``share`` of ``big``'s rows are found with a
+    map-side combined count; there are at most ``1 / share`` of them, so their
+    rows of ``small`` are broadcast and ``big``'s rows with those keys join
+    where they are, without a shuffle. All other keys join by shuffle as usual.
+    A key holding a third of all rows thus never lands in a single task.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    total = per_key.agg(F.sum("__rows")).first()[0] or 0
+    hot = per_key.filter(F.col("__rows") > share * total).select(*keys)
+    marked = big.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), keys, "left")
+    hot_rows = marked.filter(F.col("__hot").isNotNull()).drop("__hot")
+    cold_rows = marked.filter(F.col("__hot").isNull()).drop("__hot")
+    hot_small = small.join(F.broadcast(hot), keys, "left_semi")
+    return (hot_rows.join(F.broadcast(hot_small), keys, how)
+            .unionByName(cold_rows.join(small, keys, how)))

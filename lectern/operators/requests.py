@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions import requests as rq
-from lectern.operators.joins import left_join_spreading_nulls
+from lectern.operators.joins import join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
 from lectern.operators.search import rank_watch_next, tag_memberships
 from lectern.schema import CATALOG_COLUMNS, WATCH_NEXT_FIELDS
@@ -104,7 +104,8 @@ def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) ->
     wanted = sized.filter(has_rows).select(
         "request_id", "status", "page", "doc_per_page", "tag", "skip_rows",
         F.explode(F.sequence("__first", "__last")).alias("rank"))
-    found = wanted.join(index.select("tag", "rank", "_id"), ["tag", "rank"]).select(
+    found = join_splitting_hot_keys(wanted, index.select("tag", "rank", "_id"),
+                                    ["tag", "rank"]).select(
         "request_id", "status", "page", "doc_per_page",
         (F.col("rank") - F.col("skip_rows")).cast("bigint").alias("position"), "_id")
     empty = sized.filter(~has_rows).select(
@@ -140,13 +141,21 @@ def ranked_lists(catalog: DataFrame, asked: DataFrame | None = None) -> DataFram
 
 
 def resolve_from_lists(decoded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Decoded watch-next requests with the final status and the talk's ranked list."""
-    joined = left_join_spreading_nulls(decoded, lists, "talk_id", "__key",
-                                       spread_by=F.col("request_id"))
-    status = (F.when((F.col("status") == rq.OK) & F.col("__found").isNull(), F.lit(rq.NOT_FOUND))
-              .otherwise(F.col("status")))
-    return joined.select("request_id", "received_at", status.alias("status"), "talk_id",
-                         "watch_next")
+    """Decoded watch-next requests with the final status and the talk's ranked list.
+
+    Only ok requests look their talk up; a talk asked for by a large share of
+    requests is served from a broadcast copy of its list.
+    """
+    ok = decoded.filter(F.col("status") == rq.OK)
+    found = join_splitting_hot_keys(
+        ok, lists.withColumnRenamed("__key", "talk_id"), "talk_id", "left")
+    status = F.when(F.col("__found").isNull(), F.lit(rq.NOT_FOUND)).otherwise(F.col("status"))
+    answered = found.select("request_id", "received_at", status.alias("status"), "talk_id",
+                            "watch_next")
+    rejected = decoded.filter(F.col("status") != rq.OK).select(
+        "request_id", "received_at", "status", "talk_id",
+        F.lit(None).cast(lists.schema["watch_next"].dataType).alias("watch_next"))
+    return answered.unionByName(rejected)
 
 
 def resolve_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -180,10 +189,11 @@ def encode_tag_responses(catalog: DataFrame, answers: DataFrame) -> DataFrame:
     gathered with a group on ``request_id``; a page holds at most
     ``doc_per_page`` documents.
     """
-    docs = catalog.select(F.col("_id").alias("__doc_id"),
-                          F.struct(*CATALOG_COLUMNS).alias("__doc"))
-    rows = left_join_spreading_nulls(answers, docs, "_id", "__doc_id",
-                                     spread_by=F.col("request_id"))
+    docs = catalog.select("_id", F.struct(*CATALOG_COLUMNS).alias("__doc"))
+    with_docs = join_splitting_hot_keys(answers.filter(F.col("_id").isNotNull()), docs, "_id")
+    without = answers.filter(F.col("_id").isNull()).withColumn(
+        "__doc", F.lit(None).cast(docs.schema["__doc"].dataType))
+    rows = with_docs.unionByName(without)
     grouped = rows.groupBy("request_id", "status").agg(
         F.array_sort(F.collect_list(F.when(
             F.col("position").isNotNull(),

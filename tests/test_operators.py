@@ -80,3 +80,17 @@ def test_catalog_scans_read_only_needed_sides(spark):
     plan = plan_text(catalog_from_exports(spark, scale_dir("sf0.001"), ("_id", "tags")))
     assert "related_videos" not in plan and "details.parquet" not in plan
     assert "ReadSchema: struct<id:string,tag:string>" in plan
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from lectern.operators.joins import join_splitting_hot_keys
+
+    big_rows = [("hot", i) for i in range(3000)] + [(f"k{i % 500}", i) for i in range(6000)]
+    big = spark.createDataFrame(big_rows, "key string, n int")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(0, 500, 2)],
+                                  "key string, value string")
+    for how in ("inner", "left"):
+        got = join_splitting_hot_keys(big, small, "key", how)
+        expected = big.join(small, "key", how)
+        assert sorted(map(tuple, got.select("key", "n", "value").collect())) == \
+            sorted(map(tuple, expected.select("key", "n", "value").collect()))
