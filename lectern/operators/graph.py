@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.counts import leading_integer
-from lectern.operators.joins import join_splitting_hot_keys
+from lectern.operators.joins import hot_keys, join_known_hot_keys, join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
 from lectern.session import checkpoint_root
 
@@ -71,8 +71,10 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
     nodes (itself and its direct targets), so from each middle it only ever
     needs that middle's first ``k + d(s) + 1`` targets; anything further down
     is beaten by ``k`` valid targets of the same middle. Each (s, middle) pair
-    therefore asks for a bounded list of ranks, joined on (middle, rank),
-    instead of the full product of in- and out-edges of hot middles.
+    therefore asks for at most ``min(k + d(s) + 1, out-degree of the middle)``
+    ranks, joined on (middle, rank), instead of the full product of in- and
+    out-edges of hot middles; ranks a hot middle is asked for by many sources
+    are served from a broadcast copy.
     """
     edges = keyed_edges(related).distinct()
     views = node_view_counts(related)
@@ -84,9 +86,14 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
         targets, "mid", [F.col("view_count").desc_nulls_last(), F.col("target").asc()],
         name="__r")
 
-    need = edges.join(out_deg, "src").select(
-        "src", F.col("dst").alias("mid"),
-        F.explode(F.sequence(F.lit(1), F.col("__d") + k + 1)).alias("__r"))
+    mid_deg = out_deg.select(F.col("src").alias("mid"), F.col("__d").alias("__mid_d"))
+    pairs = join_splitting_hot_keys(
+        edges.join(out_deg, "src").select("src", F.col("dst").alias("mid"), "__d"),
+        mid_deg, "mid")
+    need = pairs.select(
+        "src", "mid",
+        F.explode(F.sequence(F.lit(1), F.least(F.col("__d") + k + 1, F.col("__mid_d"))))
+        .alias("__r"))
     paths = join_splitting_hot_keys(need, ranked.select("mid", "__r", "target", "view_count"),
                                     ["mid", "__r"]).select("src", "mid", "target", "view_count")
     paths = paths.filter(F.col("target") != F.col("src"))
@@ -116,13 +123,14 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     links = (pairs.filter(F.col("src") != F.col("dst"))
              .union(pairs.filter(F.col("src") != F.col("dst")).select("dst", "src"))
              .distinct().checkpoint(eager=True))
+    hubs = hot_keys(links, "src")
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        heard = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
+        heard = join_known_hot_keys(links, labels.withColumnRenamed("node", "src"), "src",
+                                    hubs).select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("__via"))
-        jumped = best.join(hop, "label", "left").select(
+        jumped = join_splitting_hot_keys(best, hop, "label", "left").select(
             "node", F.least("label", F.coalesce("__via", "label")).alias("label"))
         step = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
                 .checkpoint(eager=True))
@@ -133,7 +141,8 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return join_splitting_hot_keys(labels, sizes, "label").select(
+        "node", F.col("label").alias("component"), "size")
 
 
 def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
@@ -155,6 +164,7 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     links = pairs.filter(F.col("src") != F.col("dst")).distinct()
     weights = links.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("__w"))
     links = links.join(weights, "src").repartition("src").checkpoint(eager=True)
+    hubs = hot_keys(links, "src")
     has_out = weights.select(F.col("src").alias("node"), F.lit(True).alias("__has_out"))
 
     ranks = (nodes.join(has_out, "node", "left")
@@ -164,7 +174,8 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     for _ in range(max_rounds):
         dangling = ranks.filter(~F.col("__has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        flow = (join_known_hot_keys(links, ranks.select(F.col("node").alias("src"), "rank"),
+                                    "src", hubs)
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("__w")).alias("__in")))
         nxt = ranks.join(flow, "node", "left").select(

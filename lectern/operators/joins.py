@@ -73,10 +73,29 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys, how: str = "
     where they are, without a shuffle. All other keys join by shuffle as usual.
     A key holding a third of all rows thus never lands in a single task.
     """
+    return join_known_hot_keys(big, small, keys, hot_keys(big, keys, share), how)
+
+
+def hot_keys(big: DataFrame, keys, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``share`` of ``big``'s rows (at most ``1 / share`` rows).
+
+    Counted with a map-side combined aggregate; the total is one number
+    brought to the driver.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
     total = per_key.agg(F.sum("__rows")).first()[0] or 0
-    hot = per_key.filter(F.col("__rows") > share * total).select(*keys)
+    return per_key.filter(F.col("__rows") > share * total).select(*keys)
+
+
+def join_known_hot_keys(big: DataFrame, small: DataFrame, keys, hot: DataFrame,
+                        how: str = "inner") -> DataFrame:
+    """Join as :func:`join_splitting_hot_keys` with the hot keys already known.
+
+    Iterative jobs find their hot keys once (say, the hub nodes of a graph)
+    and reuse them every round.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     marked = big.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), keys, "left")
     hot_rows = marked.filter(F.col("__hot").isNotNull()).drop("__hot")
     cold_rows = marked.filter(F.col("__hot").isNull()).drop("__hot")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.counts import is_clean_integer, leading_integer
 from lectern.functions.text import normal_tag
+from lectern.operators.joins import join_splitting_hot_keys
 from lectern.schema import DETAIL_COLUMNS, RELATED_COLUMNS, TALK_COLUMNS
 
 
@@ -135,10 +136,15 @@ def classify_related_edges(related: DataFrame, details: DataFrame) -> DataFrame:
     """
     edges = related.select(*RELATED_COLUMNS)
     known = known_internal_keys(details)
-    src = known.select(F.col("key").alias("__src"), F.lit(True).alias("__src_known"))
-    dst = known.select(F.col("key").alias("__dst"), F.lit(True).alias("__dst_known"))
-    marked = (edges.join(src, edges["internalId"] == src["__src"], "left")
-              .join(dst, edges["relatedId"] == dst["__dst"], "left"))
+    src = known.select(F.col("key").alias("internalId"), F.lit(True).alias("__src_known"))
+    dst = known.select(F.col("key").alias("relatedId"), F.lit(True).alias("__dst_known"))
+    keyed = edges.filter(F.col("internalId").isNotNull() & F.col("relatedId").isNotNull())
+    looked_up = join_splitting_hot_keys(
+        join_splitting_hot_keys(keyed, src, "internalId", "left"), dst, "relatedId", "left")
+    unkeyed = edges.filter(F.col("internalId").isNull() | F.col("relatedId").isNull()).select(
+        *RELATED_COLUMNS, F.lit(None).cast("boolean").alias("__src_known"),
+        F.lit(None).cast("boolean").alias("__dst_known"))
+    marked = looked_up.unionByName(unkeyed)
     reason = (F.when(F.col("internalId").isNull(), "no_source")
               .when(F.col("relatedId").isNull(), "no_target")
               .when(F.col("internalId") == F.col("relatedId"), "self_loop")

@@ -94,7 +94,7 @@ def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) ->
     on its page, or that is not ok, keeps one row with NULL position.
     """
     ok = decoded.filter(F.col("status") == rq.OK)
-    sized = ok.join(sizes, "tag", "left").withColumn(
+    sized = join_splitting_hot_keys(ok, sizes, "tag", "left").withColumn(
         "tag_talks", F.coalesce(F.col("tag_talks"), F.lit(0)))
     first = F.col("skip_rows") + 1
     last = F.least(F.try_add(F.col("skip_rows"), F.col("doc_per_page")), F.col("tag_talks"))
