@@ -76,7 +76,8 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
     out-edges of hot middles; ranks a hot middle is asked for by many sources
     are served from a broadcast copy.
     """
-    edges = keyed_edges(related).distinct()
+    checkpoint_root(related.sparkSession)
+    edges = keyed_edges(related).distinct().checkpoint(eager=True)
     views = node_view_counts(related)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__d"))
 
@@ -89,7 +90,7 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
     mid_deg = out_deg.select(F.col("src").alias("mid"), F.col("__d").alias("__mid_d"))
     pairs = join_splitting_hot_keys(
         edges.join(out_deg, "src").select("src", F.col("dst").alias("mid"), "__d"),
-        mid_deg, "mid")
+        mid_deg, "mid").checkpoint(eager=True)
     need = pairs.select(
         "src", "mid",
         F.explode(F.sequence(F.lit(1), F.least(F.col("__d") + k + 1, F.col("__mid_d"))))
@@ -128,7 +129,8 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     for _ in range(max_rounds):
         heard = join_known_hot_keys(links, labels.withColumnRenamed("node", "src"), "src",
                                     hubs).select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
+        best = (labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
+                .checkpoint(eager=True))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("__via"))
         jumped = join_splitting_hot_keys(best, hop, "label", "left").select(
             "node", F.least("label", F.coalesce("__via", "label")).alias("label"))

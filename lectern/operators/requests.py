@@ -23,6 +23,7 @@ from lectern.operators.joins import join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
 from lectern.operators.search import rank_watch_next, tag_memberships
 from lectern.schema import CATALOG_COLUMNS, WATCH_NEXT_FIELDS
+from lectern.session import checkpoint_root
 
 # Error texts the request handlers answer with.
 TAG_MISSING_TEXT = "Could not fetch the talks. Tag is null."
@@ -116,12 +117,23 @@ def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) ->
     return found.unionByName(empty).unionByName(rejected)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several branches of a job read (one row per request or edge).
+
+    The hot-key joins count their input before joining it and read it in two
+    branches; without this, each pass would recompute everything upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row per (request, returned talk): request_id, status, page, doc_per_page, position, _id.
 
     ``decoded`` is the output of :func:`decode_tag_requests`. Only requested
     tags are numbered.
     """
+    decoded = settle(decoded)
     wanted = decoded.filter(F.col("status") == rq.OK).select("tag")
     index = tag_rank_index(catalog, wanted)
     return answer_from_index(decoded, index, index_sizes(index))
@@ -179,7 +191,7 @@ def explode_watch_next_answers(resolved: DataFrame) -> DataFrame:
 
 def answer_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row per (request, ranked element): request_id, status, talk_id, position, four fields."""
-    return explode_watch_next_answers(resolve_watch_next_requests(catalog, decoded))
+    return explode_watch_next_answers(resolve_watch_next_requests(catalog, settle(decoded)))
 
 
 def encode_tag_responses(catalog: DataFrame, answers: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ store provider (``spark.sql.streaming.stateStore.providerClass``).
 
 Answers need the catalog as a fixed table. Its tag rank index and its ranked
 watch-next lists are computed once before the stream starts, so each
-micro-batch only joins its own requests against them.
+micro-batch only joins its own requests against them. Each micro-batch's
+decoded requests are checkpointed once, so the batch (and its deduplication
+state) is computed once although the answer reads it several times.
 """
 
 from __future__ import annotations
@@ -79,7 +81,8 @@ def start_tag_answers(spark: SparkSession, source: str, catalog: DataFrame, out_
     sizes = answers.index_sizes(index).checkpoint(eager=True)
 
     def answer(batch: DataFrame) -> DataFrame:
-        return answers.answer_from_index(answers.decode_tag_rows(batch), index, sizes)
+        return answers.answer_from_index(answers.settle(answers.decode_tag_rows(batch)),
+                                         index, sizes)
 
     stream = unique_requests(read_log_stream(spark, source, files_per_batch))
     return _start(stream, append_batches(out_path, answer), checkpoint,
@@ -93,7 +96,8 @@ def start_watch_next_answers(spark: SparkSession, source: str, catalog: DataFram
     lists = answers.ranked_lists(catalog).checkpoint(eager=True)
 
     def answer(batch: DataFrame) -> DataFrame:
-        resolved = answers.resolve_from_lists(answers.decode_watch_next_rows(batch), lists)
+        resolved = answers.resolve_from_lists(
+            answers.settle(answers.decode_watch_next_rows(batch)), lists)
         return answers.explode_watch_next_answers(resolved)
 
     stream = unique_requests(read_log_stream(spark, source, files_per_batch))
