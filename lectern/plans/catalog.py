@@ -6,6 +6,8 @@ lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from lectern.sources import documents
 from lectern.sources.tables import read_exports
 
 
+log = logging.getLogger("lectern")
+
 # Catalog columns some jobs read; the build skips the side tables of the others.
 TAGGED = ("_id", "tags")
 WATCH_NEXT = ("_id", "watch_next")
@@ -33,16 +37,22 @@ def catalog_from_exports(spark: SparkSession, data_dir: str, columns=None) -> Da
 def build_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the catalog, store it as Parquet documents keyed by ``_id``, and read it back.
 
-    The build is deterministic, so re-running it (or restarting it after a
-    stop) into the same ``out_path`` leaves the same collection. Without
-    ``out_path`` a fresh folder under the checkpoint folder is used.
+    Before writing, the build reports how many talk rows the export has and
+    how many carry a key (one pass over the ``id`` column), through the
+    ``lectern`` logger. The build is deterministic, so re-running it (or
+    restarting it after a stop) into the same ``out_path`` leaves the same
+    collection. Without ``out_path`` a fresh folder under the checkpoint
+    folder is used.
     """
     target = out_path or fresh_work_path(spark, "catalog")
-    documents.write_catalog(catalog_from_exports(spark, data_dir), target)
+    exports = read_exports(spark, data_dir)
+    counts = cat.export_row_counts(exports.talks).first()
+    log.info("talk export: %d rows, %d with a key", counts["rows"], counts["keyed_rows"])
+    documents.write_catalog(cat.build_catalog(exports), target)
     return documents.read_catalog(spark, target)
 
 
-def build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two counts a build reports: raw talk rows and talk rows with a key."""
     return cat.export_row_counts(read_exports(spark, data_dir).talks)
 

@@ -123,3 +123,5 @@ SELECT count(*) AS talks,
        count(*) FILTER (WHERE internalId IS NULL OR title IS NULL OR description IS NULL) AS incomplete
 FROM catalog
 """)
+
+BUILD_COUNTS_SQL = "SELECT count(*) AS rows, count(id) AS keyed_rows FROM talks"
