@@ -78,15 +78,16 @@ def stream_catalog_refresh(spark: SparkSession, data_dir: str,
                            work_path: str | None = None) -> DataFrame:
     """Refresh the stored collection from streamed talk rows instead of a full rebuild.
 
-    Every talk named by a landed talk row gets its document rebuilt from the
-    current exports; the result is the stored collection with those documents
-    replaced, the same collection a full build merged into the store gives.
+    Every talk touched by a landed export row gets its document rebuilt from
+    the current exports; the result is the stored collection with those
+    documents replaced, the same collection a full build merged into the
+    store gives.
     """
     work = work_path or fresh_work_path(spark, "catalog-refresh")
-    exports = {t: table_path(data_dir, t)
-               for t in ("talks", "details", "images", "related_videos", "tags")}
+    tables = ("talks", "details", "images", "related_videos", "tags")
+    exports = {t: table_path(data_dir, t) for t in tables}
+    sources = {t: landing_pattern(data_dir, t) for t in tables}
     _run(refresh_streams.start_catalog_refresh(
-        spark, landing_pattern(data_dir, "talks"), exports, f"{work}/updates",
-        f"{work}/checkpoint"))
+        spark, sources, exports, f"{work}/updates", f"{work}/checkpoint"))
     stored = spark.read.parquet(table_path(data_dir, "stored_talks"))
     return refresh_streams.refreshed_collection(spark, stored, f"{work}/updates")

@@ -1,7 +1,7 @@
 """Refreshing stored catalog documents as new export files land.
 
 Instead of rebuilding the whole catalog, each micro-batch of newly landed
-talk rows names the talks to refresh. The five exports are read afresh for
+export rows names the talks to refresh. The five exports are read afresh for
 just those talks (filters on ``id`` and on their internal keys are pushed
 into the scans), their documents are rebuilt with the same build as the full
 catalog, and written as that batch's update set. Readers see the stored
@@ -20,16 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_catalog
-from lectern.schema import CATALOG_COLUMNS, TALK_COLUMNS
+from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
 from lectern.sources.tables import exports_from_frames
 
-TALK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TALK_COLUMNS])
 UPDATE_COLUMN = "batch_id"
 
+EXPORT_SCHEMAS = {
+    name: T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    for name, columns in EXPORT_COLUMNS.items()
+}
+
 
 def documents_for(spark: SparkSession, export_paths: dict[str, str], ids: DataFrame) -> DataFrame:
-    """Catalog documents of the talks in ``ids`` (column ``id``), from the current exports."""
-    read = {name: spark.read.parquet(path) for name, path in export_paths.items()}
+    """Catalog documents of the talks in ``ids`` (column ``id``), from the current exports.
+
+    ``export_paths`` maps each export to a path or glob pattern covering all
+    of its files, including those that landed since the last batch.
+    """
+    read = {name: spark.read.schema(EXPORT_SCHEMAS[name]).parquet(path)
+            for name, path in export_paths.items()}
     wanted = ids.select("id").distinct()
     details = read["details"].join(wanted, "id", "left_semi")
     keys = details.filter(F.col("interalId").isNotNull()).select(
@@ -48,17 +57,48 @@ def documents_for(spark: SparkSession, export_paths: dict[str, str], ids: DataFr
     return build_catalog(exports)
 
 
-def start_catalog_refresh(spark: SparkSession, talks_source: str, export_paths: dict[str, str],
-                          updates_path: str, checkpoint: str,
-                          files_per_batch: int | None = None, available_now: bool = True):
-    """Watch ``talks_source`` and write refreshed documents of every talk it names."""
-    reader = spark.readStream.schema(TALK_SCHEMA)
+def _touched(spark: SparkSession, table: str, source: str, files_per_batch: int | None):
+    """A stream of the keys a landed export file touches: talk ids, or internal keys."""
+    reader = spark.readStream.schema(EXPORT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    landed = reader.parquet(talks_source).filter(F.col("id").isNotNull()).select("id")
+    rows = reader.parquet(source)
+    none = F.lit(None).cast("string")
+    if table == "related_videos":
+        return rows.select(none.alias("__id"), F.explode(F.array("internalId", "relatedId"))
+                           .alias("__key"))
+    return rows.select(F.col("id").alias("__id"), none.alias("__key"))
+
+
+def talks_touched(spark: SparkSession, batch: DataFrame, details_path: str) -> DataFrame:
+    """Talk ids named by a batch: directly, or through an internal key of their details."""
+    direct = batch.filter(F.col("__id").isNotNull()).select(F.col("__id").alias("id"))
+    keys = batch.filter(F.col("__key").isNotNull()).select(F.col("__key").alias("interalId"))
+    details = spark.read.schema(EXPORT_SCHEMAS["details"]).parquet(details_path).select(
+        "id", "interalId")
+    via_keys = details.join(keys.distinct(), "interalId", "left_semi").select("id")
+    return direct.unionByName(via_keys).filter(F.col("id").isNotNull()).distinct()
+
+
+def start_catalog_refresh(spark: SparkSession, sources: dict[str, str],
+                          export_paths: dict[str, str], updates_path: str, checkpoint: str,
+                          files_per_batch: int | None = None, available_now: bool = True):
+    """Watch the export landing ``sources`` and write refreshed documents of the talks they touch.
+
+    ``sources`` maps export names to file-stream patterns (any subset of the
+    five exports); ``export_paths`` maps all five to their current tables.
+    A talk row, details row, image or tag names its talk; a related-video row
+    names both talks it links, since it changes one's watch-next list and the
+    other's views.
+    """
+    streams = [_touched(spark, t, src, files_per_batch) for t, src in sources.items()]
+    landed = streams[0]
+    for more in streams[1:]:
+        landed = landed.unionByName(more)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        docs = documents_for(spark, export_paths, batch)
+        ids = talks_touched(spark, batch, export_paths["details"])
+        docs = documents_for(spark, export_paths, ids)
         docs.write.mode("overwrite").parquet(f"{updates_path}/{UPDATE_COLUMN}={batch_id}")
 
     writer = landed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)

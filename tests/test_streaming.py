@@ -109,3 +109,39 @@ def test_view_counts_ignore_arrival_order(spark, scratch_dir):
     got = {r["relatedId"]: (r["views"], r["view_count"])
            for r in read_latest_snapshot(spark, out).collect()}
     assert got == {"9": ("1000", 1000), "8": (None, None)}
+
+
+def test_catalog_refresh_follows_landed_exports(spark, scratch_dir):
+    from lectern.schema import CATALOG_SCHEMA
+    from lectern.streaming import refresh
+
+    # Made-up exports: two talks, then a new tag file and a new edge file land.
+    cols = {"talks": ["id", "slug", "speakers", "title", "url"],
+            "details": ["id", "interalId", "description", "duration", "publishedAt"],
+            "images": ["id", "url"],
+            "related_videos": ["internalId", "related_id", "relatedId", "slug", "title",
+                               "viewedCount"],
+            "tags": ["id", "tag"]}
+    first = {"talks": [("1", "a", "S", "A", None), ("2", "b", "S", "B", None)],
+             "details": [("1", "101", "d", "1", None), ("2", "102", "d", "1", None)],
+             "images": [], "related_videos": [], "tags": [("1", "x")]}
+    later = {"tags": [("2", "y")], "related_videos": [("101", "2", "102", "b", "B", "77")]}
+
+    def land(table, rows, name):
+        frame(spark, cols[table], rows).coalesce(1).write.parquet(
+            os.path.join(scratch_dir, "exports", table, name))
+
+    for table, rows in first.items():
+        land(table, rows, "f0")
+    sources = {t: os.path.join(scratch_dir, "exports", t, "*") for t in cols}
+    exports = dict(sources)
+    stored = spark.createDataFrame([], CATALOG_SCHEMA)
+    updates, ckpt = os.path.join(scratch_dir, "updates"), os.path.join(scratch_dir, "ckpt")
+    refresh.start_catalog_refresh(spark, sources, exports, updates, ckpt).awaitTermination()
+    for table, rows in later.items():
+        land(table, rows, "f1")
+    refresh.start_catalog_refresh(spark, sources, exports, updates, ckpt).awaitTermination()
+    docs = {r["_id"]: r for r in refresh.refreshed_collection(spark, stored, updates).collect()}
+    assert docs["2"]["tags"] == ["y"] and docs["2"]["views"] == "77"
+    assert [e["watch_next_id"] for e in docs["1"]["watch_next"]] == ["2"]
+    assert docs["1"]["tags"] == ["x"]
