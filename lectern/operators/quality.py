@@ -15,6 +15,7 @@ from lectern.functions.counts import is_clean_integer, leading_integer
 from lectern.functions.text import normal_tag
 from lectern.operators.joins import join_splitting_hot_keys
 from lectern.schema import DETAIL_COLUMNS, RELATED_COLUMNS, TALK_COLUMNS
+from lectern.sources.publish import write_once
 
 
 def key_audit(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -177,8 +178,8 @@ def split_related_edges(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_related_edges(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean edges to one table and quarantined rows with their reason to another."""
     clean, quarantined = split_related_edges(classified)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    write_once(clean, clean_path)
+    write_once(quarantined, quarantine_path)
 
 
 def tag_variants(tags: DataFrame) -> DataFrame:

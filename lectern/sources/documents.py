@@ -3,8 +3,8 @@
 The collection is kept as Parquet (columnar, nested types native, pushdown on
 ``_id``) and can also be written as JSON lines, one document per line, for
 document stores and clients. Every write goes to a path the same job does not
-read: overwriting a Parquet folder that the writing plan also scans would
-delete its own input.
+read, and is written once: a folder that already holds a committed copy is
+left untouched, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, READ_MODEL_COLUMNS
+from lectern.sources.publish import write_once
 
 
-def write_catalog(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write documents as Parquet, sorted by ``_id`` within files so key lookups skip row groups."""
-    (catalog.sortWithinPartitions("_id")
-     .write.mode(mode).option("compression", "zstd").parquet(path))
+def write_catalog(catalog: DataFrame, path: str) -> bool:
+    """Write documents as Parquet, sorted by ``_id`` within files so key lookups skip row groups.
+
+    Written once (see :mod:`lectern.sources.publish`): a folder already holding
+    a committed copy is left as it is.
+    """
+    return write_once(catalog.sortWithinPartitions("_id"), path,
+                      lambda w, p: w.option("compression", "zstd").parquet(p))
 
 
-def write_json_documents(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write one JSON object per line; NULL fields are left out of each object."""
-    catalog.write.mode(mode).option("compression", "none").json(path)
+def write_json_documents(catalog: DataFrame, path: str) -> bool:
+    """Write one JSON object per line (written once); NULL fields are left out of each object."""
+    return write_once(catalog, path, lambda w, p: w.option("compression", "none").json(p))
 
 
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

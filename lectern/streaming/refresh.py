@@ -8,9 +8,8 @@ catalog, and written as that batch's update set. Readers see the stored
 collection with, per ``_id``, the newest update applied; compacting folds the
 updates into a new base collection written elsewhere.
 
-Batches write to a folder named by their batch id with overwrite, so a
-replayed batch replaces its own earlier attempt; progress is kept in the
-stream's checkpoint.
+Batches write once to a folder named by their batch id, so a replayed batch
+adds nothing; progress is kept in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_catalog
 from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
+from lectern.sources.publish import write_once
 from lectern.sources.tables import exports_from_frames
 
 UPDATE_COLUMN = "batch_id"
@@ -99,7 +99,7 @@ def start_catalog_refresh(spark: SparkSession, sources: dict[str, str],
     def refresh(batch: DataFrame, batch_id: int) -> None:
         ids = talks_touched(spark, batch, export_paths["details"])
         docs = documents_for(spark, export_paths, ids)
-        docs.write.mode("overwrite").parquet(f"{updates_path}/{UPDATE_COLUMN}={batch_id}")
+        write_once(docs, f"{updates_path}/{UPDATE_COLUMN}={batch_id}")
 
     writer = landed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

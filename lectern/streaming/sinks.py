@@ -1,10 +1,11 @@
 """Replay-safe micro-batch sinks.
 
 Structured Streaming may run a micro-batch again after a failure, with the
-same batch id and the same input. Both sinks here write each batch to a
-folder named by its batch id with overwrite, so a replayed batch replaces its
-own earlier attempt instead of adding to it; together with the checkpointed
-source offsets and state this gives exactly-once output.
+same batch id and the same input. Both sinks here write each batch once to a
+folder named by its batch id: a replay finds the committed folder and writes
+nothing, and an attempt that stopped before committing left no visible file.
+Together with the checkpointed source offsets and state this gives
+exactly-once output without deleting anything.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.sources.publish import write_once
+
 BATCH_COLUMN = "batch_id"
 
 
 def append_batches(out_path: str, transform: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``out_path/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
+        write_once(transform(batch), f"{out_path}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
@@ -33,7 +36,7 @@ def snapshot_batches(out_path: str, transform: Callable[[DataFrame], DataFrame]
     """A ``foreachBatch`` function for complete-mode results: each batch is a full snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
         result = transform(batch) if transform else batch
-        result.write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
+        write_once(result, f"{out_path}/{BATCH_COLUMN}={batch_id}")
     return write
 
 

@@ -110,3 +110,13 @@ def test_lookup_is_pushed_into_the_stored_scan(spark, scratch_dir):
     plan = documents.read_catalog(spark, path).filter(F.col("_id") == "1")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(_id), EqualTo(_id,1)]" in plan
+
+
+def test_write_once_keeps_a_committed_copy(spark, scratch_dir):
+    from lectern.sources.publish import write_once
+
+    path = os.path.join(scratch_dir, "out")
+    first = spark.createDataFrame([("a",), ("b",)], "v string")
+    assert write_once(first, path) is True
+    assert write_once(spark.createDataFrame([("zzz",)], "v string"), path) is False
+    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == ["a", "b"]

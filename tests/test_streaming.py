@@ -54,7 +54,7 @@ TAG_FILES = [
 def land(spark, folder, batches):
     for i, rows in enumerate(batches):
         df = spark.createDataFrame(rows, request_streams.LOG_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part{i}"))
+        df.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
 
 
 def all_rows(batches):
