@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 from lectern.functions import requests as rq
 from lectern.operators.joins import join_splitting_hot_keys
-from lectern.operators.numbering import number_within_groups
-from lectern.operators.search import rank_watch_next, tag_memberships
+from lectern.operators.search import rank_watch_next, tag_rank_table
 from lectern.schema import CATALOG_COLUMNS, WATCH_NEXT_FIELDS
 from lectern.session import checkpoint_root
 
@@ -73,13 +72,9 @@ def _null(name: str, kind: str = "string"):
 def tag_rank_index(catalog: DataFrame, wanted_tags: DataFrame | None = None) -> DataFrame:
     """Every (tag, talk) with its rank in the tag's ``_id`` order and the tag's size.
 
-    Columns ``tag, rank, _id, tag_talks``. With ``wanted_tags`` (a frame with a
-    ``tag`` column) only those tags are numbered.
+    Columns ``tag, rank, _id, tag_talks``; see :func:`search.tag_rank_table`.
     """
-    pairs = tag_memberships(catalog)
-    if wanted_tags is not None:
-        pairs = pairs.join(wanted_tags.select("tag").distinct(), "tag", "left_semi")
-    return number_within_groups(pairs, "tag", "_id", name="rank", total="tag_talks")
+    return tag_rank_table(catalog, wanted_tags)
 
 
 def index_sizes(index: DataFrame) -> DataFrame:

@@ -112,3 +112,29 @@ def tag_page_index(catalog: DataFrame, page_size: int = CLIENT_PAGE_SIZE) -> Dat
                     (F.least(F.col("__tag_talks"), page * page_size) - (page - 1) * page_size
                      == page_size).alias("page_full"),
                     (F.col("__tag_talks") > page * page_size).alias("has_more")))
+
+
+def tag_rank_table(catalog: DataFrame, wanted_tags: DataFrame | None = None) -> DataFrame:
+    """Every (tag, talk) with its 1-based ``rank`` in the tag's ``_id`` order and the tag's size.
+
+    With ``wanted_tags`` (a frame with a ``tag`` column) only those tags are
+    ranked. Stored (sorted by tag and rank within files), the table serves any
+    page of any tag by equality filters that reach the Parquet scan, however
+    deep the page.
+    """
+    pairs = tag_memberships(catalog)
+    if wanted_tags is not None:
+        pairs = pairs.join(wanted_tags.select("tag").distinct(), "tag", "left_semi")
+    return number_within_groups(pairs, "tag", "_id", name="rank",
+                                total="tag_talks").select("tag", "rank", "_id", "tag_talks")
+
+
+def page_from_rank_table(ranks: DataFrame, catalog: DataFrame, tag: str, page: int,
+                         doc_per_page: int) -> DataFrame:
+    """One page of a tag served from a rank table, with whole documents and ``position``."""
+    page, doc_per_page = check_paging(page, doc_per_page)
+    skip = (page - 1) * doc_per_page
+    hits = ranks.filter((F.col("tag") == F.lit(tag)) & (F.col("rank") > skip)
+                        & (F.col("rank") <= skip + doc_per_page))
+    return hits.join(catalog, "_id").select(
+        (F.col("rank") - skip).cast("bigint").alias("position"), *catalog.columns)

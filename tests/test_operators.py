@@ -94,3 +94,18 @@ def test_hot_key_join_matches_plain_join(spark):
         expected = big.join(small, "key", how)
         assert sorted(map(tuple, got.select("key", "n", "value").collect())) == \
             sorted(map(tuple, expected.select("key", "n", "value").collect()))
+
+
+def test_pages_from_a_stored_rank_table_match_direct_search(spark, scratch_dir):
+    import os
+
+    catalog = catalog_from_exports(spark, scale_dir("sf0.001"))
+    path = os.path.join(scratch_dir, "ranks")
+    search.tag_rank_table(catalog).sortWithinPartitions("tag", "rank").write.parquet(path)
+    ranks = spark.read.parquet(path)
+    for tag, page, size in (("education", 1, 6), ("education", 4, 7), ("education", 99, 10)):
+        direct = [tuple(r) for r in search.talks_by_tag(catalog, tag, page, size)
+                  .select("position", "_id").collect()]
+        served = [tuple(r) for r in search.page_from_rank_table(ranks, catalog, tag, page, size)
+                  .select("position", "_id").orderBy("position").collect()]
+        assert served == direct
