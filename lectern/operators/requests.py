@@ -7,9 +7,11 @@ item); a request with nothing to return still gets one row.
 
 Tag pages are served by joining each request's wanted positions to the
 tag's numbered talks on ``(tag, position)``, so no request is compared with
-every talk of its tag and a hot tag is spread over many positions. Requests for
-the same hot page or talk meet their answer rows in a join that adaptive
-execution splits when one key dominates.
+every talk of its tag and a hot tag is spread over many positions. Keys that
+many requests share (the first page of a popular tag, a popular talk) are
+found by a combinable count and served from a broadcast copy of their few
+answer rows (:func:`lectern.operators.joins.join_splitting_hot_keys`), so no
+task receives all requests for one hot key.
 """
 
 from __future__ import annotations
@@ -65,6 +67,16 @@ def decode_watch_next_requests(log: DataFrame) -> DataFrame:
     return decode_watch_next_rows(distinct_requests(log))
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several branches of a job read (one row per request or edge).
+
+    The hot-key joins count their input before joining it and read it in two
+    branches; without this, each pass would recompute everything upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _null(name: str, kind: str = "string"):
     return F.lit(None).cast(kind).alias(name)
 
@@ -112,16 +124,6 @@ def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) ->
     return found.unionByName(empty).unionByName(rejected)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint a table that several branches of a job read (one row per request or edge).
-
-    The hot-key joins count their input before joining it and read it in two
-    branches; without this, each pass would recompute everything upstream.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row per (request, returned talk): request_id, status, page, doc_per_page, position, _id.
 
