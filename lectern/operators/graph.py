@@ -1,11 +1,12 @@
 """Analytics over the related-video graph, keyed by internal talk keys.
 
 An edge ``internalId -> relatedId`` says "after this talk, watch that one".
-All operators are DataFrame jobs: aggregates pre-combine on the map side,
-joins that meet a hot node (one target holds a tenth of all edges) are left to
-adaptive execution's skew-join split, and iterative jobs cut their lineage
-with a checkpoint every round so a lost executor recomputes one round, not
-the whole history.
+All operators are DataFrame jobs: aggregates pre-combine on the map side;
+joins that meet a hot node (one target may hold a large share of all edges)
+serve that node's rows from a broadcast copy, found by a combinable count
+(:mod:`lectern.operators.joins`); and iterative jobs cut their lineage with a
+checkpoint every round, so a lost executor recomputes one round, not the whole
+history.
 """
 
 from __future__ import annotations
