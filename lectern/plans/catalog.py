@@ -109,3 +109,12 @@ def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         missing(F.col("internalId").isNull() | F.col("title").isNull()
                 | F.col("description").isNull()).alias("incomplete"),
     )
+
+
+def tag_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (tag, talk) with its rank in the tag's ``_id`` order and the tag's size.
+
+    Stored, it serves any page of any tag, however deep, by equality filters
+    (see :func:`lectern.operators.search.page_from_rank_table`).
+    """
+    return search.tag_rank_table(catalog_from_exports(spark, data_dir, TAGGED))

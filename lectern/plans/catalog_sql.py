@@ -125,3 +125,9 @@ FROM catalog
 """)
 
 BUILD_COUNTS_SQL = "SELECT count(*) AS rows, count(id) AS keyed_rows FROM talks"
+
+TAG_RANK_TABLE_SQL = with_catalog("""
+SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY _id) AS rank, _id,
+       count(*) OVER (PARTITION BY tag) AS tag_talks
+FROM (SELECT DISTINCT _id, unnest(tags) AS tag FROM catalog)
+""")
