@@ -198,6 +198,7 @@ def encode_tag_responses(catalog: DataFrame, answers: DataFrame) -> DataFrame:
     gathered with a group on ``request_id``; a page holds at most
     ``doc_per_page`` documents.
     """
+    answers = settle(answers)
     docs = catalog.select("_id", F.struct(*CATALOG_COLUMNS).alias("__doc"))
     with_docs = join_splitting_hot_keys(answers.filter(F.col("_id").isNotNull()), docs, "_id")
     without = answers.filter(F.col("_id").isNull()).withColumn(
