@@ -174,8 +174,8 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
              .select("node", F.lit(1.0 / n).alias("rank"),
                      F.col("__has_out").isNotNull().alias("__has_out"))
              .checkpoint(eager=True))
+    dangling = ranks.agg(F.sum(F.when(~F.col("__has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.filter(~F.col("__has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (join_known_hot_keys(links, ranks.select(F.col("node").alias("src"), "rank"),
                                     "src", hubs)
@@ -184,7 +184,10 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
         nxt = ranks.join(flow, "node", "left").select(
             "node", (F.lit(base) + damping * F.coalesce(F.col("__in"), F.lit(0.0))).alias("rank"),
             "__has_out", F.col("rank").alias("__old")).checkpoint(eager=True)
-        change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0]
+        change, dangling = nxt.agg(
+            F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank")),
+            F.sum(F.when(~F.col("__has_out"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         ranks = nxt.drop("__old")
         if change is not None and change < tolerance:
             break
