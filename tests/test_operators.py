@@ -109,3 +109,44 @@ def test_pages_from_a_stored_rank_table_match_direct_search(spark, scratch_dir):
         served = [tuple(r) for r in search.page_from_rank_table(ranks, catalog, tag, page, size)
                   .select("position", "_id").orderBy("position").collect()]
         assert served == direct
+
+
+def test_tag_is_a_literal_and_bad_paging_raises(spark):
+    import pytest
+
+    catalog = catalog_from_exports(spark, scale_dir("sf0.001"), ("_id", "tags"))
+    # Made-up query-operator lookalikes: they must match nothing, not everything.
+    for tag in ('{"$ne": null}', "*", "education%"):
+        assert search.filter_by_tag(catalog, tag).count() == 0
+    with pytest.raises(ValueError):
+        search.talks_by_tag(catalog, "education", -1, 6)
+    with pytest.raises(TypeError):
+        search.filter_by_tag(catalog, {"$ne": None})
+
+
+def test_quarantine_writes_clean_and_flagged_tables(spark, scratch_dir):
+    import os
+
+    from lectern.operators import quality
+    from lectern.sources.tables import read_table
+
+    data = scale_dir("odd")
+    classified = quality.classify_related_edges(read_table(spark, data, "related_videos"),
+                                                read_table(spark, data, "details"))
+    clean_path, flagged_path = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "q")
+    quality.write_related_edges(classified, clean_path, flagged_path)
+    clean, flagged = spark.read.parquet(clean_path), spark.read.parquet(flagged_path)
+    assert clean.count() + flagged.count() == read_table(spark, data, "related_videos").count()
+    assert "reason" not in clean.columns
+    assert flagged.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_small_side_join_matches_plain_join(spark):
+    from lectern.operators.joins import join_small_side
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, n int")
+    small = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k int, v string")
+    for limit in (1, 1000):
+        got = join_small_side(big, small, "k", "left", max_rows=limit)
+        assert sorted(map(tuple, got.select("k", "n", "v").collect())) == \
+            sorted(map(tuple, big.join(small, "k", "left").select("k", "n", "v").collect()))

@@ -120,3 +120,11 @@ def test_write_once_keeps_a_committed_copy(spark, scratch_dir):
     assert write_once(first, path) is True
     assert write_once(spark.createDataFrame([("zzz",)], "v string"), path) is False
     assert sorted(r[0] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_extra_csv_columns_pass_through(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "talks_extra.csv")
+    write_text(path, "event,id,title\nCityConf,7,Seven\n")
+    df = csv_exports.read_csv_export(spark, path, "talks")
+    assert df.columns == ["id", "title", "event"]
+    assert tuple(df.first()) == ("7", "Seven", "CityConf")
