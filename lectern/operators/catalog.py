@@ -149,3 +149,28 @@ def build_catalog(exports: Exports, columns=None) -> DataFrame:
         "description", "duration", "publishedAt", "image_url", "views",
         F.col("watch_next").cast(T.ArrayType(WATCH_NEXT_ELEMENT)).alias("watch_next"), "tags", *extra)
     return full if wanted is None else full.select(*[c for c in full.columns if c in wanted])
+
+
+def build_documents_for(exports: Exports, ids: DataFrame, columns=None) -> DataFrame:
+    """Catalog documents of just the talks in ``ids`` (a frame with an ``id`` column).
+
+    Exactly the rows :func:`build_catalog` gives for those ids: the four ``id``
+    exports are cut to the ids (filters and semi-joins Spark pushes toward the
+    scans), and the edges to those touching the talks' internal keys, outgoing
+    for their watch-next lists and incoming for their views. A lookup or a
+    refresh of a few talks then aggregates only their own edges.
+    """
+    wanted = ids.select("id").distinct()
+    details = exports.details.join(wanted, "id", "left_semi")
+    keys = details.filter(F.col("interalId").isNotNull()).select(
+        F.col("interalId").alias("__k")).distinct()
+    related = exports.related_videos
+    outgoing = related.join(keys, related["internalId"] == keys["__k"], "left_semi")
+    incoming_only = (related.join(keys, related["relatedId"] == keys["__k"], "left_semi")
+                     .join(keys, related["internalId"] == keys["__k"], "left_anti"))
+    return build_catalog(Exports(
+        talks=exports.talks.join(wanted, "id", "left_semi"),
+        details=details,
+        images=exports.images.join(wanted, "id", "left_semi"),
+        related_videos=outgoing.unionByName(incoming_only),
+        tags=exports.tags.join(wanted, "id", "left_semi")), columns)

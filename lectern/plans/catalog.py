@@ -64,8 +64,13 @@ def talks_by_tag(spark: SparkSession, data_dir: str, tag: str = "education",
 
 
 def watch_next_by_id(spark: SparkSession, data_dir: str, talk_id: str = "1") -> DataFrame:
-    """One talk's related videos, most viewed first."""
-    return search.watch_next_by_id(catalog_from_exports(spark, data_dir, WATCH_NEXT), talk_id)
+    """One talk's related videos, most viewed first.
+
+    Only the asked talk's document is built: its edges alone are aggregated.
+    """
+    exports = read_exports(spark, data_dir)
+    ids = exports.talks.filter(F.col("id") == F.lit(talk_id)).select("id")
+    return search.watch_next_by_id(cat.build_documents_for(exports, ids, WATCH_NEXT), talk_id)
 
 
 def rank_watch_next_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lectern.operators.catalog import build_catalog
+from lectern.operators.catalog import build_documents_for
 from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
 from lectern.sources.publish import write_once
 from lectern.sources.tables import exports_from_frames
@@ -39,22 +39,7 @@ def documents_for(spark: SparkSession, export_paths: dict[str, str], ids: DataFr
     """
     read = {name: spark.read.schema(EXPORT_SCHEMAS[name]).parquet(path)
             for name, path in export_paths.items()}
-    wanted = ids.select("id").distinct()
-    details = read["details"].join(wanted, "id", "left_semi")
-    keys = details.filter(F.col("interalId").isNotNull()).select(
-        F.col("interalId").alias("__k")).distinct()
-    related = read["related_videos"]
-    outgoing = related.join(keys, related["internalId"] == keys["__k"], "left_semi")
-    incoming_only = (related.join(keys, related["relatedId"] == keys["__k"], "left_semi")
-                     .join(keys, related["internalId"] == keys["__k"], "left_anti"))
-    touching = outgoing.unionByName(incoming_only)
-    exports = exports_from_frames(
-        talks=read["talks"].join(wanted, "id", "left_semi"),
-        details=details,
-        images=read["images"].join(wanted, "id", "left_semi"),
-        related_videos=touching,
-        tags=read["tags"].join(wanted, "id", "left_semi"))
-    return build_catalog(exports)
+    return build_documents_for(exports_from_frames(**read), ids)
 
 
 def _touched(spark: SparkSession, table: str, source: str, files_per_batch: int | None):
