@@ -57,10 +57,17 @@ def build_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.export_row_counts(read_exports(spark, data_dir).talks)
 
 
+def tagged_catalog(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
+    """Catalog documents of the talks whose tag rows name ``tag`` (the filter reaches the scan)."""
+    exports = read_exports(spark, data_dir)
+    ids = exports.tags.filter(F.col("tag") == F.lit(tag)).select("id")
+    return cat.build_documents_for(exports, ids)
+
+
 def talks_by_tag(spark: SparkSession, data_dir: str, tag: str = "education",
                  page: int = 3, doc_per_page: int = 10) -> DataFrame:
-    """One page of whole catalog documents carrying ``tag``."""
-    return search.talks_by_tag(catalog_from_exports(spark, data_dir), tag, page, doc_per_page)
+    """One page of whole catalog documents carrying ``tag``; only the tag's talks are built."""
+    return search.talks_by_tag(tagged_catalog(spark, data_dir, tag), tag, page, doc_per_page)
 
 
 def watch_next_by_id(spark: SparkSession, data_dir: str, talk_id: str = "1") -> DataFrame:
@@ -86,7 +93,7 @@ def talk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def education_feed_cards(spark: SparkSession, data_dir: str, tag: str = "education",
                          page: int = 1, doc_per_page: int = search.CLIENT_PAGE_SIZE) -> DataFrame:
     """The app's home feed: one page of a tag as talk cards."""
-    found = search.talks_by_tag(catalog_from_exports(spark, data_dir), tag, page, doc_per_page)
+    found = search.talks_by_tag(tagged_catalog(spark, data_dir, tag), tag, page, doc_per_page)
     return found.select("position", *card_columns())
 
 
