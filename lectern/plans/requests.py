@@ -11,7 +11,8 @@ from lectern.operators import request_reports as reports
 from lectern.operators import requests as answers
 from lectern.plans.catalog import TAGGED, WATCH_NEXT, catalog_from_exports
 from lectern.schema import CATALOG_SCHEMA
-from lectern.sources.tables import read_table
+from lectern.operators.catalog import build_documents_for
+from lectern.sources.tables import read_exports, read_table
 
 TAG_LOG = "tag_requests"
 WATCH_NEXT_LOG = "watch_next_requests"
@@ -34,10 +35,24 @@ def answer_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                        decode_tag_requests(spark, data_dir))
 
 
+def asked_catalog(spark: SparkSession, data_dir: str, decoded: DataFrame) -> DataFrame:
+    """Watch-next lists of just the talks the log asks for (a semi-join on the asked keys).
+
+    A key that names no talk gets no document, so it still resolves to not_found.
+    """
+    asked = decoded.filter(F.col("status") == rq.OK).select(F.col("talk_id").alias("id"))
+    return build_documents_for(read_exports(spark, data_dir), asked, WATCH_NEXT)
+
+
+def resolved_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded watch-next requests with final status and ranked list, the log read once."""
+    decoded = answers.settle(decode_watch_next_requests(spark, data_dir))
+    return answers.resolve_watch_next_requests(asked_catalog(spark, data_dir, decoded), decoded)
+
+
 def answer_watch_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged watch-next request with its status and the talk's ranked related videos."""
-    return answers.answer_watch_next_requests(catalog_from_exports(spark, data_dir, WATCH_NEXT),
-                                              decode_watch_next_requests(spark, data_dir))
+    return answers.explode_watch_next_answers(resolved_watch_next(spark, data_dir))
 
 
 def encode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +64,8 @@ def encode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_watch_next_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response body sent for every watch-next request."""
-    return answers.encode_watch_next_responses(catalog_from_exports(spark, data_dir, WATCH_NEXT),
-                                               decode_watch_next_requests(spark, data_dir))
+    decoded = answers.settle(decode_watch_next_requests(spark, data_dir))
+    return answers.encode_watch_next_responses(asked_catalog(spark, data_dir, decoded), decoded)
 
 
 def decode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +94,8 @@ def redelivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily answered, rejected and not-found counts in both logs."""
-    catalog = catalog_from_exports(spark, data_dir, WATCH_NEXT)
     tags = decode_tag_requests(spark, data_dir)
-    watch = answers.resolve_watch_next_requests(catalog, decode_watch_next_requests(spark, data_dir))
+    watch = resolved_watch_next(spark, data_dir)
     return reports.daily_status_counts(tags, TAG_LOG).unionByName(
         reports.daily_status_counts(watch, WATCH_NEXT_LOG))
 
@@ -105,11 +119,9 @@ def repeated_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_watch_next_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talk keys asked for watch-next that the catalog lacks."""
-    return reports.unknown_watch_next_ids(answers.resolve_watch_next_requests(
-        catalog_from_exports(spark, data_dir, WATCH_NEXT), decode_watch_next_requests(spark, data_dir)))
+    return reports.unknown_watch_next_ids(resolved_watch_next(spark, data_dir))
 
 
 def top_requested_talks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The talks most asked for watch-next, with the size of their answers."""
-    return reports.top_requested_talks(answers.resolve_watch_next_requests(
-        catalog_from_exports(spark, data_dir, WATCH_NEXT), decode_watch_next_requests(spark, data_dir)), k)
+    return reports.top_requested_talks(resolved_watch_next(spark, data_dir), k)
