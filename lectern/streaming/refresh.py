@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_documents_for
 from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
+from lectern.sources import documents
 from lectern.sources.publish import write_once
 from lectern.sources.tables import exports_from_frames
 
@@ -100,3 +101,14 @@ def refreshed_collection(spark: SparkSession, stored: DataFrame, updates_path: s
     newest = versions.groupBy("_id").agg(
         F.max_by(F.struct(*CATALOG_COLUMNS), F.col(UPDATE_COLUMN)).alias("__doc"))
     return newest.select("__doc.*")
+
+
+def compact_collection(spark: SparkSession, stored: DataFrame, updates_path: str,
+                       out_path: str) -> DataFrame:
+    """Fold the refreshed documents into a new base collection at ``out_path`` and read it back.
+
+    ``out_path`` must be a new folder (not the one ``stored`` is read from);
+    readers then move to it, and later updates apply on top of it.
+    """
+    documents.write_catalog(refreshed_collection(spark, stored, updates_path), out_path)
+    return documents.read_catalog(spark, out_path)

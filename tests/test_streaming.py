@@ -145,3 +145,5 @@ def test_catalog_refresh_follows_landed_exports(spark, scratch_dir):
     assert docs["2"]["tags"] == ["y"] and docs["2"]["views"] == "77"
     assert [e["watch_next_id"] for e in docs["1"]["watch_next"]] == ["2"]
     assert docs["1"]["tags"] == ["x"]
+    compacted = refresh.compact_collection(spark, stored, updates, os.path.join(scratch_dir, "base"))
+    assert sorted(map(normalize, compacted.collect())) == sorted(map(normalize, docs.values()))
