@@ -18,21 +18,27 @@ from lectern.schema import DETAIL_COLUMNS, RELATED_COLUMNS, TALK_COLUMNS
 from lectern.sources.publish import write_once
 
 
+def _one_row(*parts: DataFrame) -> DataFrame:
+    """Single-row aggregates with disjoint columns, side by side, without a join."""
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def key_audit(df: DataFrame, key: str, name: str) -> DataFrame:
     """rows, keyed_rows, distinct_keys, repeated_keys and repeat_rows of one export."""
     per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     keys = per_key.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("keyed_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
-        F.count(F.when(F.col("__n") > 1, 1)).alias("repeated_keys"),
-    ).withColumn("export", F.lit(name))
+        F.count(F.when(F.col("__n") > 1, 1)).alias("repeated_keys"))
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     rows = per_row.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("__distinct_rows"),
-    ).withColumn("export", F.lit(name))
-    return rows.join(keys, "export").select(
-        "export", "rows", "keyed_rows", "distinct_keys", "repeated_keys",
+        F.count(F.lit(1)).alias("__distinct_rows"))
+    return _one_row(rows, keys).select(
+        F.lit(name).alias("export"), "rows", "keyed_rows", "distinct_keys", "repeated_keys",
         (F.col("rows") - F.col("__distinct_rows")).alias("repeat_rows"))
 
 
@@ -54,9 +60,8 @@ def orphan_summary(df: DataFrame, key: str, known: DataFrame, name: str) -> Data
     nulls = null_rows.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("null_key_rows"))
     lost = orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
                        F.count(F.lit(1)).alias("orphan_keys"))
-    return (nulls.withColumn("export", F.lit(name))
-            .join(lost.withColumn("export", F.lit(name)), "export")
-            .select("export", "null_key_rows", "orphan_rows", "orphan_keys"))
+    return _one_row(nulls, lost).select(F.lit(name).alias("export"), "null_key_rows",
+                                        "orphan_rows", "orphan_keys")
 
 
 def orphan_export_rows(talks, details, images, related, tags) -> DataFrame:

@@ -150,3 +150,14 @@ def test_small_side_join_matches_plain_join(spark):
         got = join_small_side(big, small, "k", "left", max_rows=limit)
         assert sorted(map(tuple, got.select("k", "n", "v").collect())) == \
             sorted(map(tuple, big.join(small, "k", "left").select("k", "n", "v").collect()))
+
+
+def test_registered_plans_avoid_nested_loops_and_row_udfs(spark):
+    from lectern.plans import quality, reports, requests as request_jobs
+
+    data = scale_dir("sf0.001")
+    for job in (quality.export_key_audit, quality.orphan_export_rows, reports.tag_cooccurrence,
+                reports.similar_talks_by_tags, request_jobs.answer_tag_requests):
+        plan = plan_text(job(spark, data))
+        for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow not in plan, (job.__name__, slow)
