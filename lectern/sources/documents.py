@@ -16,14 +16,18 @@ from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, READ_MODEL_COLUMNS
 from lectern.sources.publish import write_once
 
 
-def write_catalog(catalog: DataFrame, path: str) -> bool:
-    """Write documents as Parquet, sorted by ``_id`` within files so key lookups skip row groups.
-
-    Written once (see :mod:`lectern.sources.publish`): a folder already holding
-    a committed copy is left as it is.
+def write_catalog(catalog: DataFrame, path: str, files: int | None = None) -> bool:
+    """Write documents as Parquet, range-partitioned and sorted by ``_id``.
+
+    Each file then holds a contiguous, disjoint range of keys, so a lookup by
+    ``_id`` skips whole files and row groups by their min/max statistics.
+    ``files`` is the number of ranges (default: the session's shuffle
+    partitions). Written once (see :mod:`lectern.sources.publish`): a folder
+    already holding a committed copy is left as it is.
     """
-    return write_once(catalog.sortWithinPartitions("_id"), path,
-                      lambda w, p: w.option("compression", "zstd").parquet(p))
+    n = files or int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = catalog.repartitionByRange(n, "_id").sortWithinPartitions("_id")
+    return write_once(ordered, path, lambda w, p: w.option("compression", "zstd").parquet(p))
 
 
 def write_json_documents(catalog: DataFrame, path: str) -> bool:

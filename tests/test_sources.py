@@ -128,3 +128,19 @@ def test_extra_csv_columns_pass_through(spark, scratch_dir):
     df = csv_exports.read_csv_export(spark, path, "talks")
     assert df.columns == ["id", "title", "event"]
     assert tuple(df.first()) == ("7", "Seven", "CityConf")
+
+
+def test_stored_collection_files_hold_disjoint_key_ranges(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    path = os.path.join(scratch_dir, "ranged")
+    documents.write_catalog(build_catalog(read_exports(spark, scale_dir("sf0.001"))), path, files=4)
+    ranges = []
+    for f in sorted(glob.glob(os.path.join(path, "*.parquet"))):
+        keys = pq.read_table(f, columns=["_id"]).column("_id").to_pylist()
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
