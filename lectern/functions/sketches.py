@@ -1,0 +1,44 @@
+"""Frequent-item summaries computed per partition.
+
+A Misra-Gries summary with k counters keeps, for a stream of n items, an
+estimate of every item's count that is low by at most n / (k + 1); summaries
+of different partitions merge by adding their counters. Spark has no built-in
+for it, so each partition builds its summary in a pandas loop over its Arrow
+batches (``mapInPandas``), and a grouped sum merges them. Each task sends at
+most k rows to the shuffle, however many distinct items it saw.
+
+The module registers itself to be pickled by value, so executors run it
+without the package being installed on them.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def reduce_counters(counts: Counter, k: int) -> Counter:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return Counter({item: c - cut for item, c in counts.items() if c > cut})
+
+
+def frequent_items(column: str, k: int, out_column: str):
+    """A ``mapInPandas`` function emitting one partition's k-counter summary of ``column``."""
+    def summarise(batches):
+        counts = Counter()
+        for pdf in batches:
+            counts.update(pdf[column].value_counts(dropna=True).to_dict())
+            if len(counts) > 4 * k:
+                counts = reduce_counters(counts, k)
+        counts = reduce_counters(counts, k)
+        yield pd.DataFrame({column: list(counts.keys()),
+                            out_column: pd.Series(list(counts.values()), dtype="int64")})
+    return summarise

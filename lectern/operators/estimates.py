@@ -3,7 +3,8 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose sketches
 merge on the map side, so a hot tag or a busy day costs one small sketch per
 task. Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
-which returns actual input values.
+which returns actual input values. Heavy hitters use per-partition
+Misra-Gries summaries merged by a grouped sum.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions import requests as rq
 from lectern.functions.counts import leading_integer
+from lectern.functions.sketches import frequent_items
 from lectern.operators.request_reports import utc_day
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% keeps every
@@ -21,6 +23,10 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: errors stay under n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 VIEW_QUANTILES = (0.5, 0.9, 0.99)
+# Heavy-hitter report: tags with at least this share of requests, counted with
+# this many counters per partition (estimates low by at most N / 2001).
+HOT_TAG_SUPPORT = 0.01
+HOT_TAG_COUNTERS = 2000
 
 
 def approx_tag_talk_counts(talks: DataFrame, tags: DataFrame) -> DataFrame:
@@ -47,17 +53,23 @@ def approx_view_quantiles(catalog: DataFrame, quantiles=VIEW_QUANTILES) -> DataF
                                    F.col("__p.value").cast("bigint").alias("value"))
 
 
-def hot_requested_tags(decoded: DataFrame, support: float = 0.01) -> DataFrame:
-    """Tags requested by at least ``support`` of all ok requests, with their request counts.
+def hot_requested_tags(decoded: DataFrame, support: float = HOT_TAG_SUPPORT,
+                       counters: int = HOT_TAG_COUNTERS) -> DataFrame:
+    """Tags with at least ``support`` of all ok requests, with estimated request counts.
 
-    Counts are combined on the map side, so the shuffle carries one partial
-    count per (task, tag); the reported counts are exact, which is within any
-    error bound a frequency sketch would give.
+    Every partition summarises its tags with ``counters`` Misra-Gries counters
+    (see :mod:`lectern.functions.sketches`), and the summaries are summed per
+    tag. An estimate is low by at most N / (counters + 1). Tags are reported
+    from ``0.75 * support`` of N up, so every tag at ``support`` or more is
+    reported and none under half of it is.
     """
-    ok = decoded.filter(F.col("status") == rq.OK)
+    ok = decoded.filter(F.col("status") == rq.OK).select("tag")
     total = ok.count()
-    per_tag = ok.groupBy("tag").agg(F.count(F.lit(1)).alias("requests_estimate"))
-    return per_tag.filter(F.col("requests_estimate") >= F.lit(support * total))
+    summary = ok.mapInPandas(frequent_items("tag", counters, "requests_estimate"),
+                             "tag string, requests_estimate long")
+    merged = summary.groupBy("tag").agg(
+        F.sum("requests_estimate").cast("bigint").alias("requests_estimate"))
+    return merged.filter(F.col("requests_estimate") >= F.lit(0.75 * support * total))
 
 
 def approx_distinct_talks_daily(decoded: DataFrame) -> DataFrame:

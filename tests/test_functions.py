@@ -85,3 +85,22 @@ def test_decode_watch_next_request(spark, body, status, talk_id):
     df = spark.createDataFrame([(body,)], "body string")
     row = df.select(rq.decode_watch_next_request(F.col("body")).alias("d")).select("d.*").first()
     assert (row["status"], row["talk_id"]) == (status, talk_id)
+
+
+def test_misra_gries_reduction_bound():
+    import random
+    from collections import Counter
+
+    from lectern.functions.sketches import reduce_counters
+
+    rng = random.Random(3)
+    items = ["hot"] * 3000 + [f"t{rng.randrange(400)}" for _ in range(7000)]
+    exact = Counter(items)
+    k = 50
+    summary = Counter()
+    for start in range(0, len(items), 997):        # stream in chunks, reducing as it grows
+        summary.update(Counter(items[start:start + 997]))
+        summary = reduce_counters(summary, k)
+    assert len(summary) <= k
+    for item, count in exact.items():
+        assert count - len(items) / (k + 1) <= summary.get(item, 0) <= count
