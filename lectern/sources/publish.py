@@ -18,6 +18,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write."""
     jvm = spark.sparkContext._jvm

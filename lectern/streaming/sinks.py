@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.sources.publish import write_once
+from lectern.sources.publish import path_exists, write_once
 
 BATCH_COLUMN = "batch_id"
 
@@ -28,7 +28,9 @@ def append_batches(out_path: str, transform: Callable[[DataFrame], DataFrame]):
 
 
 def read_batches(spark: SparkSession, out_path: str, schema) -> DataFrame:
-    """Everything appended by :func:`append_batches`."""
+    """Everything appended by :func:`append_batches` (empty before the first batch)."""
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out_path).select(*schema.fieldNames())
 
 
@@ -40,8 +42,14 @@ def snapshot_batches(out_path: str, transform: Callable[[DataFrame], DataFrame]
     return write
 
 
-def read_latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest snapshot written by :func:`snapshot_batches` (partition-pruned read)."""
+def read_latest_snapshot(spark: SparkSession, out_path: str, schema=None) -> DataFrame:
+    """The newest snapshot written by :func:`snapshot_batches` (partition-pruned read).
+
+    Before the first batch there is no snapshot: with ``schema`` given, an
+    empty table of that schema comes back.
+    """
+    if schema is not None and not path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
     snapshots = spark.read.parquet(out_path)
     latest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
     return snapshots.filter(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)

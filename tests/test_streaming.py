@@ -147,3 +147,12 @@ def test_catalog_refresh_follows_landed_exports(spark, scratch_dir):
     assert docs["1"]["tags"] == ["x"]
     compacted = refresh.compact_collection(spark, stored, updates, os.path.join(scratch_dir, "base"))
     assert sorted(map(normalize, compacted.collect())) == sorted(map(normalize, docs.values()))
+
+
+def test_outputs_read_empty_before_the_first_batch(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    missing = os.path.join(scratch_dir, "nothing-yet")
+    assert read_batches(spark, missing, request_streams.TAG_ANSWER_SCHEMA).count() == 0
+    schema = T.StructType([T.StructField("relatedId", T.StringType())])
+    assert read_latest_snapshot(spark, missing, schema).count() == 0
