@@ -53,7 +53,7 @@ def stream_request_counts_10min(spark: SparkSession, data_dir: str,
     _run(request_streams.start_request_counts(
         spark, landing_pattern(data_dir, "tag_requests"), landing_pattern(data_dir, "watch_next_requests"),
         f"{work}/counts", f"{work}/checkpoint"))
-    return read_latest_snapshot(spark, f"{work}/counts")
+    return read_latest_snapshot(spark, f"{work}/counts", request_streams.REQUEST_COUNT_SCHEMA)
 
 
 def stream_requested_tags_hourly(spark: SparkSession, data_dir: str,
@@ -62,7 +62,7 @@ def stream_requested_tags_hourly(spark: SparkSession, data_dir: str,
     work = work_path or fresh_work_path(spark, "tag-demand")
     _run(request_streams.start_requested_tags(
         spark, landing_pattern(data_dir, "tag_requests"), f"{work}/counts", f"{work}/checkpoint"))
-    return read_latest_snapshot(spark, f"{work}/counts")
+    return read_latest_snapshot(spark, f"{work}/counts", request_streams.TAG_DEMAND_SCHEMA)
 
 
 def stream_view_counts(spark: SparkSession, data_dir: str,
@@ -71,7 +71,7 @@ def stream_view_counts(spark: SparkSession, data_dir: str,
     work = work_path or fresh_work_path(spark, "view-counts")
     _run(view_streams.start_view_counts(
         spark, landing_pattern(data_dir, "related_videos"), f"{work}/views", f"{work}/checkpoint"))
-    return read_latest_snapshot(spark, f"{work}/views")
+    return read_latest_snapshot(spark, f"{work}/views", view_streams.VIEW_COUNT_SCHEMA)
 
 
 def stream_catalog_refresh(spark: SparkSession, data_dir: str,

@@ -27,10 +27,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
 def write_once(df: DataFrame, path: str,

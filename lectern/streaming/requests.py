@@ -39,6 +39,19 @@ TAG_ANSWER_SCHEMA = T.StructType([
     T.StructField("_id", T.StringType()),
 ])
 
+REQUEST_COUNT_SCHEMA = T.StructType([
+    T.StructField("log", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("requests", T.LongType()),
+])
+
+TAG_DEMAND_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("requests", T.LongType()),
+])
+
 WATCH_NEXT_ANSWER_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("status", T.StringType()),

@@ -11,6 +11,11 @@ from lectern.schema import RELATED_COLUMNS
 from lectern.streaming.sinks import snapshot_batches
 
 RELATED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RELATED_COLUMNS])
+VIEW_COUNT_SCHEMA = T.StructType([
+    T.StructField("relatedId", T.StringType()),
+    T.StructField("views", T.StringType()),
+    T.StructField("view_count", T.LongType()),
+])
 
 
 def start_view_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
