@@ -121,7 +121,8 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     spark = related.sparkSession
     checkpoint_root(spark)
     pairs = keyed_edges(related)
-    nodes = graph_nodes(pairs)
+    nodes = graph_nodes(pairs).checkpoint(eager=True)
+    node_count = nodes.count()
     links = (pairs.filter(F.col("src") != F.col("dst"))
              .union(pairs.filter(F.col("src") != F.col("dst")).select("dst", "src"))
              .distinct().checkpoint(eager=True))
@@ -133,7 +134,7 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
         best = (labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
                 .checkpoint(eager=True))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("__via"))
-        jumped = join_splitting_hot_keys(best, hop, "label", "left").select(
+        jumped = join_splitting_hot_keys(best, hop, "label", "left", total=node_count).select(
             "node", F.least("label", F.coalesce("__via", "label")).alias("label"))
         step = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
                 .checkpoint(eager=True))
@@ -144,7 +145,7 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return join_splitting_hot_keys(labels, sizes, "label").select(
+    return join_splitting_hot_keys(labels, sizes, "label", total=node_count).select(
         "node", F.col("label").alias("component"), "size")
 
 

@@ -63,7 +63,7 @@ HOT_KEY_SHARE = 0.001
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys, how: str = "inner",
-                            share: float = HOT_KEY_SHARE) -> DataFrame:
+                            share: float = HOT_KEY_SHARE, total: int | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys`` when a few keys may dominate ``big``.
 
     ``small`` must hold at most one row per key, and ``big`` no NULL keys.
@@ -72,19 +72,22 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys, how: str = "
     rows of ``small`` are broadcast and ``big``'s rows with those keys join
     where they are, without a shuffle. All other keys join by shuffle as usual.
     A key holding a third of all rows thus never lands in a single task.
+    ``total``, when the caller knows ``big``'s row count, saves counting it.
     """
-    return join_known_hot_keys(big, small, keys, hot_keys(big, keys, share), how)
+    return join_known_hot_keys(big, small, keys, hot_keys(big, keys, share, total), how)
 
 
-def hot_keys(big: DataFrame, keys, share: float = HOT_KEY_SHARE) -> DataFrame:
+def hot_keys(big: DataFrame, keys, share: float = HOT_KEY_SHARE,
+             total: int | None = None) -> DataFrame:
     """Keys holding more than ``share`` of ``big``'s rows (at most ``1 / share`` rows).
 
-    Counted with a map-side combined aggregate; the total is one number
-    brought to the driver.
+    Counted with a map-side combined aggregate; the total, unless given, is
+    one number brought to the driver.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    total = per_key.agg(F.sum("__rows")).first()[0] or 0
+    if total is None:
+        total = per_key.agg(F.sum("__rows")).first()[0] or 0
     return per_key.filter(F.col("__rows") > share * total).select(*keys)
 
 
