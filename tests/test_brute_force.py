@@ -139,3 +139,24 @@ def test_recommendations_are_bounded_and_never_self(spark):
     for ranks in per_talk.values():
         assert sorted(k for k, _ in ranks) == list(range(1, len(ranks) + 1))
         assert len({rec for _, rec in ranks}) == len(ranks) <= 10
+
+
+def test_recommendations_put_ranked_links_first(spark):
+    from lectern.operators import search
+
+    data = scale_dir("sf0.001")
+    catalog = catalog_from_exports(spark, data)
+    known = {r["_id"] for r in catalog.select("_id").collect()}
+    ranked = {}
+    for r in search.rank_watch_next_all(catalog).orderBy("_id", "position").collect():
+        target = r["watch_next_id"]
+        if target in known and target != r["_id"] and target not in ranked.setdefault(r["_id"], []):
+            ranked[r["_id"]].append(target)
+    recs = {}
+    for r in reports.recommend_talks(spark, data).orderBy("_id", "rank").collect():
+        recs.setdefault(r["_id"], []).append((r["source"], r["rec_id"]))
+    for talk, got in recs.items():
+        sources = [s for s, _ in got]
+        assert sources == sorted(sources, key=lambda s: s != "watch_next")
+        linked = [rec for s, rec in got if s == "watch_next"]
+        assert linked == ranked.get(talk, [])[:10]
