@@ -149,7 +149,7 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
         "node", F.col("label").alias("component"), "size")
 
 
-def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 500) -> DataFrame:
     """PageRank of every node over distinct non-loop links; dangling rank spreads evenly.
 
