@@ -144,3 +144,15 @@ def test_stored_collection_files_hold_disjoint_key_ranges(spark, scratch_dir):
         ranges.append((keys[0], keys[-1]))
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_command_line_stores_a_job_once(spark, scratch_dir, capsys):
+    from lectern.__main__ import jobs, main
+
+    assert "answer_tag_requests" in jobs() and "tag_variants" in jobs()
+    out = os.path.join(scratch_dir, "counts")
+    assert main(["tag_talk_counts", scale_dir("sf0.001"), out]) == 0
+    assert main(["tag_talk_counts", scale_dir("sf0.001"), out]) == 0
+    printed = capsys.readouterr().out
+    assert "written to" in printed and "already stored at" in printed
+    assert spark.read.parquet(out).count() > 0
