@@ -19,6 +19,9 @@ Layout:
                   return the result DataFrame.
 * ``streaming`` - Structured Streaming versions of the request and refresh
                   jobs.
+
+``python -m lectern --list`` lists the jobs; ``python -m lectern JOB DATA_DIR
+OUT_PATH`` runs one and stores its result.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
