@@ -43,7 +43,15 @@ class Exports:
     tags: DataFrame
 
 
+# The details export spells the internal key "interalId"; an export that spells
+# it "internalId" is read the same way.
+DETAILS_KEY_SPELLINGS = ("interalId", "internalId")
+
+
 def exports_from_frames(talks, details, images, related_videos, tags) -> Exports:
+    first, other = DETAILS_KEY_SPELLINGS
+    if first not in details.columns and other in details.columns:
+        details = details.withColumnRenamed(other, first)
     frames = dict(talks=talks, details=details, images=images,
                   related_videos=related_videos, tags=tags)
     for name, df in frames.items():

@@ -138,3 +138,11 @@ def test_missing_required_column_fails(spark):
                             frame(spark, ["internalId", "related_id", "relatedId", "slug",
                                           "title", "viewedCount"], []),
                             frame(spark, ["id", "tag"], []))
+
+
+def test_details_key_spelled_either_way(spark, exports):
+    renamed = exports.details.withColumnRenamed("interalId", "internalId")
+    again = exports_from_frames(exports.talks, renamed, exports.images,
+                                exports.related_videos, exports.tags)
+    assert sorted(map(tuple, cat.build_catalog(again).collect())) == \
+        sorted(map(tuple, cat.build_catalog(exports).collect()))
