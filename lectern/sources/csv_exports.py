@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
-from lectern.sources.tables import Exports, exports_from_frames, require_columns
+from lectern.sources.tables import (Exports, exports_from_frames, require_columns,
+                                   with_details_key)
 
 QUOTED_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 DEFAULT_DIALECT = {"header": "true"}
@@ -39,6 +40,8 @@ def read_csv_export(spark: SparkSession, path: str, table: str, **options) -> Da
     override the dialect's reader options.
     """
     df = spark.read.options(**DIALECT_OF[table]).options(**options).csv(path)
+    if table == "details":
+        df = with_details_key(df)
     require_columns(df, REQUIRED_COLUMNS[table], table)
     declared = [c for c in EXPORT_COLUMNS[table] if c in df.columns]
     return df.select(*declared, *[c for c in df.columns if c not in declared])

@@ -48,10 +48,16 @@ class Exports:
 DETAILS_KEY_SPELLINGS = ("interalId", "internalId")
 
 
-def exports_from_frames(talks, details, images, related_videos, tags) -> Exports:
+def with_details_key(details: DataFrame) -> DataFrame:
+    """The details export with its internal key under the name ``interalId``."""
     first, other = DETAILS_KEY_SPELLINGS
     if first not in details.columns and other in details.columns:
-        details = details.withColumnRenamed(other, first)
+        return details.withColumnRenamed(other, first)
+    return details
+
+
+def exports_from_frames(talks, details, images, related_videos, tags) -> Exports:
+    details = with_details_key(details)
     frames = dict(talks=talks, details=details, images=images,
                   related_videos=related_videos, tags=tags)
     for name, df in frames.items():

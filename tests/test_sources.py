@@ -156,3 +156,10 @@ def test_command_line_stores_a_job_once(spark, scratch_dir, capsys):
     printed = capsys.readouterr().out
     assert "written to" in printed and "already stored at" in printed
     assert spark.read.parquet(out).count() > 0
+
+
+def test_details_csv_with_the_key_spelled_internalid(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "details.csv")
+    write_text(path, "internalId,id,description,duration,publishedAt\n101,1,d,60,\n")
+    df = csv_exports.read_csv_export(spark, path, "details")
+    assert df.columns[:2] == ["id", "interalId"] and df.first()["interalId"] == "101"
