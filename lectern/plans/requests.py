@@ -109,7 +109,7 @@ def hot_requested_tags(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def requested_page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep clients page, and how often the page comes back empty."""
     return reports.requested_page_depth(catalog_from_exports(spark, data_dir, TAGGED),
-                                        decode_tag_requests(spark, data_dir))
+                                        answers.settle(decode_tag_requests(spark, data_dir)))
 
 
 def repeated_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
