@@ -163,3 +163,11 @@ def test_details_csv_with_the_key_spelled_internalid(spark, scratch_dir):
     write_text(path, "internalId,id,description,duration,publishedAt\n101,1,d,60,\n")
     df = csv_exports.read_csv_export(spark, path, "details")
     assert df.columns[:2] == ["id", "interalId"] and df.first()["interalId"] == "101"
+
+
+def test_command_line_writes_json(spark, scratch_dir):
+    from lectern.__main__ import main
+
+    out = os.path.join(scratch_dir, "years")
+    assert main(["talks_by_publish_year", scale_dir("sf0.001"), out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() > 0
