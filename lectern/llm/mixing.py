@@ -16,8 +16,8 @@ letter occurs), whose evidence is capped so that long texts keep soft values.
 A text's tokens are its words, counted as its blanks and line ends plus one.
 
 Defined results: NULL and empty texts have no tokens and the prior memberships;
-a label outside the targets is ignored; a target domain without labelled rows
-has membership 0 everywhere and cannot be met; an empty table gives an empty
+a label outside the targets or of no document is ignored; a target domain without
+labelled rows has membership 0 everywhere and cannot be met; an empty table gives an empty
 result; columns other than the text are passed through.
 """
 
@@ -69,11 +69,22 @@ def word_count(text: str = "text") -> Column:
     return F.when(value == "", F.lit(0)).otherwise(_occurrences(value, " ") + _occurrences(value, "\n") + 1)
 
 
-def fit_domains(labelled: DataFrame, domains, label: str) -> DomainModel:
-    """Fit the classifier on every labelled row with one map-side combined aggregate."""
+def profiles(docs: DataFrame) -> DataFrame:
+    """Add what the mix needs of a text: ``__letters``, ``__tokens`` and ``__chance``.
+
+    ``__chance`` is a number in [0, 1) hashed from the document; it settles the
+    fraction of its rate, so reruns agree.
+    """
+    return docs.withColumns({
+        "__letters": letter_counts(), "__tokens": word_count(),
+        "__chance": F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / F.lit(1_000_000.0)})
+
+
+def fit_domains(profiled: DataFrame, labels: DataFrame, domains) -> DomainModel:
+    """Fit the classifier on every profiled document with a label (``doc_id, domain``)."""
     width = len(LETTERS)
-    counted = labelled.filter(F.col(label).isin(list(domains))).select(
-        F.col(label).alias("domain"), F.posexplode_outer(letter_counts()).alias("letter", "bytes"))
+    counted = (profiled.join(labels.filter(F.col("domain").isin(list(domains))), "doc_id")
+               .select("domain", F.posexplode_outer("__letters").alias("letter", "bytes")))
     sums: dict = {}
     for r in counted.groupBy("domain", "letter").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")).collect():
@@ -90,8 +101,8 @@ def fit_domains(labelled: DataFrame, domains, label: str) -> DomainModel:
     return DomainModel(tuple(domains), tuple(prior), tuple(shares))
 
 
-def memberships(model: DomainModel, text: str = "text") -> Column:
-    """Array with the text's membership in each domain, summing to 1."""
+def memberships(model: DomainModel) -> Column:
+    """Array with a profiled document's membership in each domain, summing to 1."""
     def scores(counts):
         size = F.get(counts, F.lit(len(LETTERS)))
         weight = F.lit(EVIDENCE) / F.greatest(size, F.lit(EVIDENCE))
@@ -109,22 +120,11 @@ def memberships(model: DomainModel, text: str = "text") -> Column:
         total = F.aggregate(raised, F.lit(0.0), lambda a, x: a + x)
         return _with_value(total, lambda t: F.transform(raised, lambda x: x / t))
 
-    raised = _with_value(_with_value(letter_counts(text), scores), lambda s: _with_value(
+    raised = _with_value(_with_value(F.col("__letters"), scores), lambda s: _with_value(
         F.array_max(s), lambda top: F.transform(s, lambda x: F.exp(x - top))))
     return _with_value(raised, normalised)
 
 
-def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """Add ``__p`` (membership in each domain), ``__tokens`` and ``__chance``.
-
-    ``__chance`` is a number in [0, 1) hashed from the document; it settles the
-    fraction of its rate, so reruns agree.
-    """
-    return docs.withColumns({
-        "__p": memberships(model), "__tokens": word_count(),
-        "__chance": F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / F.lit(1_000_000.0)})
-
-
 def rate(multipliers, least: float = 0.0) -> Column:
     """A document's rate, at least ``least``, from its memberships and the fitted multipliers."""
     step = F.lit(0.0)
@@ -164,15 +164,16 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
     return multipliers
 
 
-def fit_mix(docs: DataFrame, labelled: DataFrame, label: str, targets: dict[str, float],
+def fit_mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
             keep_all: bool = False) -> tuple[DomainModel, DataFrame, list[float]]:
     """Fit the classifier and the rates; also returns every document's stored memberships.
 
     With ``keep_all`` the mix is as large as the most over-represented domain
     needs, so that documents are repeated rather than dropped.
     """
-    model = fit_domains(labelled, tuple(targets), label)
-    members = stored(with_memberships(docs.select("doc_id", "text"), model).drop("text"), "memberships")
+    profiled = stored(profiles(docs.select("doc_id", "text")).drop("text"), "letter-profiles")
+    model = fit_domains(profiled, labels, tuple(targets))
+    members = stored(profiled.withColumn("__p", memberships(model)).drop("__letters"), "memberships")
     total = None
     if keep_all:
         weight = sum(targets.values())
@@ -189,12 +190,12 @@ def copies(multipliers, least: float = 0.0) -> Column:
     return (whole + (F.col("__chance") < exact - whole).cast("int")).cast("int")
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, label: str, targets: dict[str, float],
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
                   keep_all: bool = True) -> DataFrame:
     """The mixed corpus: every document as often as its rate says, all columns kept."""
-    model, _, multipliers = fit_mix(docs, labelled, label, targets, keep_all)
+    model, _, multipliers = fit_mix(docs, labels, targets, keep_all)
     repeated = F.explode_outer(F.array_repeat(F.lit(1), copies(multipliers, float(keep_all)))).alias("__copy")
-    return (with_memberships(docs, model).select(*[F.col(f"`{c}`") for c in docs.columns], repeated)
+    return (profiles(docs).withColumn("__p", memberships(model)).select(*[F.col(f"`{c}`") for c in docs.columns], repeated)
             .filter(F.col("__copy").isNotNull()).drop("__copy"))
 
 
@@ -203,15 +204,15 @@ LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "es": 0.14, "fr": 0.18}
 
 
 def language_labels(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """The reviewed documents, whose language is known: those with a row in ``labels``."""
-    reviewed = read_table(spark, data_dir, "labels").select("doc_id").distinct()
-    return docs.join(reviewed, "doc_id", "left_semi")
+    """The language of the reviewed documents, those with a row in ``labels``: ``doc_id, domain``."""
+    reviewed = read_table(spark, data_dir, "labels").select("doc_id")
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(reviewed, "doc_id", "left_semi").distinct()
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language memberships, rate and number of copies in the mix."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    _, members, multipliers = fit_mix(docs, language_labels(spark, data_dir, docs), "lang", LANGUAGE_TARGETS)
+    docs = read_table(spark, data_dir, "documents")
+    _, members, multipliers = fit_mix(docs, language_labels(spark, data_dir, docs), LANGUAGE_TARGETS)
     return members.select("doc_id", F.col("__tokens").alias("n_tokens"),
                           *[F.round(F.get("__p", F.lit(i)), 6).alias(f"p_{d}")
                             for i, d in enumerate(LANGUAGE_TARGETS)],
