@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of under-represented languages until token shares meet the targets."""
-    labelled = mixing.language_labels(spark, data_dir, docs)
-    return mixing.mix_documents(docs, labelled, "lang", mixing.LANGUAGE_TARGETS)
+    labels = mixing.language_labels(spark, data_dir, docs)
+    return mixing.mix_documents(docs, labels, mixing.LANGUAGE_TARGETS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
