@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import pieces
+from lectern.llm.key_filter import keyed_texts, texts_among
 from lectern.llm.shingles import mixed
 from lectern.llm.storage import stored
 from lectern.operators.joins import join_splitting_hot_keys
@@ -45,7 +46,6 @@ SEGMENT = 1 << 20
 PIECE_BYTES = 4 << 20
 BUCKET_SPANS = 128
 STRINGS_PER_TASK = 2_000_000
-BITS = 1 << 25
 
 _CODES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -104,10 +104,6 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.xxhash64("text").alias("text_key"), "text").filter(F.octet_length("text") >= LENGTH)
-
-
 def suffix_spans(docs: DataFrame) -> DataFrame:
     """Spans of every different text: ``text_key, start, count, bucket, content``."""
     def cut(batches):
@@ -125,39 +121,7 @@ def suffix_spans(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([owner, start, count.astype(np.int32), bucket.view(np.int64),
                                        content.view(np.int64)], ["text_key", "start", "count", "bucket", "content"])
 
-    return _texts(docs).mapInArrow(cut, "text_key long, start long, count int, bucket long, content long")
-
-
-def key_bitmap(keys: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of the keys' hashes, to leave most other texts out of a shuffle."""
-    slot = F.pmod("text_key", F.lit(BITS))
-    parts = (keys.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    # Parts are numbered from 1 and slots within them from 1, slot 0 lying in part 0.
-    width = 32768
-    flags = np.zeros(BITS + 2 * width, bool)
-    for r in parts:
-        bits = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little").astype(bool)
-        at = (r["part"] - 1) * width + 1 + np.flatnonzero(bits) if r["part"] else np.flatnonzero(bits)
-        flags[at] = True
-    return np.packbits(flags[:BITS])
-
-
-def texts_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``text_key, text`` of the texts whose key may be among ``keys``, most copies left out."""
-    wanted = key_bitmap(keys)
-
-    def choose(batches):
-        flags, seen = np.unpackbits(wanted), set()
-        for batch in batches:
-            keys = batch["text_key"].to_numpy()
-            keep = flags[keys % BITS].astype(bool)
-            for i in np.flatnonzero(keep).tolist():
-                keep[i] = keys[i] not in seen
-                seen.add(int(keys[i]))
-            yield batch.filter(pa.array(keep))
-
-    return _texts(docs).mapInArrow(choose, "text_key long, text string")
+    return keyed_texts(docs, LENGTH).mapInArrow(cut, "text_key long, start long, count int, bucket long, content long")
 
 
 def sort_buckets(docs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -218,7 +182,7 @@ def sort_buckets(docs: DataFrame, contents: DataFrame) -> DataFrame:
                                    offsets[at[first]].astype(np.int64), offsets[at[last]].astype(np.int64)],
                                   ["bucket", "content", "first", "last"])
 
-    return (texts_among(docs, by_text).join(by_text, "text_key").select("text", "asked")
+    return (texts_among(docs, by_text, LENGTH).join(by_text, "text_key").select("text", "asked")
             .mapInArrow(fingerprint, "bucket long, part int, content long, offsets binary, prints binary")
             .repartition(1 + int(strings // STRINGS_PER_TASK), "bucket", "part")
             .mapInArrow(compare, "bucket long, content long, first long, last long"))
@@ -261,7 +225,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([piece["text_key"].combine_chunks(), pa.array([k for k, _ in left], pa.binary()),
                                    pa.array([n for _, n in left], pa.int64())], ["text_key", "kept", "n_spans"])
 
-    return (texts_among(docs, ranges).join(ranges, "text_key")
+    return (texts_among(docs, ranges, LENGTH).join(ranges, "text_key")
             .mapInArrow(cut, "text_key long, kept binary, n_spans long").dropDuplicates(["text_key"]))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import pieces, runs
+from lectern.llm.key_filter import texts_among
 from lectern.llm.shingles import set_key, shingle_sets
 from lectern.llm.storage import stored
 from lectern.operators.components import connected_components
@@ -173,38 +174,25 @@ def candidate_pairs(postings: DataFrame, tasks: int) -> DataFrame:
     return postings.repartition(tasks, "shingle").mapInArrow(pair, "a long, b long").distinct()
 
 
-def compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose similarity reaches the threshold."""
+def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose similarity reaches the threshold.
+
+    Texts travel instead of their sets, which take several times the space.
+    """
     def verify(batches):
-        for batch in batches:
-            left, right = batch["left"].to_pylist(), batch["right"].to_pylist()
+        for piece in pieces(batches, "left", PIECE_BYTES):
             linked = []
-            for x, y in zip(left, right, strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(*(shingle_sets(piece[c].to_pylist()) for c in ("left", "right")), strict=True):
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 shared = int((y[at] == x).sum())
                 linked.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
-            yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield from piece.select(["a", "b"]).filter(pa.array(linked, pa.bool_())).to_batches()
 
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b"))
+    both = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("right")), "b"))
     return both.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
-def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key, shingles`` of the texts named by ``wanted`` (``doc_id, text_key``)."""
-    def read(batches):
-        for piece in pieces(batches, "text", PIECE_BYTES):
-            sets = shingle_sets(piece["text"].to_pylist())
-            yield pa.record_batch([np.array([set_key(s) for s in sets], np.int64),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
-
-    texts, named = _texts(docs), wanted.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    same = texts["doc_id"].eqNullSafe(named["id"]) & (texts["text_key"] == named["key"])
-    return (texts.join(named, same, "left_semi").select("text")
-            .mapInArrow(read, "set_key long, shingles binary").dropDuplicates(["set_key"]))
-
-
 def linked_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
     """Links between different sets that connect every group: ``a, b``."""
     texts = summary.filter("set_key IS NOT NULL AND n_shingles > 0")
@@ -214,9 +202,10 @@ def linked_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
     ends = pairs.select("a", "b").union(pairs.select("b", "a"))
     leaders = stored(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("leader"))
                      .withColumnRenamed("a", "set_key"), "leaders")
-    wanted = (texts.join(leaders, "set_key", "left_semi").groupBy("set_key")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*"))
-    sets = stored(read_sets(docs, wanted), "sets")
+    wanted = stored(texts.join(leaders, "set_key", "left_semi").groupBy("set_key")
+                    .agg(F.min("text_key").alias("text_key")), "wanted-texts")
+    sets = stored(texts_among(docs, wanted).join(wanted, "text_key").select("set_key", "text")
+                  .dropDuplicates(["set_key"]), "candidate-texts")
     followers = leaders.filter("leader <> set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
     direct = stored(compare_sets(followers, sets), "leader-links")
     led = direct.select(F.col("b").alias("set_key"), F.col("a").alias("leader")).union(
