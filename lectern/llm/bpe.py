@@ -39,7 +39,7 @@ SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{
                  rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 # Text held by a task at a time.
-PIECE_BYTES = 32 << 20
+PIECE_BYTES = 12 << 20
 OUTPUT_BYTES = 8 << 20
 
 NEVER = np.int32(2**31 - 1)
@@ -62,6 +62,11 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
         return np.where(self.pairs[at] == code, self.merged[at], NEVER)
 
+    def byte_merges(self) -> np.ndarray:
+        """The merge of every pair of single bytes."""
+        left, right = np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)
+        return self.merge_of(left, right).astype(np.int32).reshape(256, 256)
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a rank file: one base64 token and its rank per line."""
@@ -83,15 +88,17 @@ def read_vocabulary(path: str) -> Vocabulary:
 def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Encode distinct words together; returns all their ids and each word's number of ids."""
     sizes = np.array([len(w) for w in words], np.int64)
-    symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    data = np.frombuffer(b"".join(words), np.uint8)
+    symbols = vocabulary.byte_ids[data]
     n = len(symbols)
     # One spare position at the end stands for "no neighbour"; its pairs never merge.
     symbols = np.append(symbols, np.int32(-1))
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     ends = np.cumsum(sizes)[sizes > 0]
     after[ends - 1], after[n] = n, n
     before[(ends - sizes[sizes > 0])], before[n] = n, n
-    merges = vocabulary.merge_of(symbols, symbols[after])
+    merges = np.append(vocabulary.byte_merges()[data[:-1], data[1:]], np.full(min(n, 1) + 1, NEVER))
+    merges[ends - 1] = NEVER
     waiting: dict[int, list[np.ndarray]] = defaultdict(list)
     queue: list[int] = []
 
@@ -110,7 +117,7 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
                 heapq.heappush(queue, rank)
             waiting[rank].append(positions[edges[i]:edges[i + 1]])
 
-    index(np.arange(n))
+    index(np.arange(n, dtype=np.int32))
     while queue:
         rank = heapq.heappop(queue)
         filed = waiting.pop(rank)
@@ -143,7 +150,7 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
 
 def _encode_texts(texts: list[str | None], vocabulary: Vocabulary, split) -> list[np.ndarray]:
     numbers: dict[str, int] = defaultdict(count().__next__)
-    found = [np.fromiter(map(numbers.__getitem__, split(t)), np.int64) if t else np.empty(0, np.int64)
+    found = [np.fromiter(map(numbers.__getitem__, split(t)), np.int32) if t else np.empty(0, np.int32)
              for t in texts]
     ids, lengths = replay_merges([w.encode() for w in numbers], vocabulary)
     starts = np.cumsum(lengths) - lengths
