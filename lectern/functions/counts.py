@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LEADING_INTEGER = r"^\s*([+-]?[0-9]+)"
-_CLEAN_INTEGER = r"^[+-]?[0-9]+$"
+_CLEAN_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

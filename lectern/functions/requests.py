@@ -49,8 +49,12 @@ def is_bad_json(body, parsed) -> Column:
     """A non-empty body that is not a single JSON object."""
     b = _col(body)
     not_object = parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT")
-    trailing = ~b.rlike(r"\}\s*$")
-    return ~is_empty_body(b) & (not_object | trailing)
+    # The parser stops after the first value. Inside brackets any further text breaks the syntax
+    # or adds an element; text that closes one kind of bracket early breaks the other kind.
+    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"body":'), b, F.lit("}")))
+    more = listed.isNull() | nested.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
+    return ~is_empty_body(b) & (not_object | more)
 
 
 def json_type(parsed, path: str) -> Column:
@@ -76,7 +80,7 @@ def paging_field(parsed, path: str) -> tuple[Column, Column]:
     exact = F.try_variant_get(parsed, path, "decimal(38,18)")
     integral_number = (kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL")
                        | kind.isin("DOUBLE", "FLOAT")) & (exact == F.floor(exact))
-    value = (F.when(kind == "STRING", F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+    value = (F.when(kind == "STRING", F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))
              .when(integral_number, exact.try_cast("bigint")))
     absent = kind.isNull() | (kind == "VOID")
     valid = absent | F.coalesce(value >= 0, F.lit(False))

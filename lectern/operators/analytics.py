@@ -96,7 +96,7 @@ def speaker_talk_counts(catalog: DataFrame) -> DataFrame:
 def duration_seconds(c) -> Column:
     """Seconds of a duration written as plain ASCII digits; NULL for any other form."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"\A[0-9]+\z"), col.try_cast("bigint"))
 
 
 def duration_by_tag(catalog: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.counts import leading_integer
+from lectern.operators.components import connected_components
 from lectern.operators.joins import hot_keys, join_known_hot_keys, join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
 from lectern.session import checkpoint_root
@@ -110,43 +111,14 @@ def two_hop_watch_next(related: DataFrame, k: int = 5) -> DataFrame:
                        "target", "middles", "view_count")
 
 
-def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Weakly connected components: each node labelled with the least key of its component.
-
-    Min-label propagation with pointer jumping: every round a node takes the
-    least label among itself and its neighbours, then the label of its
-    label. Labels only decrease, and the job stops when a round changes none.
-    Each round's labels are checkpointed.
-    """
-    spark = related.sparkSession
-    checkpoint_root(spark)
+def component_sizes(related: DataFrame) -> DataFrame:
+    """Each node with the least key of its weakly connected component and the component's size."""
     pairs = keyed_edges(related)
-    nodes = graph_nodes(pairs).checkpoint(eager=True)
-    node_count = nodes.count()
-    links = (pairs.filter(F.col("src") != F.col("dst"))
-             .union(pairs.filter(F.col("src") != F.col("dst")).select("dst", "src"))
-             .distinct().checkpoint(eager=True))
-    hubs = hot_keys(links, "src")
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        heard = join_known_hot_keys(links, labels.withColumnRenamed("node", "src"), "src",
-                                    hubs).select(F.col("dst").alias("node"), "label")
-        best = (labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
-                .checkpoint(eager=True))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("__via"))
-        jumped = join_splitting_hot_keys(best, hop, "label", "left", total=node_count).select(
-            "node", F.least("label", F.coalesce("__via", "label")).alias("label"))
-        step = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
-                .checkpoint(eager=True))
-        changed = step.filter(F.col("label") != F.col("__old")).limit(1).count()
-        labels = step.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return join_splitting_hot_keys(labels, sizes, "label", total=node_count).select(
-        "node", F.col("label").alias("component"), "size")
+    # Self-loops keep nodes without other edges in the result.
+    nodes = graph_nodes(pairs)
+    labels = connected_components(pairs.select("src", "dst").union(nodes.select("node", "node")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return join_splitting_hot_keys(labels, sizes, "component").select("node", "component", "size")
 
 
 def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,

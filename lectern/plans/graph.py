@@ -29,7 +29,7 @@ def two_hop_watch_next(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def related_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected clusters of the related-video graph, ignoring edge direction."""
-    return graph.connected_components(_related(spark, data_dir))
+    return graph.component_sizes(_related(spark, data_dir))
 
 
 def related_rank(spark: SparkSession, data_dir: str) -> DataFrame:

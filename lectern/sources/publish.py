@@ -1,16 +1,15 @@
-"""Writing an output once, so reruns and restarts leave one copy and delete nothing.
-
-Every job here is deterministic: run again on the same input, it produces the
-same rows. An output folder that already holds a committed write (Spark's
-``_SUCCESS`` marker) is therefore left as it is. Otherwise the rows are
-appended: a write that stopped midway never committed any file into the
-folder (Spark keeps uncommitted files under a hidden ``_temporary`` folder that
-readers skip), so the restarted write ends up as the only copy. No existing
-file is removed or replaced.
+"""Writing an output once, so reruns and restarts leave one whole copy.
+
+Rows are first written to a new hidden folder beside the target, which readers
+skip, and the finished folder is renamed to the target in one step. A write that
+stops midway therefore never shows any of its files, and the restarted write is
+the only copy. A target that exists already is left as it is: nothing is removed
+or replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -37,11 +36,18 @@ def write_once(df: DataFrame, path: str,
     ``write`` receives the append-mode writer and the path (Parquet by
     default). Returns True when rows were written.
     """
-    if is_committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if is_committed(spark, path):
         return False
-    writer = df.write.mode("append")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}-{name.replace('=', '-')}"
+    writer = df.write.mode("errorifexists")
     if write is None:
-        writer.parquet(path)
+        writer.parquet(attempt)
     else:
-        write(writer, path)
+        write(writer, attempt)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} holds something other than a finished output")
     return True
