@@ -109,8 +109,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         return (F.col("doc_id").eqNullSafe(side["__keep_id"]) & (F.col("__sha") == side["__keep_sha"])
                 & (F.col("__points") == side["__keep_points"]))
 
-    twins = dropped.join(kept, list(names.values()), "left_semi").distinct()
+    twins = stored(dropped.join(kept, list(names.values()), "left_semi").distinct(), "twins")
     once = keyed.join(dropped, same(dropped), "left_anti")
+    if twins.isEmpty():
+        return once.select(*[F.col(f"`{c}`") for c in docs.columns])
     repeated = keyed.join(twins, same(twins), "left_semi").dropDuplicates(["doc_id", "__sha", "__points"])
     return once.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 

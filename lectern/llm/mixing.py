@@ -134,7 +134,7 @@ def rate(multipliers, least: float = 0.0) -> Column:
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float | None = None,
-              least: float = 0.0, tolerance: float = 1e-6, max_steps: int = 200) -> list[float]:
+              least: float = 0.0, tolerance: float = 1e-4, max_steps: int = 40) -> list[float]:
     """Fit the domain multipliers so expected tokens match ``targets`` (weights) of the total.
 
     Each step moves against the residual of each domain, relative to the
