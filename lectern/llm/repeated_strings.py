@@ -159,9 +159,10 @@ def sort_buckets(docs: DataFrame, contents: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     def compare(batches):
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        held = [b for b in batches if b.num_rows]
+        if not held:
             return
+        rows = pa.Table.from_batches(held)
         packed = rows["prints"].to_pylist()
         lengths = np.array([len(p) // 8 for p in packed])
         prints = np.frombuffer(b"".join(packed), np.uint64)
