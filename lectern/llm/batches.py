@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
     has bounded memory whatever the batch size; one longer text forms a table
     of its own.
     """
+    # Functions shipped by value hold their data in reference cycles; free the last task's here.
+    gc.collect()
     held, size = [], 0
     for batch in batches:
         if not batch.num_rows:
