@@ -11,9 +11,10 @@ The join avoids comparing most pairs by how sets relate to each other:
   lists hold each set's size and the shingle's position in it; a list entry whose
   size or position rules a link out is skipped, and so is a pair that the
   preceding shingle's list already has.
-* A set highly similar to a leader inherits the leader's answers: once both sets
-  of a candidate pair are known to be linked to the same leader, they are in one
-  group and their sets are never compared.
+* A set highly similar to another inherits its answers. Sets in a long list are first
+  compared with a few leaders only; sets that this puts in one group are never
+  compared with each other, so a large group of near-copies costs no pair of all its
+  members. Pairs in long lists that are not in one group by then are all compared.
 
 Sets are 64-bit hashes of shingles, so results are exact up to hash collisions.
 
@@ -24,6 +25,8 @@ group but never names it unless all its ids are NULL; other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.batches import pieces, runs
 from lectern.llm.key_filter import texts_among
-from lectern.llm.shingles import set_key, shingle_sets
+from lectern.llm.shingles import mixed, set_key, shingle_sets
 from lectern.llm.storage import stored
 from lectern.operators.components import connected_components
 from lectern.operators.joins import join_splitting_hot_keys
@@ -48,6 +51,17 @@ STRETCH_SHINGLES = 6_000_000
 
 POSTINGS_PER_TASK = 1_500_000
 
+# Lists of more sets than this are searched in three steps: with a few leaders, then with
+# more for sets outside the groups found, then in full for pairs still in different groups.
+LONG_LIST = 32
+FIRST_LEADERS = range(12)
+MORE_LEADERS = range(12, 76)
+POSTING = ["shingle", "previous", "set_key", "n", "position"]
+BLOCK_PAIRS = 1 << 20
+
+# Hashes below this, a fifth of all, are in a set's sample.
+SAMPLED_BELOW = np.uint64(2**64 // 5)
+
 
 def prefix_length(n: int) -> int:
     """How many first shingles of a set of ``n`` are indexed."""
@@ -136,48 +150,183 @@ def index_postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         post, "shingle long, previous int, set_key long, n int, position int")
 
 
-def candidates_in_lists(shingle, previous, key, n, position):
-    """Pairs of sets from index lists, skipping entries whose size or position rules a link out."""
-    order = np.lexsort((n, shingle))
-    shingle, previous, key, n, position = (x[order] for x in (shingle, previous, key, n, position))
-    at, found = np.arange(len(shingle)), []
-    for step in range(1, len(shingle)):
-        at = at[at + step < len(shingle)]
-        other = at + step
+def _entries(batches, columns: list[str]) -> np.ndarray:
+    """Index entries as one array with named fields; a set counts once in each list.
+
+    ``label`` is the group of the entry's set, at first the set itself.
+    """
+    held = {c: [] for c in columns}
+    for batch in batches:
+        for c in columns:
+            held[c].append(batch[c].to_numpy())
+    entries = np.empty(sum(map(len, held[columns[0]])), [(c, np.int64) for c in [*POSTING, "label"]])
+    for c in columns:
+        if held[c]:
+            entries[c] = np.concatenate(held.pop(c))
+    if "label" not in columns:
+        entries["label"] = entries["set_key"]
+    entries = entries[np.lexsort((entries["set_key"], entries["n"], entries["shingle"]))]
+    again = (entries["shingle"][1:] == entries["shingle"][:-1]) & (entries["set_key"][1:] == entries["set_key"][:-1])
+    return entries[np.append(True, ~again)[:len(entries)]]
+
+
+def _lists(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shingle's list starts in the sorted entries, and its length."""
+    starts = np.flatnonzero(np.append(True, entries["shingle"][1:] != entries["shingle"][:-1])[:len(entries)])
+    return starts, np.diff(np.append(starts, len(entries)))
+
+
+def _linkable(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the sets of two entries are in different groups and their sizes and positions allow a link."""
+    shared = np.minimum(x["n"] - x["position"], y["n"] - y["position"])
+    return ((x["label"] != y["label"])
+            & (100 * np.minimum(x["n"], y["n"]) >= SIMILARITY * np.maximum(x["n"], y["n"]))
+            & ((100 + SIMILARITY) * shared >= SIMILARITY * (x["n"] + y["n"])))
+
+
+def _listed_before(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the preceding shingle's list has both sets too."""
+    return (x["position"] > 0) & (y["position"] > 0) & (x["previous"] == y["previous"])
+
+
+def _distinct_pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    x, y = (np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*found, strict=True)) if found else (
+        np.empty(0, np.int64), np.empty(0, np.int64))
+    low, high = np.minimum(x, y), np.maximum(x, y)
+    order = np.lexsort((high, low))
+    low, high = low[order], high[order]
+    new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[:len(low)]
+    return pa.record_batch([low[new], high[new]], ["a", "b"])
+
+
+def pairs_in_lists(entries: np.ndarray) -> pa.RecordBatch:
+    """All pairs of sets that share a list and may be linked."""
+    at, found = np.arange(len(entries)), []
+    for step in range(1, len(entries)):
+        at = at[at + step < len(entries)]
+        x, y = entries[at], entries[at + step]
         # Lists are sorted by size, so past the first entry that is too large all others are too.
-        near = (shingle[at] == shingle[other]) & (100 * n[at] >= SIMILARITY * n[other])
-        at, other = at[near], other[near]
+        near = (x["shingle"] == y["shingle"]) & (100 * x["n"] >= SIMILARITY * y["n"])
+        at, x, y = at[near], x[near], y[near]
         if not len(at):
             break
-        shared = np.minimum(n[at] - position[at], n[other] - position[other])
-        possible = (100 + SIMILARITY) * shared >= SIMILARITY * (n[at] + n[other])
-        listed = (position[at] > 0) & (position[other] > 0) & (previous[at] == previous[other])
-        keep = possible & ~listed & (key[at] != key[other])
-        a, b = key[at[keep]], key[other[keep]]
-        found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
-    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-
-
-def candidate_pairs(postings: DataFrame, tasks: int) -> DataFrame:
-    """Distinct pairs of set keys that may be linked, ``a < b``."""
-    def pair(batches):
-        columns = [[] for _ in range(5)]
+        keep = _linkable(x, y) & ~_listed_before(x, y)
+        found.append((x["set_key"][keep], y["set_key"][keep]))
+    return _distinct_pairs(found)
+
+
+def pairs_with_leaders(entries: np.ndarray, turns: range) -> pa.RecordBatch:
+    """Pairs of each list's leaders, one a turn, with sets that have the same preceding shingle.
+
+    A leader has the least hash of its key, so lists of much the same sets agree on it.
+    """
+    starts, lengths = _lists(entries)
+    found = []
+    for turn in turns if len(entries) else ():
+        rank = mixed(entries["set_key"].view(np.uint64) + np.uint64(turn))
+        first = rank == np.repeat(np.minimum.reduceat(rank, starts), lengths)
+        leader = np.repeat(np.flatnonzero(first), lengths)
+        keep = np.flatnonzero(entries["previous"][leader] == entries["previous"])
+        x, y = entries[leader[keep]], entries[keep]
+        keep = _linkable(x, y)
+        pairs = _distinct_pairs([(x["set_key"][keep], y["set_key"][keep])])
+        found.append((pairs["a"].to_numpy(), pairs["b"].to_numpy()))
+    return _distinct_pairs(found)
+
+
+def pairs_across_groups(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets that share a list, may be linked and are not in one group yet."""
+    found, size = [], 0
+    for start, length in zip(*_lists(entries), strict=True):
+        part = entries[start:start + length]
+        groups, counts = np.unique(part["label"], return_counts=True)
+        if len(groups) == 1:
+            continue
+        largest = groups[np.argmax(counts)]
+        rest = part[part["label"] != largest]
+        rows = max(1, BLOCK_PAIRS // length)
+        for block in (rest[i:i + rows] for i in range(0, len(rest), rows)):
+            x, y = np.repeat(block, length), np.tile(part, len(block))
+            once = (y["label"] == largest) | (x["set_key"] < y["set_key"])
+            keep = once & _linkable(x, y) & ~_listed_before(x, y)
+            found.append((x["set_key"][keep], y["set_key"][keep]))
+            size += int(keep.sum())
+            if size > BLOCK_PAIRS:
+                yield _distinct_pairs(found)
+                found, size = [], 0
+    yield _distinct_pairs(found)
+
+
+def first_candidates(postings: DataFrame, tasks: int) -> DataFrame:
+    """Pairs ``a, b`` to compare first, and the entries of long lists for the second search.
+
+    Short lists give all their pairs, long ones only those with their leaders.
+    """
+    def search(batches):
+        entries = _entries(batches, POSTING)
+        lengths = _lists(entries)[1]
+        long = np.repeat(lengths > LONG_LIST, lengths)
+        for pairs in (pairs_in_lists(entries[~long]), pairs_with_leaders(entries[long], FIRST_LEADERS)):
+            yield pa.record_batch([*pairs.columns, *[pa.nulls(len(pairs), pa.int64())] * 5], ["a", "b", *POSTING])
+        left = entries[long]
+        yield pa.record_batch([*[pa.nulls(len(left), pa.int64())] * 2, *[left[f].copy() for f in POSTING]],
+                              ["a", "b", *POSTING])
+
+    return postings.repartition(tasks, "shingle").mapInArrow(
+        search, "a long, b long, " + ", ".join(f"{f} long" for f in POSTING))
+
+
+def open_candidates(entries: DataFrame, groups: DataFrame, tasks: int, search) -> DataFrame:
+    """Pairs ``a, b`` that ``search`` finds in long lists, whose sets are in different ``groups``."""
+    fields = [*POSTING, "label"]
+
+    def find(batches):
+        yield from search(_entries(batches, fields))
+
+    labelled = entries.join(groups.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
+        "label", F.coalesce("component", "set_key"))
+    return labelled.select(*fields).repartition(tasks, "shingle").mapInArrow(find, "a long, b long").distinct()
+
+
+def with_samples(sets: DataFrame) -> DataFrame:
+    """Adds each set's size and its shingles with the lowest hashes: ``set_key, text, n, sample``."""
+    def sample(batches):
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            found = shingle_sets(piece["text"].to_pylist())
+            low = [(s[:np.searchsorted(s, SAMPLED_BELOW)] >> np.uint64(16)).astype(np.uint32) for s in found]
+            yield from (piece.append_column("n", pa.array([len(s) for s in found], pa.int64()))
+                        .append_column("sample", pa.array([np.unique(s).tobytes() for s in low], pa.binary()))
+                        .combine_chunks().to_batches())
+
+    return sets.select("set_key", "text").mapInArrow(sample, "set_key long, text string, n long, sample binary")
+
+
+def not_ruled_out(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that may still be linked when their samples are compared.
+
+    A shingle in one sample only is in one set only, so samples bound the similarity from above.
+    """
+    def compare(batches):
         for batch in batches:
-            for held, column in zip(columns, batch.columns, strict=True):
-                held.append(column.to_numpy())
-        if columns[0]:
-            pairs = candidates_in_lists(*[np.concatenate(c) for c in columns])
-            for start in range(0, len(pairs), 1 << 20):
-                part = pairs[start:start + (1 << 20)]
-                yield pa.record_batch([part[:, 0].copy(), part[:, 1].copy()], ["a", "b"])
+            keep = []
+            for x, y, n, m in zip(*(batch[c].to_pylist() for c in ("x", "y", "n", "m")), strict=True):
+                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+                shared = min(n - len(x) + both, m - len(y) + both)
+                keep.append(100 * shared >= SIMILARITY * (n + m - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return postings.repartition(tasks, "shingle").mapInArrow(pair, "a long, b long").distinct()
+    left = sets.select(F.col("set_key").alias("a"), "n", F.col("sample").alias("x"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("sample").alias("y"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "n", "m")
+            .mapInArrow(compare, "a long, b long"))
 
 
-def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose similarity reaches the threshold.
 
-    Texts travel instead of their sets, which take several times the space.
+    Texts travel instead of their sets, which take several times the space, and
+    only for pairs that the samples leave open.
     """
     def verify(batches):
         for piece in pieces(batches, "left", PIECE_BYTES):
@@ -188,39 +337,40 @@ def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 linked.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
             yield from piece.select(["a", "b"]).filter(pa.array(linked, pa.bool_())).to_batches()
 
-    both = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("right")), "b"))
+    open_pairs = stored(not_ruled_out(pairs, sets), "open-pairs")
+    both = (open_pairs.join(sets.select(F.col("set_key").alias("a"), F.col("text").alias("left")), "a")
+            .join(sets.select(F.col("set_key").alias("b"), F.col("text").alias("right")), "b"))
     return both.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
-    """Links between different sets that connect every group: ``a, b``."""
+def group_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
+    """The group of every set that is linked with another: ``node, component``."""
     texts = summary.filter("set_key IS NOT NULL AND n_shingles > 0")
     indexed = texts.agg(F.sum(F.col("n_shingles") * (100 - SIMILARITY) / 100 + 1)).first()[0] or 0
-    postings = index_postings(docs, frequent_shingles(summary))
-    pairs = stored(candidate_pairs(postings, 1 + int(indexed // POSTINGS_PER_TASK)), "candidates")
-    ends = pairs.select("a", "b").union(pairs.select("b", "a"))
-    leaders = stored(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("leader"))
-                     .withColumnRenamed("a", "set_key"), "leaders")
-    wanted = stored(texts.join(leaders, "set_key", "left_semi").groupBy("set_key")
+    tasks = 1 + int(indexed // POSTINGS_PER_TASK)
+    found = stored(first_candidates(index_postings(docs, frequent_shingles(summary)), tasks), "candidates")
+    pairs = found.filter("a IS NOT NULL").select("a", "b").distinct()
+    entries = found.filter("set_key IS NOT NULL").drop("a", "b")
+    members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).union(entries.select("set_key"))
+    wanted = stored(texts.join(members.distinct(), "set_key", "left_semi").groupBy("set_key")
                     .agg(F.min("text_key").alias("text_key")), "wanted-texts")
-    sets = stored(texts_among(docs, wanted).join(wanted, "text_key").select("set_key", "text")
-                  .dropDuplicates(["set_key"]), "candidate-texts")
-    followers = leaders.filter("leader <> set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
-    direct = stored(compare_sets(followers, sets), "leader-links")
-    led = direct.select(F.col("b").alias("set_key"), F.col("a").alias("leader")).union(
-        direct.select("a", "a")).distinct()
-    settled = (pairs.join(led.select(F.col("set_key").alias("a"), F.col("leader").alias("of_a")), "a")
-               .join(led.select(F.col("set_key").alias("b"), F.col("leader").alias("of_b")), "b")
-               .filter("of_a = of_b").select("a", "b"))
-    others = pairs.join(settled, ["a", "b"], "left_anti").join(followers, ["a", "b"], "left_anti")
-    return stored(direct.union(compare_sets(others, sets)), "links")
+    sets = stored(with_samples(texts_among(docs, wanted).join(wanted, "text_key").dropDuplicates(["set_key"])),
+                  "candidate-texts")
+    groups = _grouped(compare_sets(pairs, sets))
+    for search in (lambda found: [pairs_with_leaders(found, MORE_LEADERS)], pairs_across_groups):
+        more = compare_sets(open_candidates(entries, groups, tasks, search), sets)
+        groups = _grouped(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    return groups
+
+
+def _grouped(links: DataFrame) -> DataFrame:
+    return stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
     """Every text's group: ``doc_id, n_shingles, component_id, text_key``."""
     summary = stored(summarise_sets(docs), "shingle-sets")
-    groups = connected_components(linked_sets(docs, summary).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    groups = group_sets(docs, summary)
     texts = summary.filter("set_key IS NOT NULL").drop("frequent")
     named = (texts.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
              .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
