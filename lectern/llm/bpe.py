@@ -39,8 +39,8 @@ SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{
                  rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 # Text held by a task at a time.
-PIECE_BYTES = 12 << 20
-OUTPUT_BYTES = 8 << 20
+PIECE_BYTES = 8 << 20
+OUTPUT_BYTES = 4 << 20
 
 NEVER = np.int32(2**31 - 1)
 
@@ -171,9 +171,7 @@ def _emit(keys: list, values: Iterator[bytes], schema: pa.Schema) -> Iterator[pa
         yield pa.record_batch([pa.array(keys[start:], schema[0].type), pa.array(held, pa.binary())], schema)
 
 
-def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Encode every text: ``doc_id`` and ``ids`` (packed unsigned 32-bit integers)."""
-    vocabulary = read_vocabulary(vocabulary_path)
+def _encoder(vocabulary: Vocabulary):
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
     def encode_batches(batches):
@@ -184,14 +182,10 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             encoded = _encode_texts(piece["text"].to_pylist(), vocabulary, split)
             yield from _emit(piece["doc_id"].to_pylist(), (x.astype("<u4").tobytes() for x in encoded), schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode_batches, "doc_id long, ids binary")
+    return encode_batches
 
 
-def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Decode packed ids back to UTF-8: ``doc_id``, ``ids`` and ``decoded`` (bytes)."""
-    vocabulary = read_vocabulary(vocabulary_path)
-
+def _decoder(vocabulary: Vocabulary):
     def decode_batches(batches):
         for piece in pieces(batches, "ids", OUTPUT_BYTES):
             texts = []
@@ -200,7 +194,19 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
                 texts.append(vocabulary.data[runs(vocabulary.starts[ids], vocabulary.lengths[ids])].tobytes())
             yield from piece.append_column("decoded", pa.array(texts, pa.binary())).combine_chunks().to_batches()
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode_batches, "doc_id long, ids binary, decoded binary")
+    return decode_batches
+
+
+def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Encode every text: ``doc_id`` and ``ids`` (packed unsigned 32-bit integers)."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _encoder(read_vocabulary(vocabulary_path)), "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Decode packed ids back to UTF-8: ``doc_id``, ``ids`` and ``decoded`` (bytes)."""
+    return encoded.select("doc_id", "ids").mapInArrow(
+        _decoder(read_vocabulary(vocabulary_path)), "doc_id long, ids binary, decoded binary")
 
 
 def default_vocabulary() -> str:
@@ -208,9 +214,19 @@ def default_vocabulary() -> str:
 
 
 def encoded_documents(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's ids and of their decoded bytes."""
-    path = vocabulary_path or default_vocabulary()
-    return decode(encode(docs, path), path).select(
+    """Token counts and digests of every document's ids and of their decoded bytes.
+
+    One Python worker a task encodes and decodes, since two would need twice the memory.
+    """
+    vocabulary = read_vocabulary(vocabulary_path or default_vocabulary())
+    encode_batches, decode_batches = _encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(batches):
+        yield from decode_batches(encode_batches(batches))
+
+    both = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        there_and_back, "doc_id long, ids binary, decoded binary")
+    return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
