@@ -49,7 +49,7 @@ PIECE_BYTES = 2 << 20
 FREQUENT_ONE_IN = 2000
 STRETCH_SHINGLES = 6_000_000
 
-POSTINGS_PER_TASK = 1_500_000
+POSTINGS_PER_TASK = 500_000
 
 # Lists of more sets than this are searched in three steps: with a few leaders, then with
 # more for sets outside the groups found, then in full for pairs still in different groups.
@@ -151,7 +151,7 @@ def index_postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _entries(batches, columns: list[str]) -> np.ndarray:
-    """Index entries as one array with named fields; a set counts once in each list.
+    """Index entries of lists with several sets, as one array with named fields; a set counts once in each.
 
     ``label`` is the group of the entry's set, at first the set itself.
     """
@@ -167,7 +167,9 @@ def _entries(batches, columns: list[str]) -> np.ndarray:
         entries["label"] = entries["set_key"]
     entries = entries[np.lexsort((entries["set_key"], entries["n"], entries["shingle"]))]
     again = (entries["shingle"][1:] == entries["shingle"][:-1]) & (entries["set_key"][1:] == entries["set_key"][:-1])
-    return entries[np.append(True, ~again)[:len(entries)]]
+    entries = entries[np.append(True, ~again)[:len(entries)]]
+    lengths = _lists(entries)[1]
+    return entries[np.repeat(lengths > 1, lengths)]
 
 
 def _lists(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
