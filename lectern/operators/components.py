@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node of the component. Rows with a NULL end
     are ignored; a self-loop makes a component of its own.
     """
-    links = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL")
+    # Read three times below, and callers may pass the result of an expensive comparison.
+    links = _written(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL"))
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     stars, state = _settled(_oriented(links))
     while True:
@@ -39,11 +40,16 @@ def _oriented(links: DataFrame) -> DataFrame:
                                              F.least("src", "dst").alias("dst")).distinct()
 
 
-def _settled(edges: DataFrame):
-    """The edges written to the shared folder, and a fingerprint of them."""
+def _written(edges: DataFrame) -> DataFrame:
+    """The edges, computed once and read back from the shared folder."""
     path = fresh_work_path(edges.sparkSession, "stars")
     edges.write.parquet(path)
-    stored = edges.sparkSession.read.schema(edges.schema).parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+
+
+def _settled(edges: DataFrame):
+    """The edges written to the shared folder, and a fingerprint of them."""
+    stored = _written(edges)
     state = stored.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
     return stored, tuple(state)
 
