@@ -330,10 +330,16 @@ def compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Texts travel instead of their sets, which take several times the space, and
     only for pairs that the samples leave open.
     """
+    def sets_of(keys, texts):
+        # Pairs arrive sorted by one side, whose texts repeat.
+        _, first, which = np.unique(keys.to_numpy(), return_index=True, return_inverse=True)
+        found = shingle_sets(texts.take(pa.array(first)).to_pylist())
+        return [found[i] for i in which]
+
     def verify(batches):
         for piece in pieces(batches, "left", PIECE_BYTES):
             linked = []
-            for x, y in zip(*(shingle_sets(piece[c].to_pylist()) for c in ("left", "right")), strict=True):
+            for x, y in zip(sets_of(piece["a"], piece["left"]), sets_of(piece["b"], piece["right"]), strict=True):
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 shared = int((y[at] == x).sum())
                 linked.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
