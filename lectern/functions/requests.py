@@ -67,9 +67,12 @@ def field_text(parsed, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
-def key_text(parsed, path: str) -> Column:
-    """A request key: NULL when absent, null or the empty string."""
-    text = field_text(parsed, path)
+def key_text(body, parsed, path: str) -> Column:
+    """A request key: NULL when absent, null or the empty string; an integer keeps all its digits."""
+    # A VARIANT holds integers of over 38 digits as doubles; the body still has the digits.
+    written = F.get_json_object(_col(body), path)
+    long_integer = (json_type(parsed, path) == "DOUBLE") & written.rlike(r"\A-?[0-9]+\z")
+    text = F.when(long_integer, written).otherwise(field_text(parsed, path))
     return F.when(text != "", text)
 
 
@@ -98,7 +101,7 @@ def tag_request_parts(body, parsed) -> list[Column]:
     :func:`tag_request_fields`, reads as plain columns, so that each
     expression runs once per row.
     """
-    tag = key_text(parsed, "$.tag")
+    tag = key_text(body, parsed, "$.tag")
     page, page_ok = paging_field(parsed, "$.page")
     size, size_ok = paging_field(parsed, "$.doc_per_page")
     status = (F.when(is_bad_json(body, parsed), F.lit(BAD_JSON))
@@ -132,7 +135,7 @@ def tag_request_status(body, parsed=None) -> Column:
 def decode_watch_next_request(body, parsed=None) -> Column:
     """A struct of status (before the catalog lookup) and talk_id for one watch-next body."""
     parsed = parse_body(body) if parsed is None else parsed
-    talk_id = key_text(parsed, "$._id")
+    talk_id = key_text(body, parsed, "$._id")
     status = (F.when(is_bad_json(body, parsed), F.lit(BAD_JSON))
               .when(talk_id.isNull(), F.lit(MISSING_KEY))
               .otherwise(F.lit(OK)))

@@ -83,13 +83,13 @@ def most_viewed_per_tag(catalog: DataFrame, k: int = 5) -> DataFrame:
 
 
 def speaker_talk_counts(catalog: DataFrame) -> DataFrame:
-    """Per exact speakers string: talks, total views and the most viewed talk."""
+    """Per exact speakers string: talks, total views (NULL beyond 64 bits) and the most viewed talk."""
     viewed = with_view_count(catalog).filter(F.col("speakers").isNotNull())
     best = F.min(F.when(F.col("view_count").isNotNull(),
                         F.struct(descending_key("view_count").alias("k"), F.col("_id").alias("_id"))))
     return viewed.groupBy("speakers").agg(
         F.count(F.lit(1)).alias("talks"),
-        F.sum("view_count").alias("total_views"),
+        F.try_sum("view_count").alias("total_views"),
         best["_id"].alias("top_id"))
 
 

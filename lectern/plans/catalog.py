@@ -39,9 +39,9 @@ def build_catalog(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
     Before writing, the build reports how many talk rows the export has and
     how many carry a key (one pass over the ``id`` column), through the
-    ``lectern`` logger. The build is deterministic, so re-running it (or
-    restarting it after a stop) into the same ``out_path`` leaves the same
-    collection. Without ``out_path`` a fresh folder under the checkpoint
+    ``lectern`` logger. Every build into the same ``out_path`` adds a version that readers
+    then take, so re-running it (or restarting it after a stop) gives the same
+    collection, and changed exports give the new one. Without ``out_path`` a fresh folder under the checkpoint
     folder is used.
     """
     target = out_path or fresh_work_path(spark, "catalog")

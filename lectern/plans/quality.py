@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.operators import quality
 from lectern.plans.catalog import catalog_from_exports
+from lectern.session import fresh_work_path
+from lectern.sources.publish import path_exists
 from lectern.sources.tables import read_exports, read_table
 
 
@@ -52,10 +55,23 @@ def conflicting_talk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "details"))
 
 
-def quarantine_related_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge with the first quarantine reason that applies (NULL when clean)."""
-    return quality.classify_related_edges(read_table(spark, data_dir, "related_videos"),
-                                          read_table(spark, data_dir, "details"))
+def quarantine_related_edges(spark: SparkSession, data_dir: str,
+                             out_path: str | None = None) -> DataFrame:
+    """Every edge with the first quarantine reason that applies (NULL when clean).
+
+    Clean edges are stored under ``clean`` and the others, with their reason, under
+    ``quarantined`` in the new folder ``out_path`` (default: under the checkpoint
+    folder); the result reads both back.
+    """
+    target = out_path or fresh_work_path(spark, "related-edges")
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} exists; give a new folder")
+    classified = quality.classify_related_edges(read_table(spark, data_dir, "related_videos"),
+                                                read_table(spark, data_dir, "details"))
+    clean, quarantined = f"{target}/clean", f"{target}/quarantined"
+    quality.write_related_edges(classified, clean, quarantined)
+    return (spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(quarantined)))
 
 
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The collection is kept as Parquet (columnar, nested types native, pushdown on
 ``_id``) and can also be written as JSON lines, one document per line, for
-document stores and clients. Every write goes to a path the same job does not
-read, and is written once: a folder that already holds a committed copy is
-left untouched, and nothing is ever deleted.
+document stores and clients. Every write adds a whole new version under the
+path and readers take the newest, so a rebuild from changed exports replaces
+what readers see in one step, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,35 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, READ_MODEL_COLUMNS
-from lectern.sources.publish import write_once
+from lectern.sources.publish import latest_version, publish_version
 
 
-def write_catalog(catalog: DataFrame, path: str, files: int | None = None) -> bool:
+def write_catalog(catalog: DataFrame, path: str, files: int | None = None) -> str:
     """Write documents as Parquet, range-partitioned and sorted by ``_id``.
 
     Each file then holds a contiguous, disjoint range of keys, so a lookup by
     ``_id`` skips whole files and row groups by their min/max statistics.
     ``files`` is the number of ranges (default: the session's shuffle
-    partitions). Written once (see :mod:`lectern.sources.publish`): a folder
-    already holding a committed copy is left as it is.
+    partitions). Returns the folder of the new version (see :mod:`lectern.sources.publish`).
     """
     n = files or int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = catalog.repartitionByRange(n, "_id").sortWithinPartitions("_id")
-    return write_once(ordered, path, lambda w, p: w.option("compression", "zstd").parquet(p))
+    return publish_version(ordered, path, lambda w, p: w.option("compression", "zstd").parquet(p))
 
 
-def write_json_documents(catalog: DataFrame, path: str) -> bool:
-    """Write one JSON object per line (written once); NULL fields are left out of each object."""
-    return write_once(catalog, path, lambda w, p: w.option("compression", "none").json(p))
+def write_json_documents(catalog: DataFrame, path: str) -> str:
+    """Write one JSON object per line as a new version; NULL fields are left out of each object."""
+    return publish_version(catalog, path, lambda w, p: w.option("compression", "none").json(p))
 
 
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored collection through the declared catalog schema.
+    """Read the newest version of a stored collection through the declared catalog schema.
 
     Fields a JSON document leaves out read as NULL; extra stored fields are
     dropped. Only the catalog columns come back, in catalog order.
     """
-    df = spark.read.schema(CATALOG_SCHEMA).format(fmt).load(path)
+    df = spark.read.schema(CATALOG_SCHEMA).format(fmt).load(latest_version(spark, path))
     return df.select(*CATALOG_COLUMNS)
 
 

@@ -1,10 +1,13 @@
-"""Writing an output once, so reruns and restarts leave one whole copy.
+"""Writing outputs so that readers only ever see whole copies.
 
 Rows are first written to a new hidden folder beside the target, which readers
 skip, and the finished folder is renamed to the target in one step. A write that
-stops midway therefore never shows any of its files, and the restarted write is
-the only copy. A target that exists already is left as it is: nothing is removed
-or replaced.
+stops midway therefore never shows any of its files. Nothing is removed or replaced.
+
+:func:`write_once` suits outputs named after their input, such as a stream's
+batches: a target that exists already is left as it is. :func:`publish_version`
+suits outputs that are rebuilt from changing input: each write becomes a new
+version under the path, and :func:`latest_version` tells readers which to read.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Hidden from plain readers of the path, which would otherwise mix all versions.
+VERSIONS = "_versions"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,9 +41,46 @@ def write_once(df: DataFrame, path: str,
     ``write`` receives the append-mode writer and the path (Parquet by
     default). Returns True when rows were written.
     """
-    spark = df.sparkSession
-    if is_committed(spark, path):
+    if is_committed(df.sparkSession, path):
         return False
+    _write_and_rename(df, path, write)
+    return True
+
+
+def publish_version(df: DataFrame, path: str,
+                    write: Callable[[DataFrameWriter, str], None] | None = None) -> str:
+    """Write ``df`` as the newest version under ``path`` and return that version's folder.
+
+    Of two writers at the same moment one fails instead of replacing the other's version.
+    """
+    numbers = _versions(df.sparkSession, path)
+    target = _version_path(path, max(numbers, default=0) + 1)
+    _write_and_rename(df, target, write)
+    return target
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version under ``path``; ``path`` itself when it has no versions."""
+    numbers = _versions(spark, path)
+    return _version_path(path, max(numbers)) if numbers else path
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/{VERSIONS}/v{number}"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    folder = f"{path.rstrip('/')}/{VERSIONS}"
+    if not path_exists(spark, folder):
+        return []
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    names = [status.getPath().getName() for status in listed]
+    return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
+
+
+def _write_and_rename(df: DataFrame, path: str, write) -> None:
+    spark = df.sparkSession
     parent, _, name = path.rstrip("/").rpartition("/")
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex}-{name.replace('=', '-')}"
     writer = df.write.mode("errorifexists")
@@ -49,5 +91,4 @@ def write_once(df: DataFrame, path: str,
     source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
     files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(target) or not files.rename(source, target):
-        raise FileExistsError(f"{path} holds something other than a finished output")
-    return True
+        raise FileExistsError(f"{path} holds another output")

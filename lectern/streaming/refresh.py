@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_documents_for
 from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
+from lectern.session import checkpoint_root
 from lectern.sources import documents
 from lectern.sources.publish import write_once
-from lectern.sources.tables import exports_from_frames
+from lectern.sources.tables import exports_from_frames, with_details_key
 
 UPDATE_COLUMN = "batch_id"
 
@@ -38,7 +39,7 @@ def documents_for(spark: SparkSession, export_paths: dict[str, str], ids: DataFr
     ``export_paths`` maps each export to a path or glob pattern covering all
     of its files, including those that landed since the last batch.
     """
-    read = {name: spark.read.schema(EXPORT_SCHEMAS[name]).parquet(path)
+    read = {name: spark.read.parquet(path)
             for name, path in export_paths.items()}
     return build_documents_for(exports_from_frames(**read), ids)
 
@@ -60,8 +61,7 @@ def talks_touched(spark: SparkSession, batch: DataFrame, details_path: str) -> D
     """Talk ids named by a batch: directly, or through an internal key of their details."""
     direct = batch.filter(F.col("__id").isNotNull()).select(F.col("__id").alias("id"))
     keys = batch.filter(F.col("__key").isNotNull()).select(F.col("__key").alias("interalId"))
-    details = spark.read.schema(EXPORT_SCHEMAS["details"]).parquet(details_path).select(
-        "id", "interalId")
+    details = with_details_key(spark.read.parquet(details_path)).select("id", "interalId")
     via_keys = details.join(keys.distinct(), "interalId", "left_semi").select("id")
     return direct.unionByName(via_keys).filter(F.col("id").isNotNull()).distinct()
 
@@ -83,7 +83,9 @@ def start_catalog_refresh(spark: SparkSession, sources: dict[str, str],
         landed = landed.unionByName(more)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        ids = talks_touched(spark, batch, export_paths["details"])
+        # Every export is filtered by these ids; settle them so that the batch is read once.
+        checkpoint_root(spark)
+        ids = talks_touched(spark, batch, export_paths["details"]).checkpoint(eager=True)
         docs = documents_for(spark, export_paths, ids)
         write_once(docs, f"{updates_path}/{UPDATE_COLUMN}={batch_id}")
 

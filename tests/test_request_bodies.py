@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.functions.requests import is_bad_json, parse_body
+from lectern.functions.requests import is_bad_json, key_text, parse_body
 
 
 @pytest.mark.parametrize("body, bad", [
@@ -12,3 +12,11 @@ from lectern.functions.requests import is_bad_json, parse_body
 def test_text_after_the_object_is_bad_json(spark, body, bad):
     row = spark.createDataFrame([(body,)], "body string").select(is_bad_json("body", parse_body("body"))).first()
     assert row[0] is bad
+
+
+@pytest.mark.parametrize("body, key", [
+    ('{"_id":' + "1" * 45 + "}", "1" * 45), ('{"_id":-' + "9" * 40 + "}", "-" + "9" * 40),
+    ('{"_id":12}', "12"), ('{"_id":"x"}', "x"), ('{"_id":""}', None), ("{}", None)])
+def test_an_integer_key_keeps_its_digits(spark, body, key):
+    row = spark.createDataFrame([(body,)], "body string").select(key_text("body", parse_body("body"), "$._id")).first()
+    assert row[0] == key

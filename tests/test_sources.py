@@ -136,13 +136,14 @@ def test_stored_collection_files_hold_disjoint_key_ranges(spark, scratch_dir):
     import pyarrow.parquet as pq
 
     path = os.path.join(scratch_dir, "ranged")
-    documents.write_catalog(build_catalog(read_exports(spark, scale_dir("sf0.001"))), path, files=4)
+    version = documents.write_catalog(build_catalog(read_exports(spark, scale_dir("sf0.001"))), path, files=4)
     ranges = []
-    for f in sorted(glob.glob(os.path.join(path, "*.parquet"))):
+    for f in sorted(glob.glob(os.path.join(version, "*.parquet"))):
         keys = pq.read_table(f, columns=["_id"]).column("_id").to_pylist()
         assert keys == sorted(keys)
         ranges.append((keys[0], keys[-1]))
     ranges.sort()
+    assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
