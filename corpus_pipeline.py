@@ -1,7 +1,7 @@
 """Preparing a training corpus from ``documents``, stage by stage.
 
-Every stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps;
-its result is stored before the next stage reads it.
+Every stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, the
+last one as token ids; its result is stored before the next stage reads it.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document and check the ids by decoding them."""
-    return bpe.encoded_documents(docs)
+    """Every document's token ids, and whether they decode to its text."""
+    return bpe.token_ids(docs)
 
 
 STAGES = [

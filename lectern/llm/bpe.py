@@ -27,6 +27,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +232,27 @@ def encoded_documents(docs: DataFrame, vocabulary_path: str | None = None) -> Da
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_ids(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of every document, and whether its ids decode to its text: ``restores_text``.
+
+    A NULL text counts as restored when it decodes to no bytes.
+    """
+    vocabulary = read_vocabulary(vocabulary_path or default_vocabulary())
+    encode_batches, decode_batches = _encoder(vocabulary), _decoder(vocabulary)
+
+    def encode_and_compare(batches):
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            texts, done = pc.fill_null(piece["text"], "").cast(pa.binary()), 0
+            for rows in decode_batches(encode_batches(piece.to_batches())):
+                same = pc.equal(texts.slice(done, len(rows)).combine_chunks(), rows["decoded"])
+                done += len(rows)
+                yield pa.record_batch([rows["doc_id"], rows["ids"], same], ["doc_id", "ids", "restores_text"])
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode_and_compare, "doc_id long, ids binary, restores_text boolean")
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "restores_text")
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again."""
     return encoded_documents(read_table(spark, data_dir, "documents"))

@@ -130,6 +130,17 @@ def test_tokenizing_matches_the_library(docs, nothing):
     assert bpe.encoded_documents(nothing).count() == 0
 
 
+def test_prepared_corpus_holds_token_ids(spark, docs):
+    import corpus_pipeline
+
+    path = bpe.default_vocabulary()
+    rows = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert all(r["restores_text"] and r["n_tokens"] == len(r["ids"]) // 4 for r in rows)
+    got = bpe.decode(spark.createDataFrame([(r["doc_id"], r["ids"]) for r in rows], "doc_id long, ids binary"), path)
+    assert sorted((r["doc_id"] or 0, bytes(r["decoded"])) for r in got.collect()) == sorted(
+        (i or 0, (t or "").encode()) for i, t in ROWS)
+
+
 def test_token_counts_match_the_library(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
