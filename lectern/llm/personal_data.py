@@ -6,11 +6,12 @@ that a single word cannot show (digits in all, grouping, check digit, brackets)
 and picks boundaries and kinds of all spans in a stretch jointly, by dynamic
 programming over segments of bounded length.
 
-The field is fitted on what the patterns find in at most ``TRAINING_TEXTS``
-texts, together with variants (a phone number without its country code, which the
-patterns miss, and a card number in groups) and with shortened numbers that are no personal data. Only stretches of words with
-digits or an ``@`` are scored. Spans of the patterns always stay; the field's are
-added where they overlap none of those.
+The field is fitted on a sample of each kind of span that the patterns find in all
+texts, chosen by hash, together with variants (a phone number without its country
+code, which the patterns miss, and a card number in groups) and with shortened
+numbers that are no personal data. Only stretches of words with digits or an ``@``
+are scored. Spans of the patterns always stay; the field's are added where they
+overlap none of those.
 
 Offsets count code points and end exclusive. Defined results: NULL and empty
 texts have no spans; repeated rows get the same spans; other columns are ignored;
@@ -27,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import pieces
+from lectern.llm.storage import stored
 from lectern.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 MAX_WORDS = 5
-TRAINING_TEXTS = 4000
+# Longer spans are no examples.
+EXAMPLE_LENGTH = 80
 PIECE_BYTES = 4 << 20
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -242,19 +245,20 @@ def variants(kind: int, span: str) -> list[tuple[str, list[tuple[int, int, int]]
     return out
 
 
-def train(docs: DataFrame, texts: int = TRAINING_TEXTS, examples: int = 60) -> np.ndarray | None:
-    """Fit the field on the patterns' finds in at most ``texts`` texts, ``examples`` of each kind."""
+def train(docs: DataFrame, examples: int = 60) -> np.ndarray | None:
+    """Fit the field on ``examples`` of each kind of span that the patterns find in all texts."""
     def find(batches):
-        for batch in batches:
-            rows = [(k, t[s:e]) for t in batch["text"].to_pylist() for s, k, e in pattern_spans(t)]
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            rows = {(k, t[s:e]) for t in piece["text"].to_pylist() for s, k, e in pattern_spans(t)
+                    if e - s <= EXAMPLE_LENGTH}
             yield pa.record_batch([pa.array([k for k, _ in rows], pa.int32()),
                                    pa.array([s for _, s in rows], pa.string())], ["kind", "span"])
 
-    found = (docs.select("text").filter(F.col("text").rlike("[0-9@]")).limit(texts)
-             .mapInArrow(find, "kind int, span string").distinct())
+    found = stored(docs.select("text").filter(F.col("text").rlike("[0-9@]"))
+                   .mapInArrow(find, "kind int, span string").distinct(), "personal-data-examples")
     spans = [found.filter(F.col("kind") == k).orderBy(F.xxhash64("span"), "span").limit(examples).collect()
              for k in range(len(KINDS))]
-    chosen = [v for rows in spans for r in rows if len(r["span"]) <= 80 for v in variants(r["kind"], r["span"])]
+    chosen = [v for rows in spans for r in rows for v in variants(r["kind"], r["span"])]
     return fit_field(chosen) if chosen else None
 
 

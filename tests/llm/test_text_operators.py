@@ -192,12 +192,20 @@ def test_personal_data(docs, nothing):
     assert kinds == ["email", "phone", "card", "ip"]
     weights = personal_data.train(docs)
     _, spans = personal_data.all_spans("call (579) 555-7709 in 2024", weights)
-    assert [(s, e) for s, k, e in spans] in ([(5, 19)], [])
+    assert [(s, e) for s, k, e in spans] == [(5, 19)]
     assert personal_data.find_personal_data(docs, weights).count() == len(ROWS)
     assert personal_data.train(nothing) is None
     assert personal_data.pattern_spans("1.2.3.400 999 + 4111 1111 1111 1112 a@b") == []
 
 
+def test_personal_data_learns_from_all_texts(spark):
+    # The phone numbers are made up; they come after many texts with other digits.
+    rows = [(i, f"item {i}") for i in range(6000)] + [(6000 + i, f"call +1 (579) 555-{i:04}") for i in range(20)]
+    weights = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    _, spans = personal_data.all_spans("ring (234) 555-7709 in 2024", weights)
+    assert [(s, personal_data.KINDS[k], e) for s, k, e in spans] == [(5, "phone", 19)]
+
+
 def test_quality_on_held_out_documents(spark, docs, nothing):
     source = random.Random(5)
     good = lambda: " ".join("".join(source.choices("abcdefgh", k=source.randint(2, 8))) for _ in range(150)) + "."
