@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lectern.operators import search
+from lectern.operators import search, similarity
 from lectern.operators.numbering import number_within_groups
 from lectern.plans.catalog import catalog_from_exports
 from lectern.plans import requests as request_jobs
@@ -161,3 +161,15 @@ def test_registered_plans_avoid_nested_loops_and_row_udfs(spark):
         plan = plan_text(job(spark, data))
         for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert slow not in plan, (job.__name__, slow)
+
+
+def test_similar_talks_with_many_common_tags(spark):
+    source = random.Random(4)
+    tags = [f"tag {i:02}" for i in range(40)]
+    talks = {f"{i:04}": set(source.sample(tags, 5)) for i in range(1000)} | {"all": set(tags)}
+    catalog = spark.createDataFrame([(i, sorted(t)) for i, t in talks.items()], "_id string, tags array<string>")
+    expected = []
+    for a, s in talks.items():
+        scores = sorted((-len(s & t) / len(s | t), b) for b, t in talks.items() if b != a and s & t)
+        expected += [(a, r + 1, b, len(s & talks[b]), -j) for r, (j, b) in enumerate(scores[:5])]
+    assert sorted(map(tuple, similarity.similar_talks_by_tags(catalog).collect())) == sorted(expected)
