@@ -25,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import pieces
@@ -107,10 +107,10 @@ def cluster_language(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on ``doc_id, text, lang`` of the given documents; rows lacking any of these are left out."""
     usable = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-              .withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= per_language)
-              .orderBy("place", "lang").limit(TRAINING_TEXTS).select("doc_id", F.col("lang").alias("language")))
+    # One text of each language for every hash bucket, so that no task sorts all ids of a language.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(per_language)).alias("place")
+    chosen = (usable.groupBy("lang", place).agg(F.min(F.struct(F.hash("doc_id").alias("h"), "doc_id")).alias("text_id"))
+              .orderBy("place", "lang").limit(TRAINING_TEXTS).select("text_id.doc_id", "lang"))
 
     def count_rows(batches):
         for piece in pieces(batches, "text", PIECE_BYTES):
@@ -118,8 +118,8 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageMo
             yield pa.record_batch([piece["doc_id"].combine_chunks(), piece["language"].combine_chunks(),
                                    pa.array(packed, pa.binary())], ["doc_id", "language", "counts"])
 
-    samples = stored(usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                     .select(F.col("doc_id").cast("string"), "language", "text")
+    samples = stored(usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+                     .select(F.col("doc_id").cast("string"), F.col("lang").alias("language"), "text")
                      .mapInArrow(count_rows, "doc_id string, language string, counts binary")
                      .groupBy("doc_id", "language").agg(F.min("counts").alias("counts")), "language-samples")
 
