@@ -5,9 +5,13 @@ slots to shards. Bytes are summed per slot, so the map can give every shard
 nearly the same number of bytes, and rebalancing edits the map (and moves the
 edited slots' records) instead of hashing everything anew.
 
-Equal texts hash to the same slot and so to the same shard. A slot that a very
-frequent text makes too heavy to balance is divided by record id into further
-slots; there are at most ``HEAVY_PER_SHARD`` heavy slots per shard.
+Equal texts hash to the same slot and so always share a shard. A slot too heavy to balance
+is divided by a second hash of the text into further slots; one text that alone outweighs a
+shard's share keeps its shard heavier than the others. Within a slot that holds very many
+records, numbers are given out in parts, so that no task sorts all of them.
+
+The map lives in a table of its own, one version after the other. A later run reads the
+latest version, edits it where the loads have changed, and stores the next.
 
 Defined results: a NULL text has no bytes and counts one byte like the line
 end of any other record; NULL ids and repeated rows are placed like others; an
@@ -22,37 +26,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.storage import stored
+from lectern.session import fresh_work_path
 from lectern.sources.publish import path_exists
 from lectern.sources.tables import read_table
 
 SLOTS = 4096
-HEAVY_PER_SHARD = 16
+# A slot is heavy, or crowded, above one part in this many of a shard's share of bytes, or of records.
+SHARE_PER_SHARD = 16
+# Slots that a heavy slot is divided into, and parts that a crowded slot is numbered in.
 DIVISIONS = 64
 
 MAP_SCHEMA = "virtual_slot long, shard int, version int"
 
 
-def hash_to_slots(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """One narrow row per record: ``doc_id, size, text_crc32, virtual_slot``."""
+def hash_to_slots(docs: DataFrame, shards: int, divided: set[int] = frozenset(), slots: int = SLOTS) -> DataFrame:
+    """One narrow row per record: ``doc_id, size, text_crc32, row_key, virtual_slot``.
+
+    ``divided`` names slots that an earlier map has divided already; they stay so.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).alias("virtual_slot"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
         F.monotonically_increasing_id().alias("row_key")), "slots")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    heavy = [r[0] for r in slot_loads(rows).filter(
-        F.col("bytes") * (shards * HEAVY_PER_SHARD) > F.lit(total)).select("virtual_slot").collect()]
-    division = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(DIVISIONS)) + 1
-    return rows.withColumn("virtual_slot", F.when(
-        F.col("virtual_slot").isin(heavy), F.col("virtual_slot") + division * slots)
-        .otherwise(F.col("virtual_slot")))
+    slot = F.pmod("text_key", F.lit(slots))
+    loads = {r["slot"]: r["bytes"] for r in
+             rows.groupBy(slot.alias("slot")).agg(F.sum("size").alias("bytes")).collect()}
+    heavy = divided | {s for s, b in loads.items() if b * shards * SHARE_PER_SHARD > sum(loads.values())}
+    division = F.pmod(F.floor(F.col("text_key") / slots), F.lit(DIVISIONS)) + 1
+    return rows.withColumn("virtual_slot", F.when(slot.isin(list(heavy)), slot + division * slots)
+                           .otherwise(slot)).drop("text_key")
 
 
-def slot_loads(rows: DataFrame) -> DataFrame:
-    """Bytes and records per slot; its row count is bounded by the number of slots."""
-    return rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"),
-                                            F.count(F.lit(1)).alias("records"))
+def number_in_parts(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with a ``part``: 0 but in crowded slots, whose records are spread over several."""
+    records = {r["virtual_slot"]: r["count"] for r in rows.groupBy("virtual_slot").count().collect()}
+    crowded = [s for s, n in records.items() if n * shards * SHARE_PER_SHARD > sum(records.values())]
+    return rows.withColumn("part", F.when(F.col("virtual_slot").isin(crowded), F.pmod("row_key", F.lit(DIVISIONS)))
+                           .otherwise(F.lit(0)))
 
 
 def rebalance(loads: dict[int, int], shards: int, current: dict[int, int] | None = None,
@@ -108,31 +119,41 @@ def latest_map(spark: SparkSession, path: str) -> tuple[dict[int, int], int]:
     return {r["virtual_slot"]: r["shard"] for r in rows}, version
 
 
-def assign_shards(docs: DataFrame, shards: int, current: dict[int, int] | None = None,
-                  version: int = 1) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
     """Place every record in a shard and number each shard's records from 0.
 
-    A record's number is its slot's offset within the shard plus its rank in
-    the slot, so no task ever holds a whole shard.
+    The slot map is read from ``map_path`` where one is stored, edited, and stored there as the
+    next version. A record's number is its part's offset within the shard plus its rank in the
+    part, so no task ever holds a whole shard.
     """
     spark = docs.sparkSession
-    rows = hash_to_slots(docs, shards)
-    loads = slot_loads(rows).collect()
-    placed = rebalance({r["virtual_slot"]: r["bytes"] for r in loads}, shards, current)
+    current = latest_map(spark, map_path)[0] if path_exists(spark, map_path) else {}
+    rows = number_in_parts(hash_to_slots(docs, shards, {s % SLOTS for s in current if s >= SLOTS}), shards)
+    counts = (rows.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
+              .orderBy("virtual_slot", "part").collect())
+    loads: dict[int, int] = {}
+    for r in counts:
+        loads[r["virtual_slot"]] = loads.get(r["virtual_slot"], 0) + r["bytes"]
+    placed = rebalance(loads, shards, current)
+    version = store_map(spark, placed, map_path)
     offsets, filled = [], [0] * shards
-    for r in sorted(loads, key=lambda r: r["virtual_slot"]):
+    for r in counts:
         shard = placed[r["virtual_slot"]]
-        offsets.append((r["virtual_slot"], shard, filled[shard]))
+        offsets.append((r["virtual_slot"], r["part"], shard, filled[shard]))
         filled[shard] += r["records"]
-    offsets = spark.createDataFrame(offsets, "virtual_slot long, shard int, offset long")
-    rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "row_key"))
-    return (rows.withColumn("rank", rank).join(F.broadcast(offsets), "virtual_slot")
+    offsets = spark.createDataFrame(offsets, "virtual_slot long, part long, shard int, offset long")
+    rank = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy("doc_id", "row_key"))
+    return (rows.withColumn("rank", rank).join(F.broadcast(offsets), ["virtual_slot", "part"])
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     (F.col("offset") + F.col("rank") - 1).alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
                     F.lit(version).alias("map_version")))
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Every document's shard among ``shards`` of nearly equal bytes."""
-    return assign_shards(read_table(spark, data_dir, "documents"), shards)
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8, map_path: str | None = None) -> DataFrame:
+    """Every document's shard among ``shards`` of nearly equal bytes.
+
+    Give the same ``map_path`` in every run to keep most documents where they are.
+    """
+    return assign_shards(read_table(spark, data_dir, "documents"), shards,
+                         map_path or fresh_work_path(spark, "slot-map"))

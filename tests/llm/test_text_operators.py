@@ -80,12 +80,12 @@ def test_similar_texts(docs, nothing):
 
 
 def test_shards(docs, nothing, spark, scratch_dir):
-    rows = sharding.assign_shards(docs, 3).collect()
+    rows = sharding.assign_shards(docs, 3, os.path.join(scratch_dir, "first")).collect()
     assert sorted(r["size"] for r in rows) == sorted(len((t or "").encode()) + 1 for _, t in ROWS)
     for shard in range(3):
         assert sorted(r["slot"] for r in rows if r["shard"] == shard) == list(
             range(sum(r["shard"] == shard for r in rows)))
-    assert sharding.assign_shards(nothing, 3).count() == 0
+    assert sharding.assign_shards(nothing, 3, os.path.join(scratch_dir, "empty")).count() == 0
     loads = {s: 100 + s % 7 for s in range(4096)}
     first = sharding.rebalance(loads, 8)
     grown = sharding.rebalance(loads, 9, first)
@@ -97,6 +97,30 @@ def test_shards(docs, nothing, spark, scratch_dir):
     assert sharding.latest_map(spark, path) == (grown, 2)
 
 
+def test_equal_texts_share_a_shard_and_few_move(spark, scratch_dir):
+    # A third of the rows repeat one text, and a few texts outweigh a slot's usual load.
+    texts = [f"text {i} " * 40 for i in range(3000)] + ["same text " * 12] * 1500 + [f"long {i} " * 3000 for i in range(40)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    path = os.path.join(scratch_dir, "map")
+
+    def place(table):
+        rows = sharding.assign_shards(table, 4, path).collect()
+        shards = {}
+        for r in rows:
+            shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        assert all(len(s) == 1 for s in shards.values())
+        for shard in range(4):
+            numbers = sorted(r["slot"] for r in rows if r["shard"] == shard)
+            assert numbers == list(range(len(numbers)))
+        held = [sum(r["size"] for r in rows if r["shard"] == k) for k in range(4)]
+        assert max(held) <= 1.02 * min(held)
+        return {r["doc_id"]: (r["shard"], r["map_version"]) for r in rows}
+
+    before, after = place(docs.filter("doc_id % 10 < 9")), place(docs)
+    assert {v for _, v in before.values()} == {1} and {v for _, v in after.values()} == {2}
+    assert sum(before[i][0] != after[i][0] for i in before) < 0.05 * len(before)
+
+
 def test_mixing_meets_targets(spark, nothing):
     texts = {"en": "the other then that", "de": "und der sind nicht für", "fr": "être où çela ému"}
     docs = spark.createDataFrame([(i, texts[d] * 20, d) for i, d in enumerate(["en"] * 60 + ["de"] * 30 + ["fr"] * 10)]
