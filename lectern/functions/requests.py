@@ -1,17 +1,20 @@
 """Decoding and validating request bodies, as column expressions.
 
-Bodies are JSON text. They are parsed with ``try_parse_json`` into a VARIANT,
-which is strict about JSON syntax and keeps each value's JSON type, so a page
-sent as ``2``, ``"2"``, ``2.5`` or ``-1`` can be told apart without Python.
+Bodies are JSON text. The fields that requests use are parsed into VARIANTs, which keep
+each value's JSON type, so a page sent as ``2``, ``"2"``, ``2.5`` or ``-1`` can be told
+apart without Python.
 
 Rules:
 
-* an absent or empty body counts as ``{}``;
-* a non-empty body that is not a JSON object is ``bad_json``;
-* a missing, null or empty key (``tag`` or ``_id``) is ``missing_key``;
-* a page or page size that is present, not 0 or null, and not a non-negative
-  integer is ``bad_paging`` (a JSON string of digits counts as that integer);
-* a missing, null or 0 page becomes 1 and a page size 10.
+* an absent or empty body counts as ``{}``; of a repeated key the last value counts;
+* any other body that is not one JSON object is ``bad_json``;
+* a value is blank when it is absent, null, false, 0 or the empty string;
+* a blank key (``tag`` or ``_id``) is ``missing_key``; decoding watch-next requests without
+  answering them takes only absent, null and empty keys as missing;
+* a key of another type than string is taken as its JSON text, numbers in plain decimals;
+* a page or page size that is neither blank nor a non-negative integer is ``bad_paging``
+  (numbers count by value, and a JSON string of digits as that integer);
+* a blank or 0 page becomes 1 and a page size 10.
 """
 
 from __future__ import annotations
@@ -35,59 +38,69 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+FIELDS = ("tag", "page", "doc_per_page", "_id")
+_BODY_AND_SEAL = f"array<struct<{','.join(f'{f}:variant' for f in FIELDS)},seal:bigint>>"
+# The parser would otherwise accept text that is not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_body(body) -> Column:
-    """The body as a VARIANT; NULL when it is absent, empty or not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The fields of the body as a struct of VARIANTs; NULL when it is not one JSON object."""
+    text = F.coalesce(F.nullif(_col(body), F.lit("")), F.lit("{}"))
+    # The parser ignores whatever follows the first value. So the body is read as the first of
+    # two array entries; the second one holds its hash, and is found there only if the body is
+    # one whole value.
+    seal = F.xxhash64(text)
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")),
+                          _BODY_AND_SEAL, _STRICT)
+    whole = lambda e: (F.size(e) == 2) & (F.get(e, F.lit(1))["seal"] == seal)
+    return F.transform(F.array(entries), lambda e: F.when(whole(e), F.get(e, F.lit(0))))[0]
 
 
-def is_empty_body(body) -> Column:
-    b = _col(body)
-    return b.isNull() | (b == "")
+def json_type(value: Column) -> Column:
+    """The JSON type name of a value (``STRING``, ``BIGINT``, ``VOID`` for null, ...), NULL if absent."""
+    return F.schema_of_variant(value)
 
 
-def is_bad_json(body, parsed) -> Column:
-    """A non-empty body that is not a single JSON object."""
-    b = _col(body)
-    not_object = parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT")
-    # The parser stops after the first value. Inside brackets any further text breaks the syntax
-    # or adds an element; text that closes one kind of bracket early breaks the other kind.
-    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    nested = F.try_parse_json(F.concat(F.lit('{"body":'), b, F.lit("}")))
-    more = listed.isNull() | nested.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
-    return ~is_empty_body(b) & (not_object | more)
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def json_type(parsed, path: str) -> Column:
-    """The JSON type name of a field (``STRING``, ``BIGINT``, ``VOID`` for null, ...), NULL if absent."""
-    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+def value_text(value: Column) -> Column:
+    """A value as text: a JSON string as decoded, a number in plain decimals; NULL if absent or null."""
+    number = F.try_variant_get(value, "$", "double")
+    plain = F.when(F.abs(number) < 1e20, F.regexp_replace(
+        F.try_variant_get(value, "$", "decimal(38,18)").cast("string"), r"\.?0+$", "")
+    ).otherwise(F.format_string("%.0f", number))
+    return F.when(json_type(value) == "DOUBLE", plain).otherwise(F.try_variant_get(value, "$", "string"))
 
 
-def field_text(parsed, path: str) -> Column:
-    """A field as text: a JSON string as decoded, a number as its digits; NULL if absent or null."""
-    return F.try_variant_get(parsed, path, "string")
+def is_blank(value: Column) -> Column:
+    """True for absent, null, false, 0 and the empty string."""
+    kind = json_type(value)
+    return (kind.isNull() | (kind == "VOID")
+            | ((kind == "STRING") & (F.try_variant_get(value, "$", "string") == ""))
+            | ((kind == "BOOLEAN") & ~F.try_variant_get(value, "$", "boolean"))
+            | (_is_number(kind) & (F.try_variant_get(value, "$", "double") == 0)))
 
 
-def key_text(body, parsed, path: str) -> Column:
-    """A request key: NULL when absent, null or the empty string; an integer keeps all its digits."""
+def key_text(body, parsed: Column, field: str) -> Column:
+    """A request key as text: NULL when absent or null; an integer keeps all its digits."""
     # A VARIANT holds integers of over 38 digits as doubles; the body still has the digits.
-    written = F.get_json_object(_col(body), path)
-    long_integer = (json_type(parsed, path) == "DOUBLE") & written.rlike(r"\A-?[0-9]+\z")
-    text = F.when(long_integer, written).otherwise(field_text(parsed, path))
-    return F.when(text != "", text)
-
-
-def paging_field(parsed, path: str) -> tuple[Column, Column]:
-    """(value, valid) of a paging field; value is NULL when absent or null."""
-    kind = json_type(parsed, path)
-    text = field_text(parsed, path)
-    exact = F.try_variant_get(parsed, path, "decimal(38,18)")
-    integral_number = (kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL")
-                       | kind.isin("DOUBLE", "FLOAT")) & (exact == F.floor(exact))
-    value = (F.when(kind == "STRING", F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))
-             .when(integral_number, exact.try_cast("bigint")))
-    absent = kind.isNull() | (kind == "VOID")
-    valid = absent | F.coalesce(value >= 0, F.lit(False))
-    return F.when(~absent, value), valid
+    written = F.get_json_object(_col(body), f"$.{field}")
+    long_integer = (json_type(parsed[field]) == "DOUBLE") & written.rlike(r"\A-?[0-9]+\z")
+    return F.when(long_integer, written).otherwise(value_text(parsed[field]))
+
+
+def paging_field(value: Column) -> tuple[Column, Column]:
+    """(value, valid) of a paging field; value is NULL when blank."""
+    kind = json_type(value)
+    text = F.try_variant_get(value, "$", "string")
+    exact = F.try_variant_get(value, "$", "decimal(38,18)")
+    number = (F.when(kind == "STRING", F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))
+              .when(_is_number(kind) & (exact == F.floor(exact)), exact.try_cast("bigint")))
+    blank = is_blank(value)
+    return F.when(~blank, number), blank | F.coalesce(number >= 0, F.lit(False))
 
 
 def with_default(value: Column, default: int) -> Column:
@@ -101,11 +114,11 @@ def tag_request_parts(body, parsed) -> list[Column]:
     :func:`tag_request_fields`, reads as plain columns, so that each
     expression runs once per row.
     """
-    tag = key_text(body, parsed, "$.tag")
-    page, page_ok = paging_field(parsed, "$.page")
-    size, size_ok = paging_field(parsed, "$.doc_per_page")
-    status = (F.when(is_bad_json(body, parsed), F.lit(BAD_JSON))
-              .when(tag.isNull(), F.lit(MISSING_KEY))
+    tag = key_text(body, parsed, "tag")
+    page, page_ok = paging_field(parsed["page"])
+    size, size_ok = paging_field(parsed["doc_per_page"])
+    status = (F.when(parsed.isNull(), F.lit(BAD_JSON))
+              .when(is_blank(parsed["tag"]), F.lit(MISSING_KEY))
               .when(~(page_ok & size_ok), F.lit(BAD_PAGING))
               .otherwise(F.lit(OK)))
     return [status.alias("status"), tag.alias("__tag"), page.alias("__page"),
@@ -132,11 +145,15 @@ def tag_request_status(body, parsed=None) -> Column:
     return tag_request_parts(body, parsed)[0]
 
 
-def decode_watch_next_request(body, parsed=None) -> Column:
-    """A struct of status (before the catalog lookup) and talk_id for one watch-next body."""
+def decode_watch_next_request(body, parsed=None, to_answer: bool = False) -> Column:
+    """A struct of status (before the catalog lookup) and talk_id for one watch-next body.
+
+    With ``to_answer``, keys sent as 0 or false are missing too, as for the request handler.
+    """
     parsed = parse_body(body) if parsed is None else parsed
-    talk_id = key_text(body, parsed, "$._id")
-    status = (F.when(is_bad_json(body, parsed), F.lit(BAD_JSON))
-              .when(talk_id.isNull(), F.lit(MISSING_KEY))
+    talk_id = key_text(body, parsed, "_id")
+    missing = is_blank(parsed["_id"]) if to_answer else talk_id.isNull() | (talk_id == "")
+    status = (F.when(parsed.isNull(), F.lit(BAD_JSON))
+              .when(missing, F.lit(MISSING_KEY))
               .otherwise(F.lit(OK)))
     return F.struct(status.alias("status"), F.when(status == OK, talk_id).alias("talk_id"))

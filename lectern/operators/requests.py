@@ -49,11 +49,11 @@ def decode_tag_rows(rows: DataFrame) -> DataFrame:
     return parts.select("request_id", "received_at", *rq.tag_request_fields())
 
 
-def decode_watch_next_rows(rows: DataFrame) -> DataFrame:
+def decode_watch_next_rows(rows: DataFrame, to_answer: bool = False) -> DataFrame:
     """Status and talk key of each row (rows already one per request)."""
     decoded = _parsed(rows).select(
         "request_id", "received_at",
-        rq.decode_watch_next_request(F.col("body"), F.col("__v")).alias("__d"))
+        rq.decode_watch_next_request(F.col("body"), F.col("__v"), to_answer).alias("__d"))
     return decoded.select("request_id", "received_at", "__d.*")
 
 
@@ -62,9 +62,13 @@ def decode_tag_requests(log: DataFrame) -> DataFrame:
     return decode_tag_rows(distinct_requests(log))
 
 
-def decode_watch_next_requests(log: DataFrame) -> DataFrame:
-    """Status and talk key of every distinct watch-next request (no catalog lookup)."""
-    return decode_watch_next_rows(distinct_requests(log))
+def decode_watch_next_requests(log: DataFrame, to_answer: bool = False) -> DataFrame:
+    """Status and talk key of every distinct watch-next request (no catalog lookup).
+
+    ``to_answer`` applies the request handler's rule for missing keys
+    (see :func:`lectern.functions.requests.decode_watch_next_request`).
+    """
+    return decode_watch_next_rows(distinct_requests(log), to_answer)
 
 
 def settle(df: DataFrame) -> DataFrame:

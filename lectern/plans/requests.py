@@ -29,6 +29,11 @@ def decode_watch_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.decode_watch_next_requests(read_table(spark, data_dir, WATCH_NEXT_LOG))
 
 
+def requests_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and talk key of every distinct watch-next request, as the request handler reads them."""
+    return answers.decode_watch_next_requests(read_table(spark, data_dir, WATCH_NEXT_LOG), to_answer=True)
+
+
 def answer_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged tag-search request with its status and the talks of its page."""
     return answers.answer_tag_requests(catalog_from_exports(spark, data_dir, TAGGED),
@@ -46,7 +51,7 @@ def asked_catalog(spark: SparkSession, data_dir: str, decoded: DataFrame) -> Dat
 
 def resolved_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded watch-next requests with final status and ranked list, the log read once."""
-    decoded = answers.settle(decode_watch_next_requests(spark, data_dir))
+    decoded = answers.settle(requests_to_answer(spark, data_dir))
     return answers.resolve_watch_next_requests(asked_catalog(spark, data_dir, decoded), decoded)
 
 
@@ -64,7 +69,7 @@ def encode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_watch_next_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response body sent for every watch-next request."""
-    decoded = answers.settle(decode_watch_next_requests(spark, data_dir))
+    decoded = answers.settle(requests_to_answer(spark, data_dir))
     return answers.encode_watch_next_responses(asked_catalog(spark, data_dir, decoded), decoded)
 
 

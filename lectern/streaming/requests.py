@@ -110,7 +110,7 @@ def start_watch_next_answers(spark: SparkSession, source: str, catalog: DataFram
 
     def answer(batch: DataFrame) -> DataFrame:
         resolved = answers.resolve_from_lists(
-            answers.settle(answers.decode_watch_next_rows(batch)), lists)
+            answers.settle(answers.decode_watch_next_rows(batch, to_answer=True)), lists)
         return answers.explode_watch_next_answers(resolved)
 
     stream = unique_requests(read_log_stream(spark, source, files_per_batch))
