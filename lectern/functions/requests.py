@@ -77,11 +77,9 @@ def value_text(value: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """True for absent, null, false, 0 and the empty string."""
-    kind = json_type(value)
-    return (kind.isNull() | (kind == "VOID")
-            | ((kind == "STRING") & (F.try_variant_get(value, "$", "string") == ""))
-            | ((kind == "BOOLEAN") & ~F.try_variant_get(value, "$", "boolean"))
-            | (_is_number(kind) & (F.try_variant_get(value, "$", "double") == 0)))
+    kind, text = json_type(value), F.try_variant_get(value, "$", "string")
+    return (kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
+            | ((kind == "BOOLEAN") & (text == "false")) | (_is_number(kind) & text.isin("0", "0.0", "-0.0")))
 
 
 def key_text(body, parsed: Column, field: str) -> Column:

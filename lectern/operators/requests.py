@@ -18,12 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lectern.functions import requests as rq
 from lectern.operators.joins import join_splitting_hot_keys
-from lectern.operators.search import rank_watch_next, tag_rank_table
-from lectern.schema import CATALOG_COLUMNS, WATCH_NEXT_FIELDS
+from lectern.operators.search import rank_watch_next
+from lectern.schema import WATCH_NEXT_FIELDS
 from lectern.session import checkpoint_root
 
 # Error texts the request handlers answer with.
@@ -85,21 +84,8 @@ def _null(name: str, kind: str = "string"):
     return F.lit(None).cast(kind).alias(name)
 
 
-def tag_rank_index(catalog: DataFrame, wanted_tags: DataFrame | None = None) -> DataFrame:
-    """Every (tag, talk) with its rank in the tag's ``_id`` order and the tag's size.
-
-    Columns ``tag, rank, _id, tag_talks``; see :func:`search.tag_rank_table`.
-    """
-    return tag_rank_table(catalog, wanted_tags)
-
-
-def index_sizes(index: DataFrame) -> DataFrame:
-    """Talks per tag of a rank index (pre-combined on the map side)."""
-    return index.groupBy("tag").agg(F.max("tag_talks").alias("tag_talks"))
-
-
 def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Answer decoded tag requests from a rank index (see :func:`tag_rank_index`).
+    """Answer decoded tag requests from a rank index (see :func:`lectern.operators.search.tag_rank_table`).
 
     Each ok request asks for ranks ``skip+1 .. min(skip+size, tag size)``;
     these are joined to the index on ``(tag, rank)``. A request with no talks
@@ -128,18 +114,6 @@ def answer_from_index(decoded: DataFrame, index: DataFrame, sizes: DataFrame) ->
     return found.unionByName(empty).unionByName(rejected)
 
 
-def answer_tag_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row per (request, returned talk): request_id, status, page, doc_per_page, position, _id.
-
-    ``decoded`` is the output of :func:`decode_tag_requests`. Only requested
-    tags are numbered.
-    """
-    decoded = settle(decoded)
-    wanted = decoded.filter(F.col("status") == rq.OK).select("tag")
-    index = tag_rank_index(catalog, wanted)
-    return answer_from_index(decoded, index, index_sizes(index))
-
-
 def ranked_lists(catalog: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Talks' ranked watch-next lists as ``__key, watch_next, __found``.
 
@@ -190,41 +164,11 @@ def explode_watch_next_answers(resolved: DataFrame) -> DataFrame:
         *[F.col("__e")[f].alias(f) for f in WATCH_NEXT_FIELDS])
 
 
-def answer_watch_next_requests(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row per (request, ranked element): request_id, status, talk_id, position, four fields."""
-    return explode_watch_next_answers(resolve_watch_next_requests(catalog, settle(decoded)))
-
-
-def encode_tag_responses(catalog: DataFrame, answers: DataFrame) -> DataFrame:
-    """The response body of every tag request: a JSON array of the page's documents, or an error text.
-
-    NULL fields are left out of each document. The documents of one page are
-    gathered with a group on ``request_id``; a page holds at most
-    ``doc_per_page`` documents.
-    """
-    answers = settle(answers)
-    docs = catalog.select("_id", F.struct(*CATALOG_COLUMNS).alias("__doc"))
-    with_docs = join_splitting_hot_keys(answers.filter(F.col("_id").isNotNull()), docs, "_id")
-    without = answers.filter(F.col("_id").isNull()).withColumn(
-        "__doc", F.lit(None).cast(docs.schema["__doc"].dataType))
-    rows = with_docs.unionByName(without)
-    grouped = rows.groupBy("request_id", "status").agg(
-        F.array_sort(F.collect_list(F.when(
-            F.col("position").isNotNull(),
-            F.struct("position", "__doc")))).alias("__page"))
-    body = (F.when(F.col("status") == rq.OK,
-                   F.to_json(F.transform("__page", lambda x: x["__doc"])))
-            .when(F.col("status") == rq.MISSING_KEY, F.lit(TAG_MISSING_TEXT))
-            .otherwise(F.lit(FETCH_FAILED_TEXT)))
-    return grouped.select("request_id", "status", body.alias("body"))
-
-
-def encode_watch_next_responses(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The response body of every watch-next request: ``{"watch_next": [...]}``, or an error text."""
-    resolved = resolve_watch_next_requests(catalog, decoded)
-    empty = F.array().cast(T.ArrayType(catalog.schema["watch_next"].dataType.elementType))
+def encode_watch_next_responses(resolved: DataFrame) -> DataFrame:
+    """The response body of every resolved watch-next request: ``{"watch_next": [...]}``, or an error text."""
+    empty = F.array().cast(resolved.schema["watch_next"].dataType)
     body = (F.when(F.col("status") == rq.OK,
                    F.to_json(F.struct(F.coalesce("watch_next", empty).alias("watch_next"))))
             .when(F.col("status") == rq.MISSING_KEY, F.lit(ID_MISSING_TEXT))
             .otherwise(F.lit(FETCH_FAILED_TEXT)))
-    return resolved.select("request_id", "status", body.alias("body"))
+    return resolved.withColumn("body", body)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from lectern.functions.cards import card_columns
 from lectern.functions import requests as rq
+from lectern.operators import answer_store as store
 from lectern.operators import request_reports as reports
 from lectern.operators import requests as answers
 from lectern.plans.catalog import TAGGED, WATCH_NEXT, catalog_from_exports
-from lectern.schema import CATALOG_SCHEMA
 from lectern.operators.catalog import build_documents_for
+from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, WATCH_NEXT_FIELDS
+from lectern.session import fresh_work_path
+from lectern.sources.lookup import read_lookup, write_lookup
+from lectern.sources.publish import write_once
 from lectern.sources.tables import read_exports, read_table
 
 TAG_LOG = "tag_requests"
@@ -34,10 +38,26 @@ def requests_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.decode_watch_next_requests(read_table(spark, data_dir, WATCH_NEXT_LOG), to_answer=True)
 
 
-def answer_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged tag-search request with its status and the talks of its page."""
-    return answers.answer_tag_requests(catalog_from_exports(spark, data_dir, TAGGED),
-                                       decode_tag_requests(spark, data_dir))
+def exports_store(spark: SparkSession, data_dir: str) -> store.AnswerStore:
+    """The catalog built from the exports, stored once for all lookups of a job."""
+    return store.build_answer_store(catalog_from_exports(spark, data_dir), fresh_work_path(spark, "answer-store"))
+
+
+def tag_responses(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
+    """Every tag-search request's status, talk ids and response body, stored as a table."""
+    path = bodies_path or fresh_work_path(spark, "tag-responses")
+    responses = store.tag_responses(exports_store(spark, data_dir), decode_tag_requests(spark, data_dir))
+    write_once(responses, path)
+    return spark.read.schema(responses.schema).parquet(path)
+
+
+def answer_tag_requests(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
+    """Every logged tag-search request with its status and the talks of its page.
+
+    The response bodies are stored as a table at ``bodies_path``, by default under the
+    checkpoint folder.
+    """
+    return store.returned_talks(tag_responses(spark, data_dir, bodies_path))
 
 
 def asked_catalog(spark: SparkSession, data_dir: str, decoded: DataFrame) -> DataFrame:
@@ -55,22 +75,61 @@ def resolved_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.resolve_watch_next_requests(asked_catalog(spark, data_dir, decoded), decoded)
 
 
-def answer_watch_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged watch-next request with its status and the talk's ranked related videos."""
-    return answers.explode_watch_next_answers(resolved_watch_next(spark, data_dir))
+def watch_next_responses(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
+    """Every watch-next request's status, ranked list and response body, stored as a table."""
+    path = bodies_path or fresh_work_path(spark, "watch-next-responses")
+    responses = answers.encode_watch_next_responses(resolved_watch_next(spark, data_dir))
+    write_once(responses, path)
+    return spark.read.schema(responses.schema).parquet(path)
+
+
+def answer_watch_next_requests(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
+    """Every logged watch-next request with its status and the talk's ranked related videos.
+
+    The response bodies are stored as a table at ``bodies_path``, by default under the
+    checkpoint folder.
+    """
+    return answers.explode_watch_next_answers(watch_next_responses(spark, data_dir, bodies_path))
 
 
 def encode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response body sent for every tag-search request."""
-    catalog = catalog_from_exports(spark, data_dir)
-    answered = answers.answer_tag_requests(catalog, decode_tag_requests(spark, data_dir))
-    return answers.encode_tag_responses(catalog, answered)
+    return tag_responses(spark, data_dir).select("request_id", "status", "body")
 
 
 def encode_watch_next_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response body sent for every watch-next request."""
-    decoded = answers.settle(requests_to_answer(spark, data_dir))
-    return answers.encode_watch_next_responses(asked_catalog(spark, data_dir, decoded), decoded)
+    return watch_next_responses(spark, data_dir).select("request_id", "status", "body")
+
+
+def tag_answer_cache(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The finished response body of every result page that clients ask for.
+
+    One row per tag, page and page size, stored for lookups by these three
+    (see :mod:`lectern.sources.lookup`), so that a repeated request needs no search.
+    """
+    path = out_path or fresh_work_path(spark, "tag-answer-cache")
+    pages = store.finished_pages(exports_store(spark, data_dir), store.asked_pages(decode_tag_requests(spark, data_dir)))
+    cache = pages.select(*store.PAGE_KEYS, "requests", F.size("ids").cast("bigint").alias("talks"), "body")
+    write_lookup(cache, path, store.PAGE_KEYS)
+    return read_lookup(spark, path, cache.schema)
+
+
+def answer_requests_from_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Status and response body of every request in both logs, from the stored collection.
+
+    The catalog is not rebuilt: the collection's documents are laid out for lookups once, at
+    ``store_path``, and only the asked pages and talks are read.
+    """
+    fields = F.struct(*[F.lit(None).cast("string").alias(f) for f in WATCH_NEXT_FIELDS])
+    stored = read_table(spark, data_dir, "stored_talks").select(*CATALOG_COLUMNS).withColumn(
+        "watch_next", F.transform("watch_next", lambda e: F.coalesce(e, fields)))
+    talks = store.build_answer_store(stored, store_path or fresh_work_path(spark, "answer-store"))
+    tags = store.tag_responses(talks, decode_tag_requests(spark, data_dir))
+    watch_next = answers.encode_watch_next_responses(
+        store.resolve_watch_next_requests(talks, answers.settle(requests_to_answer(spark, data_dir))))
+    return (tags.select(F.lit(TAG_LOG).alias("log"), "request_id", "status", "body")
+            .unionByName(watch_next.select(F.lit(WATCH_NEXT_LOG).alias("log"), "request_id", "status", "body")))
 
 
 def decode_tag_responses(spark: SparkSession, data_dir: str) -> DataFrame:

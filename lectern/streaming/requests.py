@@ -7,9 +7,9 @@ they arrive and a late row is handled like any other. The deduplication state
 holds one key per request seen; on large logs run it with the RocksDB state
 store provider (``spark.sql.streaming.stateStore.providerClass``).
 
-Answers need the catalog as a fixed table. Its tag rank index and its ranked
-watch-next lists are computed once before the stream starts, so each
-micro-batch only joins its own requests against them. Each micro-batch's
+Answers need the catalog as a fixed table. It is stored for lookups once before the
+stream starts (:mod:`lectern.operators.answer_store`), and each micro-batch reads only the
+parts its own requests ask for. Each micro-batch's
 decoded requests are checkpointed once, so the batch (and its deduplication
 state) is computed once although the answer reads it several times.
 """
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions import requests as rq
+from lectern.operators import answer_store as store
 from lectern.operators import requests as answers
+from lectern.session import fresh_work_path
 from lectern.streaming.sinks import append_batches, snapshot_batches
 
 LOG_SCHEMA = T.StructType([
@@ -90,12 +92,10 @@ def start_tag_answers(spark: SparkSession, source: str, catalog: DataFrame, out_
                       checkpoint: str, files_per_batch: int | None = None,
                       available_now: bool = True):
     """Answer tag-search requests as they arrive; answers go to ``out_path``, once each."""
-    index = answers.tag_rank_index(catalog).checkpoint(eager=True)
-    sizes = answers.index_sizes(index).checkpoint(eager=True)
+    talks = store.build_answer_store(catalog, fresh_work_path(spark, "answer-store"))
 
     def answer(batch: DataFrame) -> DataFrame:
-        return answers.answer_from_index(answers.settle(answers.decode_tag_rows(batch)),
-                                         index, sizes)
+        return store.answer_tag_requests(talks, answers.settle(answers.decode_tag_rows(batch)))
 
     stream = unique_requests(read_log_stream(spark, source, files_per_batch))
     return _start(stream, append_batches(out_path, answer), checkpoint,
@@ -106,11 +106,11 @@ def start_watch_next_answers(spark: SparkSession, source: str, catalog: DataFram
                              out_path: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True):
     """Answer watch-next requests as they arrive; answers go to ``out_path``, once each."""
-    lists = answers.ranked_lists(catalog).checkpoint(eager=True)
+    talks = store.build_answer_store(catalog, fresh_work_path(spark, "answer-store"))
 
     def answer(batch: DataFrame) -> DataFrame:
-        resolved = answers.resolve_from_lists(
-            answers.settle(answers.decode_watch_next_rows(batch, to_answer=True)), lists)
+        resolved = store.resolve_watch_next_requests(
+            talks, answers.settle(answers.decode_watch_next_rows(batch, to_answer=True)))
         return answers.explode_watch_next_answers(resolved)
 
     stream = unique_requests(read_log_stream(spark, source, files_per_batch))
