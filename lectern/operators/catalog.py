@@ -35,9 +35,16 @@ def export_row_counts(talks: DataFrame, key: str = "id") -> DataFrame:
     return talks.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col(key)).alias("keyed_rows"))
 
 
-def ordered_columns(df: DataFrame, declared) -> list[str]:
-    """Declared export columns first, then any extra columns in file order."""
-    return list(declared) + [c for c in df.columns if c not in declared]
+def talk_columns(talks: DataFrame) -> tuple[list[str], list[str]]:
+    """The talk columns but ``id`` that lead a document, and those at its end.
+
+    Of a talk export only ``id`` is required. One with all the usual columns gives these first
+    and any others last; one that names its columns differently keeps their order.
+    """
+    others = [c for c in talks.columns if c != "id"]
+    if not set(TALK_COLUMNS) <= set(talks.columns):
+        return others, []
+    return list(TALK_COLUMNS[1:]), [c for c in others if c not in TALK_COLUMNS]
 
 
 def greatest_row_per_key(df: DataFrame, key: str, columns) -> DataFrame:
@@ -51,7 +58,8 @@ def greatest_row_per_key(df: DataFrame, key: str, columns) -> DataFrame:
 
 
 def dedupe_talks(talks: DataFrame) -> DataFrame:
-    return greatest_row_per_key(talks, "id", ordered_columns(talks, TALK_COLUMNS))
+    leading, trailing = talk_columns(talks)
+    return greatest_row_per_key(talks, "id", ["id", *leading, *trailing])
 
 
 def project_details(details: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def build_catalog(exports: Exports, columns=None) -> DataFrame:
         return wanted is None or any(n in wanted for n in names)
 
     talks = dedupe_talks(exports.talks)
-    extra = [c for c in talks.columns if c not in TALK_COLUMNS]
+    leading, trailing = talk_columns(exports.talks)
     docs = talks
     if needs(*DETAIL_FIELDS, *EDGE_FIELDS):
         docs = docs.join(project_details(exports.details), "id", "left")
@@ -145,9 +153,9 @@ def build_catalog(exports: Exports, columns=None) -> DataFrame:
         if name not in docs.columns:
             docs = docs.withColumn(name, F.lit(None).cast(kind))
     full = docs.select(
-        F.col("id").alias("_id"), "slug", "speakers", "title", "url", "internalId",
-        "description", "duration", "publishedAt", "image_url", "views",
-        F.col("watch_next").cast(T.ArrayType(WATCH_NEXT_ELEMENT)).alias("watch_next"), "tags", *extra)
+        F.col("id").alias("_id"), *leading, "internalId", "description", "duration",
+        "publishedAt", "image_url", "views",
+        F.col("watch_next").cast(T.ArrayType(WATCH_NEXT_ELEMENT)).alias("watch_next"), "tags", *trailing)
     return full if wanted is None else full.select(*[c for c in full.columns if c in wanted])
 
 

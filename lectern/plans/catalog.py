@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lectern.functions.cards import card_columns
 from lectern.operators import catalog as cat
 from lectern.operators import search
+from lectern.schema import EXPORT_COLUMNS
 from lectern.session import fresh_work_path
-from lectern.sources import documents
-from lectern.sources.tables import read_exports
-
+from lectern.sources import csv_exports, documents
+from lectern.sources.tables import Exports, read_exports
 
 log = logging.getLogger("lectern")
 
@@ -44,12 +44,43 @@ def build_catalog(spark: SparkSession, data_dir: str, out_path: str | None = Non
     collection, and changed exports give the new one. Without ``out_path`` a fresh folder under the checkpoint
     folder is used.
     """
+    return _store_build(spark, read_exports(spark, data_dir), out_path)
+
+
+def build_catalog_from_csv(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                           options: dict[str, str] | None = None) -> DataFrame:
+    """As :func:`build_catalog`, straight from ``talks.csv``, ``details.csv`` and so on in ``data_dir``.
+
+    Columns are bound by header name. Of the talks file only ``id`` is required and every other
+    column becomes a field of the documents. Quoted fields may hold line breaks; ``options`` go
+    to the CSV readers.
+    """
+    paths = {table: f"{data_dir.rstrip('/')}/{table}.csv" for table in EXPORT_COLUMNS}
+    exports = csv_exports.read_csv_exports(spark, paths, **{"multiLine": "true", **(options or {})})
+    return _store_build(spark, exports, out_path)
+
+
+def _store_build(spark: SparkSession, exports: Exports, out_path: str | None) -> DataFrame:
+    """Report the talk rows, build and store the catalog, and read it back."""
     target = out_path or fresh_work_path(spark, "catalog")
-    exports = read_exports(spark, data_dir)
     counts = cat.export_row_counts(exports.talks).first()
     log.info("talk export: %d rows, %d with a key", counts["rows"], counts["keyed_rows"])
-    documents.write_catalog(cat.build_catalog(exports), target)
-    return documents.read_catalog(spark, target)
+    built = cat.build_catalog(exports)
+    documents.write_catalog(built, target)
+    return documents.read_catalog(spark, target, schema=built.schema)
+
+
+def store_catalog_with_options(spark: SparkSession, data_dir: str, fmt: str = "orc",
+                               destination: str | None = None,
+                               options: dict[str, str] | None = None) -> DataFrame:
+    """Write the catalog in a format and with options of the caller's choice, and read it back.
+
+    By default it goes to a new folder as ORC with zlib compression.
+    """
+    target = destination or fresh_work_path(spark, "catalog-copy")
+    built = catalog_from_exports(spark, data_dir)
+    documents.save_documents(built, fmt, target, {"compression": "zlib"} if options is None else options)
+    return spark.read.schema(built.schema).format(fmt).load(target)
 
 
 def build_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def requests_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.decode_watch_next_requests(read_table(spark, data_dir, WATCH_NEXT_LOG), to_answer=True)
 
 
-def exports_store(spark: SparkSession, data_dir: str) -> store.AnswerStore:
+def _exports_store(spark: SparkSession, data_dir: str) -> store.AnswerStore:
     """The catalog built from the exports, stored once for all lookups of a job."""
     return store.build_answer_store(catalog_from_exports(spark, data_dir), fresh_work_path(spark, "answer-store"))
 
@@ -46,7 +46,7 @@ def exports_store(spark: SparkSession, data_dir: str) -> store.AnswerStore:
 def tag_responses(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
     """Every tag-search request's status, talk ids and response body, stored as a table."""
     path = bodies_path or fresh_work_path(spark, "tag-responses")
-    responses = store.tag_responses(exports_store(spark, data_dir), decode_tag_requests(spark, data_dir))
+    responses = store.tag_responses(_exports_store(spark, data_dir), decode_tag_requests(spark, data_dir))
     write_once(responses, path)
     return spark.read.schema(responses.schema).parquet(path)
 
@@ -109,7 +109,7 @@ def tag_answer_cache(spark: SparkSession, data_dir: str, out_path: str | None =
     (see :mod:`lectern.sources.lookup`), so that a repeated request needs no search.
     """
     path = out_path or fresh_work_path(spark, "tag-answer-cache")
-    pages = store.finished_pages(exports_store(spark, data_dir), store.asked_pages(decode_tag_requests(spark, data_dir)))
+    pages = store.finished_pages(_exports_store(spark, data_dir), store.asked_pages(decode_tag_requests(spark, data_dir)))
     cache = pages.select(*store.PAGE_KEYS, "requests", F.size("ids").cast("bigint").alias("talks"), "body")
     write_lookup(cache, path, store.PAGE_KEYS)
     return read_lookup(spark, path, cache.schema)

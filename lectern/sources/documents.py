@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, READ_MODEL_COLUMNS
-from lectern.sources.publish import latest_version, publish_version
+from lectern.schema import CATALOG_SCHEMA, READ_MODEL_COLUMNS
+from lectern.sources.publish import latest_version, publish_version, versions
 
 
 def write_catalog(catalog: DataFrame, path: str, files: int | None = None) -> str:
@@ -34,14 +35,24 @@ def write_json_documents(catalog: DataFrame, path: str) -> str:
     return publish_version(catalog, path, lambda w, p: w.option("compression", "none").json(p))
 
 
-def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest version of a stored collection through the declared catalog schema.
+def save_documents(catalog: DataFrame, fmt: str, destination: str | None = None,
+                   options: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
+    """Write the catalog through any Spark data source, such as a document store's connector.
+
+    ``options`` reach the source exactly as given; ``destination`` is its path, where it has one.
+    """
+    catalog.write.format(fmt).options(**(options or {})).mode(mode).save(destination)
+
+
+def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", version: int | None = None,
+                 schema: T.StructType = CATALOG_SCHEMA) -> DataFrame:
+    """Read the newest version of a stored collection, or an earlier one, through a declared schema.
 
     Fields a JSON document leaves out read as NULL; extra stored fields are
-    dropped. Only the catalog columns come back, in catalog order.
+    dropped. Only the schema's columns come back, in its order.
     """
-    df = spark.read.schema(CATALOG_SCHEMA).format(fmt).load(latest_version(spark, path))
-    return df.select(*CATALOG_COLUMNS)
+    folder = latest_version(spark, path) if version is None else versions(spark, path)[version]
+    return spark.read.schema(schema).format(fmt).load(folder).select(*schema.fieldNames())
 
 
 def read_model(stored: DataFrame) -> DataFrame:

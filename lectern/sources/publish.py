@@ -1,13 +1,14 @@
 """Writing outputs so that readers only ever see whole copies.
 
-Rows are first written to a new hidden folder beside the target, which readers
-skip, and the finished folder is renamed to the target in one step. A write that
-stops midway therefore never shows any of its files. Nothing is removed or replaced.
-
-:func:`write_once` suits outputs named after their input, such as a stream's
-batches: a target that exists already is left as it is. :func:`publish_version`
-suits outputs that are rebuilt from changing input: each write becomes a new
-version under the path, and :func:`latest_version` tells readers which to read.
+:func:`publish_version` suits outputs that are rebuilt or grow by whole parts. Rows are written
+to a new folder of their own, and then one small file, the commit, names that folder. Readers
+find versions through their commits only, so a write that stops at any point is never seen
+and can simply be repeated. Nothing is renamed, removed or replaced, which also holds on object
+stores, where a folder can only be copied file by file. Versions are numbered; the highest
+is current and earlier ones stay readable.
+
+:func:`write_once` suits single tables that any reader opens by their path: rows are written
+beside the target and the finished folder is renamed to it. Use it where renames are one step.
 """
 
 from __future__ import annotations
@@ -20,13 +21,20 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 # Hidden from plain readers of the path, which would otherwise mix all versions.
 VERSIONS = "_versions"
+COMMITS = f"{VERSIONS}/commits"
+
+Write = Callable[[DataFrameWriter, str], None]
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    files, target = _file_system(spark, path)
+    return files.exists(target)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -34,61 +42,91 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def write_once(df: DataFrame, path: str,
-               write: Callable[[DataFrameWriter, str], None] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a committed copy is already there.
+def publish_version(df: DataFrame, path: str, write: Write | None = None) -> str:
+    """Write ``df`` as the newest version under ``path`` and return that version's folder.
 
-    ``write`` receives the append-mode writer and the path (Parquet by
-    default). Returns True when rows were written.
+    ``write`` receives the writer and the folder (Parquet by default). Of two writers at the
+    same moment one fails instead of replacing the other's version.
     """
-    if is_committed(df.sparkSession, path):
-        return False
-    _write_and_rename(df, path, write)
-    return True
+    folder = _write_version(df, path, write)
+    _commit(df.sparkSession, path, _next_number(df.sparkSession, path), folder, replace=False)
+    return folder
 
 
-def publish_version(df: DataFrame, path: str,
-                    write: Callable[[DataFrameWriter, str], None] | None = None) -> str:
-    """Write ``df`` as the newest version under ``path`` and return that version's folder.
+def publish_numbered(df: DataFrame, path: str, number: int, write: Write | None = None) -> bool:
+    """Write ``df`` as version ``number`` unless that version exists; True when rows were written.
 
-    Of two writers at the same moment one fails instead of replacing the other's version.
+    For outputs named after their input, such as a stream's batches, which one writer repeats
+    until they are committed.
     """
-    numbers = _versions(df.sparkSession, path)
-    target = _version_path(path, max(numbers, default=0) + 1)
-    _write_and_rename(df, target, write)
-    return target
+    if number in versions(df.sparkSession, path):
+        return False
+    _commit(df.sparkSession, path, number, _write_version(df, path, write), replace=True)
+    return True
 
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The folder of the newest version under ``path``; ``path`` itself when it has no versions."""
-    numbers = _versions(spark, path)
-    return _version_path(path, max(numbers)) if numbers else path
+def restore_version(spark: SparkSession, path: str, number: int) -> None:
+    """Make an earlier version current again, as a new version with the same files."""
+    _commit(spark, path, _next_number(spark, path), versions(spark, path)[number], replace=False)
 
 
-def _version_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/{VERSIONS}/v{number}"
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every committed version under ``path``, by number."""
+    if not path_exists(spark, _under(path, COMMITS)):
+        return {}
+    commits = (spark.read.text(_under(path, COMMITS), wholetext=True)
+               .select("_metadata.file_name", "value").collect())
+    # A commit that was cut off while being written lacks its line end.
+    return {int(r["file_name"]): _under(path, f"{VERSIONS}/{r['value'].strip()}")
+            for r in commits if r["value"].endswith("\n")}
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    folder = f"{path.rstrip('/')}/{VERSIONS}"
-    if not path_exists(spark, folder):
-        return []
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    listed = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
-    names = [status.getPath().getName() for status in listed]
-    return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the current version under ``path``; ``path`` itself when it has no versions."""
+    found = versions(spark, path)
+    return found[max(found)] if found else path
+
 
+def write_once(df: DataFrame, path: str, write: Write | None = None) -> bool:
+    """Write ``df`` to ``path`` unless a committed copy is already there.
 
-def _write_and_rename(df: DataFrame, path: str, write) -> None:
-    spark = df.sparkSession
+    ``write`` is as for :func:`publish_version`. Returns True when rows were written.
+    """
+    if is_committed(df.sparkSession, path):
+        return False
     parent, _, name = path.rstrip("/").rpartition("/")
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex}-{name.replace('=', '-')}"
-    writer = df.write.mode("errorifexists")
-    if write is None:
-        writer.parquet(attempt)
-    else:
-        write(writer, attempt)
-    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
-    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.exists(target) or not files.rename(source, target):
+    _write(df, attempt, write)
+    files, target = _file_system(df.sparkSession, path)
+    if files.exists(target) or not files.rename(_file_system(df.sparkSession, attempt)[1], target):
         raise FileExistsError(f"{path} holds another output")
+    return True
+
+
+def _under(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}/{name}"
+
+
+def _write(df: DataFrame, folder: str, write: Write | None) -> None:
+    (write or (lambda writer, target: writer.parquet(target)))(df.write.mode("errorifexists"), folder)
+
+
+def _write_version(df: DataFrame, path: str, write: Write | None) -> str:
+    folder = _under(path, f"{VERSIONS}/rows-{uuid.uuid4().hex}")
+    _write(df, folder, write)
+    return folder
+
+
+def _next_number(spark: SparkSession, path: str) -> int:
+    files, commits = _file_system(spark, _under(path, COMMITS))
+    names = [s.getPath().getName() for s in files.listStatus(commits)] if files.exists(commits) else []
+    return max((int(n) for n in names if n.isdigit()), default=0) + 1
+
+
+def _commit(spark: SparkSession, path: str, number: int, folder: str, replace: bool) -> None:
+    files, target = _file_system(spark, _under(path, f"{COMMITS}/{number}"))
+    if not replace and files.exists(target):
+        raise FileExistsError(f"{path} has a version {number} already")
+    out = files.create(target, replace)
+    out.write(bytearray(f"{folder.rpartition('/')[2]}\n".encode()))
+    out.close()

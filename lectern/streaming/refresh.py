@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_documents_for
-from lectern.schema import CATALOG_COLUMNS, EXPORT_COLUMNS
+from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, EXPORT_COLUMNS
 from lectern.session import checkpoint_root
 from lectern.sources import documents
-from lectern.sources.publish import write_once
+from lectern.sources.publish import publish_numbered
 from lectern.sources.tables import exports_from_frames, with_details_key
+from lectern.streaming.sinks import read_batches
 
 UPDATE_COLUMN = "batch_id"
 
@@ -87,7 +88,7 @@ def start_catalog_refresh(spark: SparkSession, sources: dict[str, str],
         checkpoint_root(spark)
         ids = talks_touched(spark, batch, export_paths["details"]).checkpoint(eager=True)
         docs = documents_for(spark, export_paths, ids)
-        write_once(docs, f"{updates_path}/{UPDATE_COLUMN}={batch_id}")
+        publish_numbered(docs.withColumn(UPDATE_COLUMN, F.lit(batch_id).cast("long")), updates_path, batch_id)
 
     writer = landed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -97,8 +98,9 @@ def start_catalog_refresh(spark: SparkSession, sources: dict[str, str],
 
 def refreshed_collection(spark: SparkSession, stored: DataFrame, updates_path: str) -> DataFrame:
     """The stored collection with the newest refreshed document per ``_id`` applied."""
-    base = stored.select(*CATALOG_COLUMNS, F.lit(-1).cast("int").alias(UPDATE_COLUMN))
-    updates = spark.read.parquet(updates_path).select(*CATALOG_COLUMNS, UPDATE_COLUMN)
+    base = stored.select(*CATALOG_COLUMNS, F.lit(-1).cast("long").alias(UPDATE_COLUMN))
+    schema = T.StructType([*CATALOG_SCHEMA.fields, T.StructField(UPDATE_COLUMN, T.LongType())])
+    updates = read_batches(spark, updates_path, schema)
     versions = base.unionByName(updates)
     newest = versions.groupBy("_id").agg(
         F.max_by(F.struct(*CATALOG_COLUMNS), F.col(UPDATE_COLUMN)).alias("__doc"))
