@@ -18,7 +18,7 @@ from lectern.functions.counts import leading_integer
 from lectern.operators.components import connected_components
 from lectern.operators.joins import hot_keys, join_known_hot_keys, join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
-from lectern.session import checkpoint_root
+from lectern.session import checkpoint_root, fresh_work_path
 
 
 def keyed_edges(related: DataFrame) -> DataFrame:
@@ -167,3 +167,28 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     return ranks.select("node", "rank")
+
+
+def links_from(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, links``: the fewest edges on any path from a ``start`` node to each node reached.
+
+    ``start`` has a ``node`` column and ``edges`` have ``src, dst``. Works outward step by step, for
+    as many steps as the longest shortest path has. Each step stores the nodes it reaches first
+    in a folder of its own, so that lost executors cost one step and the plan stays small.
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    edges = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint()
+    path = fresh_work_path(spark, "reached")
+
+    def reached(step: str) -> DataFrame:
+        return spark.read.schema("node string").parquet(f"{path}/links={step}")
+
+    start.select("node").filter("node IS NOT NULL").distinct().write.parquet(f"{path}/links=0")
+    step = 0
+    while not reached(str(step)).isEmpty():
+        ahead = edges.join(reached(str(step)).withColumnRenamed("node", "src"), "src", "left_semi")
+        (ahead.select(F.col("dst").alias("node")).distinct().join(reached("*"), "node", "left_anti")
+         .write.parquet(f"{path}/links={step + 1}"))
+        step += 1
+    return spark.read.schema("node string, links long").parquet(path)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.operators import changes
 from lectern.operators.search import explode_watch_next
@@ -10,6 +13,7 @@ from lectern.plans.catalog import catalog_from_exports
 from lectern.schema import CATALOG_COLUMNS
 from lectern.session import fresh_work_path
 from lectern.sources import documents
+from lectern.sources.publish import versions
 from lectern.sources.tables import read_table
 
 STORED = "stored_talks"
@@ -34,8 +38,7 @@ def explode_stored_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_collection(stored: DataFrame, catalog: DataFrame, out_path: str) -> None:
     """Write ``stored`` with every document of ``catalog`` replacing its ``_id`` to ``out_path``.
 
-    ``out_path`` must differ from the folder ``stored`` is read from: the
-    merged plan reads the old collection while writing the new one.
+    Into a versioned collection this adds a version; ``stored`` may be an earlier one.
     """
     documents.write_catalog(documents.upsert_documents(stored, catalog), out_path)
 
@@ -91,3 +94,17 @@ def write_catalog_documents(spark: SparkSession, data_dir: str,
     documents.write_catalog(catalog, parquet_target)
     return documents.read_catalog(spark, json_target, fmt="json")
 
+
+def publish_catalog_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The stored collection and its refresh published one after the other, both read back.
+
+    Version 1 is the collection as it was, version 2 has a fresh build merged in and is
+    current. A publication that stops midway changes nothing for readers.
+    """
+    target = path or fresh_work_path(spark, "published")
+    documents.write_catalog(stored_collection(spark, data_dir), target)
+    merge_into_collection(documents.read_catalog(spark, target), catalog_from_exports(spark, data_dir), target)
+    numbers = sorted(versions(spark, target))
+    published = [documents.read_catalog(spark, target, version=n).select(
+        F.lit(n).cast("bigint").alias("version"), F.lit(n == numbers[-1]).alias("is_current"), "*") for n in numbers]
+    return reduce(DataFrame.unionByName, published)

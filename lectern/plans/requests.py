@@ -11,6 +11,7 @@ from lectern.operators import answer_store as store
 from lectern.operators import request_reports as reports
 from lectern.operators import requests as answers
 from lectern.plans.catalog import TAGGED, WATCH_NEXT, catalog_from_exports
+from lectern.operators.archive import archive_requests, read_archive
 from lectern.operators.catalog import build_documents_for
 from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, WATCH_NEXT_FIELDS
 from lectern.session import fresh_work_path
@@ -189,3 +190,14 @@ def unknown_watch_next_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_requested_talks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The talks most asked for watch-next, with the size of their answers."""
     return reports.top_requested_talks(resolved_watch_next(spark, data_dir), k)
+
+
+def archive_request_logs(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Both request logs archived by day, each request once, and the archive read back.
+
+    Run it again with the same ``archive_path`` to add what has arrived since.
+    """
+    path = archive_path or fresh_work_path(spark, "request-archive")
+    for name in (TAG_LOG, WATCH_NEXT_LOG):
+        archive_requests(read_table(spark, data_dir, name), name, path)
+    return read_archive(spark, path)
