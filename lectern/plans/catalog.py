@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lectern.functions.cards import card_columns
 from lectern.operators import catalog as cat
 from lectern.operators import search
+from lectern.operators.requests import settle
 from lectern.schema import EXPORT_COLUMNS
 from lectern.session import fresh_work_path
 from lectern.sources import csv_exports, documents
@@ -88,17 +89,25 @@ def build_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.export_row_counts(read_exports(spark, data_dir).talks)
 
 
-def tagged_catalog(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
-    """Catalog documents of the talks whose tag rows name ``tag`` (the filter reaches the scan)."""
+def tag_page(spark: SparkSession, data_dir: str, tag: str, page: int, doc_per_page: int) -> DataFrame:
+    """One page of whole documents carrying ``tag``, with their ``position``.
+
+    The page is found among the tag's talk ids alone; only its few documents are built.
+    """
+    if not isinstance(tag, str):
+        raise TypeError("tag must be a string")
     exports = read_exports(spark, data_dir)
-    ids = exports.tags.filter(F.col("tag") == F.lit(tag)).select("id")
-    return cat.build_documents_for(exports, ids)
+    ids = (exports.tags.filter(F.col("tag") == F.lit(tag)).select("id").distinct()
+           .join(exports.talks.select("id"), "id", "left_semi"))
+    found = settle(search.paginate(ids, page, doc_per_page, order="id"))
+    docs = cat.build_documents_for(exports, found)
+    return found.withColumnRenamed("id", "_id").join(docs, "_id").select("position", *docs.columns)
 
 
 def talks_by_tag(spark: SparkSession, data_dir: str, tag: str = "education",
                  page: int = 3, doc_per_page: int = 10) -> DataFrame:
-    """One page of whole catalog documents carrying ``tag``; only the tag's talks are built."""
-    return search.talks_by_tag(tagged_catalog(spark, data_dir, tag), tag, page, doc_per_page)
+    """One page of whole catalog documents carrying ``tag``."""
+    return tag_page(spark, data_dir, tag, page, doc_per_page)
 
 
 def watch_next_by_id(spark: SparkSession, data_dir: str, talk_id: str = "1") -> DataFrame:
@@ -124,8 +133,7 @@ def talk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def education_feed_cards(spark: SparkSession, data_dir: str, tag: str = "education",
                          page: int = 1, doc_per_page: int = search.CLIENT_PAGE_SIZE) -> DataFrame:
     """The app's home feed: one page of a tag as talk cards."""
-    found = search.talks_by_tag(tagged_catalog(spark, data_dir, tag), tag, page, doc_per_page)
-    return found.select("position", *card_columns())
+    return tag_page(spark, data_dir, tag, page, doc_per_page).select("position", *card_columns())
 
 
 def tag_page_index(spark: SparkSession, data_dir: str,

@@ -76,6 +76,13 @@ def resolved_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.resolve_watch_next_requests(asked_catalog(spark, data_dir, decoded), decoded)
 
 
+def watch_next_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch-next requests with their final status, found from talk ids without building any list."""
+    known = read_exports(spark, data_dir).talks.filter("id IS NOT NULL").select(
+        F.col("id").alias("__key"), F.lit(None).cast("string").alias("watch_next"), F.lit(True).alias("__found")).distinct()
+    return answers.resolve_from_lists(answers.settle(requests_to_answer(spark, data_dir)), known)
+
+
 def watch_next_responses(spark: SparkSession, data_dir: str, bodies_path: str | None = None) -> DataFrame:
     """Every watch-next request's status, ranked list and response body, stored as a table."""
     path = bodies_path or fresh_work_path(spark, "watch-next-responses")
@@ -160,7 +167,7 @@ def redelivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily answered, rejected and not-found counts in both logs."""
     tags = decode_tag_requests(spark, data_dir)
-    watch = resolved_watch_next(spark, data_dir)
+    watch = watch_next_statuses(spark, data_dir)
     return reports.daily_status_counts(tags, TAG_LOG).unionByName(
         reports.daily_status_counts(watch, WATCH_NEXT_LOG))
 
@@ -184,7 +191,7 @@ def repeated_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_watch_next_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talk keys asked for watch-next that the catalog lacks."""
-    return reports.unknown_watch_next_ids(resolved_watch_next(spark, data_dir))
+    return reports.unknown_watch_next_ids(watch_next_statuses(spark, data_dir))
 
 
 def top_requested_talks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
