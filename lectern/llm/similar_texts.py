@@ -14,7 +14,8 @@ The join avoids comparing most pairs by how sets relate to each other:
 * A set highly similar to another inherits its answers. Sets in a long list are first
   compared with a few leaders only; sets that this puts in one group are never
   compared with each other, so a large group of near-copies costs no pair of all its
-  members. Pairs in long lists that are not in one group by then are all compared.
+  members. A set left outside such a group is compared with the group as a whole, in blocks
+  of members, and joins it by any one link; other pairs in long lists are all compared.
 
 Sets are 64-bit hashes of shingles, so results are exact up to hash collisions.
 
@@ -46,18 +47,19 @@ SIMILARITY = 80
 PIECE_BYTES = 2 << 20
 # A shingle is frequent when more than one in this many texts of a stretch has it. Per stretch
 # of texts at most (shingles per text x this) are, so the list does not grow with the corpus.
-FREQUENT_ONE_IN = 2000
+FREQUENT_ONE_IN = 10_000
 STRETCH_SHINGLES = 6_000_000
 
 POSTINGS_PER_TASK = 500_000
 
-# Lists of more sets than this are searched in three steps: with a few leaders, then with
-# more for sets outside the groups found, then in full for pairs still in different groups.
+# Lists of more sets than this are searched in two steps: with a few leaders, then in full
+# for sets that this leaves in different groups.
 LONG_LIST = 32
-FIRST_LEADERS = range(12)
-MORE_LEADERS = range(12, 76)
+LEADERS = range(12)
 POSTING = ["shingle", "previous", "set_key", "n", "position"]
 BLOCK_PAIRS = 1 << 20
+# Shingles of the sets of a group that are compared at a time.
+BLOCK_SHINGLES = 16_384
 
 # Hashes below this, a fifth of all, are in a set's sample.
 SAMPLED_BELOW = np.uint64(2**64 // 5)
@@ -237,26 +239,35 @@ def pairs_with_leaders(entries: np.ndarray, turns: range) -> pa.RecordBatch:
 
 
 def pairs_across_groups(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that share a list, may be linked and are not in one group yet."""
-    found, size = [], 0
+    """What is left to compare in each list: ``a, b`` for two sets, ``a, label`` for a set and a group.
+
+    The group is the list's largest one; a set outside it is compared with all its members later,
+    without a pair for each. Only sets that may link with one of them by size and position count.
+    """
+    found, near = [], []
     for start, length in zip(*_lists(entries), strict=True):
         part = entries[start:start + length]
         groups, counts = np.unique(part["label"], return_counts=True)
         if len(groups) == 1:
             continue
-        largest = groups[np.argmax(counts)]
-        rest = part[part["label"] != largest]
-        rows = max(1, BLOCK_PAIRS // length)
-        for block in (rest[i:i + rows] for i in range(0, len(rest), rows)):
-            x, y = np.repeat(block, length), np.tile(part, len(block))
-            once = (y["label"] == largest) | (x["set_key"] < y["set_key"])
-            keep = once & _linkable(x, y) & ~_listed_before(x, y)
-            found.append((x["set_key"][keep], y["set_key"][keep]))
-            size += int(keep.sum())
-            if size > BLOCK_PAIRS:
-                yield _distinct_pairs(found)
-                found, size = [], 0
-    yield _distinct_pairs(found)
+        inside = part["label"] == groups[np.argmax(counts)]
+        rest, largest = part[~inside], part[inside]
+        for one in (rest, largest):
+            rows = max(1, BLOCK_PAIRS // max(1, len(one)))
+            for block in (rest[i:i + rows] for i in range(0, len(rest), rows)):
+                x, y = np.repeat(block, len(one)), np.tile(one, len(block))
+                keep = _linkable(x, y) & ~_listed_before(x, y)
+                if one is largest:
+                    chosen = np.unique(x["set_key"][keep])
+                    near.append((chosen, np.full(len(chosen), largest["label"][0])))
+                else:
+                    keep &= x["set_key"] < y["set_key"]
+                    found.append((x["set_key"][keep], y["set_key"][keep]))
+    pairs = _distinct_pairs(found)
+    yield pa.record_batch([*pairs.columns, pa.nulls(len(pairs), pa.int64())], ["a", "b", "label"])
+    if near:
+        near = np.unique(np.stack([np.concatenate(side) for side in zip(*near, strict=True)], 1), axis=0)
+        yield pa.record_batch([near[:, 0].copy(), pa.nulls(len(near), pa.int64()), near[:, 1].copy()], ["a", "b", "label"])
 
 
 def first_candidates(postings: DataFrame, tasks: int) -> DataFrame:
@@ -268,7 +279,7 @@ def first_candidates(postings: DataFrame, tasks: int) -> DataFrame:
         entries = _entries(batches, POSTING)
         lengths = _lists(entries)[1]
         long = np.repeat(lengths > LONG_LIST, lengths)
-        for pairs in (pairs_in_lists(entries[~long]), pairs_with_leaders(entries[long], FIRST_LEADERS)):
+        for pairs in (pairs_in_lists(entries[~long]), pairs_with_leaders(entries[long], LEADERS)):
             yield pa.record_batch([*pairs.columns, *[pa.nulls(len(pairs), pa.int64())] * 5], ["a", "b", *POSTING])
         left = entries[long]
         yield pa.record_batch([*[pa.nulls(len(left), pa.int64())] * 2, *[left[f].copy() for f in POSTING]],
@@ -278,16 +289,60 @@ def first_candidates(postings: DataFrame, tasks: int) -> DataFrame:
         search, "a long, b long, " + ", ".join(f"{f} long" for f in POSTING))
 
 
-def open_candidates(entries: DataFrame, groups: DataFrame, tasks: int, search) -> DataFrame:
-    """Pairs ``a, b`` that ``search`` finds in long lists, whose sets are in different ``groups``."""
+def open_candidates(entries: DataFrame, groups: DataFrame, tasks: int) -> DataFrame:
+    """What :func:`pairs_across_groups` finds in long lists, given the ``groups`` so far."""
     fields = [*POSTING, "label"]
 
     def find(batches):
-        yield from search(_entries(batches, fields))
+        yield from pairs_across_groups(_entries(batches, fields))
 
     labelled = entries.join(groups.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
         "label", F.coalesce("component", "set_key"))
-    return labelled.select(*fields).repartition(tasks, "shingle").mapInArrow(find, "a long, b long").distinct()
+    return (labelled.select(*fields).repartition(tasks, "shingle")
+            .mapInArrow(find, "a long, b long, label long").distinct())
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Each label's sets in blocks of about ``BLOCK_SHINGLES``: ``label, blocks, block, sets``."""
+    sizes = rows.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    return (join_splitting_hot_keys(rows, sizes, "label")
+            .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+            .groupBy("label", "blocks", "block").agg(F.collect_list(F.struct("set_key", "text")).alias("sets")))
+
+
+def links_to_groups(near: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the sets ``a`` of ``near`` and members of the groups named beside them.
+
+    A set joins a group by any one link, so a block of members gives each set one link at most.
+    """
+    def find(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = np.array([m["set_key"] for m in row["members"]])
+                members = shingle_sets([m["text"] for m in row["members"]])
+                outside = shingle_sets([m["text"] for m in row["sets"]])
+                sizes = np.array([len(m) for m in members])
+                starts, listed = np.cumsum(sizes) - sizes, np.concatenate(members)
+                links = []
+                for one, shingles in zip(row["sets"], outside, strict=True):
+                    at = np.minimum(np.searchsorted(shingles, listed), len(shingles) - 1)
+                    shared = np.add.reduceat((shingles[at] == listed).astype(np.int64), starts)
+                    linked = np.flatnonzero(100 * shared >= SIMILARITY * (len(shingles) + sizes - shared))
+                    links += [(one["set_key"], int(keys[m])) for m in linked[:1]]
+                yield pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    near = stored(near, "near-groups")
+    texts = sets.select("set_key", "text", "n")
+    labels = near.select("label").distinct()
+    members = in_blocks(groups.select(F.col("node").alias("set_key"), F.col("component").alias("label"))
+                        .join(labels, "label", "left_semi").join(texts, "set_key")).withColumnRenamed("sets", "members")
+    members = stored(members, "group-blocks")
+    counts = members.select("label", F.col("blocks").alias("member_blocks")).distinct()
+    outside = in_blocks(near.withColumnRenamed("a", "set_key").join(texts, "set_key")).select("label", "sets")
+    # Every block of members has a key of its own, so a large group is spread over many tasks.
+    spread = outside.join(counts, "label").select(
+        "label", "sets", F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("block"))
+    return spread.join(members.drop("blocks"), ["label", "block"]).select("sets", "members").mapInArrow(find, "a long, b long")
 
 
 def with_samples(sets: DataFrame) -> DataFrame:
@@ -365,10 +420,10 @@ def group_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
     sets = stored(with_samples(texts_among(docs, wanted).join(wanted, "text_key").dropDuplicates(["set_key"])),
                   "candidate-texts")
     groups = _grouped(compare_sets(pairs, sets))
-    for search in (lambda found: [pairs_with_leaders(found, MORE_LEADERS)], pairs_across_groups):
-        more = compare_sets(open_candidates(entries, groups, tasks, search), sets)
-        groups = _grouped(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    return groups
+    left = stored(open_candidates(entries, groups, tasks), "open-candidates")
+    links = compare_sets(left.filter("b IS NOT NULL").select("a", "b"), sets).union(
+        links_to_groups(left.filter("b IS NULL").select("a", "label"), groups, sets))
+    return _grouped(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
 def _grouped(links: DataFrame) -> DataFrame:
