@@ -417,7 +417,8 @@ def group_sets(docs: DataFrame, summary: DataFrame) -> DataFrame:
     members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).union(entries.select("set_key"))
     wanted = stored(texts.join(members.distinct(), "set_key", "left_semi").groupBy("set_key")
                     .agg(F.min("text_key").alias("text_key")), "wanted-texts")
-    sets = stored(with_samples(texts_among(docs, wanted).join(wanted, "text_key").dropDuplicates(["set_key"])),
+    # A wanted set has one text key, so the join's partitioning serves to drop repeated texts too.
+    sets = stored(with_samples(texts_among(docs, wanted).join(wanted, "text_key").dropDuplicates(["text_key"])),
                   "candidate-texts")
     groups = _grouped(compare_sets(pairs, sets))
     left = stored(open_candidates(entries, groups, tasks), "open-candidates")
