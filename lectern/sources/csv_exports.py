@@ -33,25 +33,25 @@ DIALECT_OF = {
 }
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, table: str, keep_order: bool = False, **options) -> DataFrame:
     """Read one export in its dialect, check its required columns, and order them as declared.
 
-    Extra columns pass through by name after the declared ones; an export that lacks some of
-    the declared ones keeps its own order. ``options`` override the dialect's reader options.
+    Extra columns pass through by name after the declared ones, or all columns stay in file
+    order with ``keep_order``. ``options`` override the dialect's reader options.
     """
     df = spark.read.options(**DIALECT_OF[table]).options(**options).csv(path)
     if table == "details":
         df = with_details_key(df)
     require_columns(df, REQUIRED_COLUMNS[table], table)
-    declared = EXPORT_COLUMNS[table]
-    if not set(declared) <= set(df.columns):
+    if keep_order:
         return df
+    declared = [c for c in EXPORT_COLUMNS[table] if c in df.columns]
     return df.select(*declared, *[c for c in df.columns if c not in declared])
 
 
 def read_csv_exports(spark: SparkSession, paths: dict[str, str], **options) -> Exports:
     """The five exports from CSV paths keyed by table name; ``options`` go to every reader."""
-    return exports_from_frames(*(read_csv_export(spark, paths[t], t, **options) for t in
+    return exports_from_frames(*(read_csv_export(spark, paths[t], t, keep_order=True, **options) for t in
                                  ("talks", "details", "images", "related_videos", "tags")))
 
 

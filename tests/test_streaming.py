@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import requests as answers
 from lectern.operators.catalog import build_catalog
+from lectern.operators.search import tag_rank_table
 from lectern.sources.tables import exports_from_frames
 from lectern.streaming import requests as request_streams
 from lectern.streaming import views as view_streams
@@ -72,7 +73,9 @@ def test_tag_answers_exactly_once_across_restart(spark, scratch_dir, catalog):
                                       files_per_batch=1).awaitTermination()
     streamed = read_batches(spark, out, request_streams.TAG_ANSWER_SCHEMA)
     log = spark.createDataFrame(all_rows(TAG_FILES), request_streams.LOG_SCHEMA)
-    batch = answers.answer_tag_requests(catalog, answers.decode_tag_requests(log))
+    ranks = tag_rank_table(catalog).cache()
+    sizes = ranks.groupBy("tag").agg(F.max("tag_talks").alias("tag_talks"))
+    batch = answers.answer_from_index(answers.settle(answers.decode_tag_requests(log)), ranks, sizes)
     assert sorted(map(normalize, streamed.collect())) == sorted(map(normalize, batch.collect()))
     assert streamed.filter(F.col("request_id") == 3).count() == 2   # talks 11 and 12, once
 
