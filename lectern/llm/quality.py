@@ -7,11 +7,13 @@ alone, weighs the passages; and the weighted sum is scored.
 
 A passage is encoded by how its characters follow each other (letters, capitals,
 digits, separators, symbols) and by how its words repeat, so no vocabulary or
-language is built in. Texts are read whole: passages have ``PASSAGE_WORDS``
-words, and more where a text would have over ``MAX_PASSAGES`` of them.
+language is built in. Texts are read whole, however many passages of
+``PASSAGE_WORDS`` words they have: texts over ``SLICE`` characters are read slice by
+slice, with a running attention sum.
 
 The model is fitted on at most ``TRAINING_ROWS`` labelled documents, chosen by a
-hash of their id. Only the text enters a score.
+hash of their id, and at most ``TRAINING_PASSAGES`` evenly spaced passages of each;
+texts over ``SLICE`` characters are no examples. Only the text enters a score.
 
 Defined results: NULL, empty and blank texts are scored as one passage without
 words; rows repeated with the same text get the same score; labels that are NULL
@@ -31,8 +33,9 @@ from lectern.llm.batches import pieces
 from lectern.sources.tables import read_table
 
 PASSAGE_WORDS = 64
-MAX_PASSAGES = 32
+SLICE = 1 << 20
 TRAINING_ROWS = 6000
+TRAINING_PASSAGES = 64
 KEEP_SCORE = 0.3
 
 PIECE_BYTES = 4 << 20
@@ -57,7 +60,7 @@ WORD_CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of the texts, and each text's number of passages."""
-    # A line end after each text keeps neighbours apart and gives blank texts a passage.
+    # A line end after each text gives blank texts a passage.
     raw = [(t or "").encode() + b"\n" for t in texts]
     sizes = np.array([len(r) for r in raw], np.int64)
     data = np.frombuffer(b"".join(raw), np.uint8)
@@ -69,11 +72,10 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     first_word = np.searchsorted(begins, text_starts)
     n_words = np.diff(np.append(first_word, len(begins)))
-    per_passage = np.maximum(PASSAGE_WORDS, -(-n_words // MAX_PASSAGES))
-    n_passages = np.maximum(1, -(-n_words // per_passage))
+    n_passages = np.maximum(1, -(-n_words // PASSAGE_WORDS))
     first_passage = np.cumsum(n_passages) - n_passages
     text_of = np.repeat(np.arange(len(texts)), n_words)
-    passage = first_passage[text_of] + (np.arange(len(begins)) - first_word[text_of]) // per_passage[text_of]
+    passage = first_passage[text_of] + (np.arange(len(begins)) - first_word[text_of]) // PASSAGE_WORDS
     total = int(n_passages.sum())
 
     # Every byte belongs to the passage of the last word begun in its text, or to the first.
@@ -83,6 +85,7 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(np.append(edges[order], len(data)))
     owner = np.repeat(owners[order].astype(np.int32), lengths)
     code = owner[:-1] * (WIDTH * WIDTH) + kinds[:-1] * WIDTH + kinds[1:]
+    code = np.delete(code, text_starts[1:] - 1)
     follows = np.bincount(code, minlength=total * WIDTH * WIDTH).reshape(total, -1).astype(np.float32)
     follows /= np.maximum(1, follows.sum(1, keepdims=True))
 
@@ -106,43 +109,61 @@ class AttentionModel:
     scale: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def score(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return _sigmoid(_forward(self.weights, (features - self.mean) / self.scale, counts)["logit"])
+    def attend(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's highest attention energy, its attention's sum relative to that, and the weighted sum."""
+        features, counts = encode_passages(texts)
+        held = _attend(self.weights, (features - self.mean) / self.scale, counts)
+        return [held[k] for k in ("peak", "total", "summed")]
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        peak, total, summed = self.attend([(t or "")[:SLICE] for t in texts])
+        for i, text in enumerate(texts):
+            for start in range(SLICE, len(text or ""), SLICE):
+                (more_peak,), (more_total,), (more_summed,) = self.attend([text[start:start + SLICE]])
+                top = max(peak[i], more_peak)
+                old, new = np.exp(peak[i] - top), np.exp(more_peak - top)
+                peak[i], total[i] = top, old * total[i] + new * more_total
+                summed[i] = old * summed[i] + new * more_summed
+        return _sigmoid(_logit(self.weights, summed / total[:, None]))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(w: dict[str, np.ndarray], x: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def _attend(w: dict[str, np.ndarray], x: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     starts = np.cumsum(counts) - counts
     hidden = np.tanh(x @ w["encode"] + w["encode_bias"])
     content, gate = np.tanh(hidden @ w["content"]), _sigmoid(hidden @ w["gate"])
     energy = (content * gate) @ w["attend"]
-    raised = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), counts))
-    attention = raised / np.repeat(np.add.reduceat(raised, starts), counts)
-    document = np.add.reduceat(attention[:, None] * hidden, starts)
-    return {"hidden": hidden, "content": content, "gate": gate, "attention": attention,
-            "document": document, "logit": document @ w["score"] + w["score_bias"][0]}
+    peak = np.maximum.reduceat(energy, starts)
+    raised = np.exp(energy - np.repeat(peak, counts))
+    return {"hidden": hidden, "content": content, "gate": gate, "raised": raised, "peak": peak,
+            "total": np.add.reduceat(raised, starts), "summed": np.add.reduceat(raised[:, None] * hidden, starts)}
+
+
+def _logit(w: dict[str, np.ndarray], document: np.ndarray) -> np.ndarray:
+    return document @ w["score"] + w["score_bias"][0]
 
 
 def _gradients(w, x, counts, labels) -> dict[str, np.ndarray]:
     """Gradients of the mean cross entropy of a batch of documents."""
-    f = _forward(w, x, counts)
+    f = _attend(w, x, counts)
     starts = np.cumsum(counts) - counts
-    error = (_sigmoid(f["logit"]) - labels) / len(labels)
+    attention, document = f["raised"] / np.repeat(f["total"], counts), f["summed"] / f["total"][:, None]
+    error = (_sigmoid(_logit(w, document)) - labels) / len(labels)
     to_document = np.repeat(error[:, None] * w["score"], counts, axis=0)
     to_attention = (f["hidden"] * to_document).sum(1)
-    centre = np.add.reduceat(f["attention"] * to_attention, starts)
-    to_energy = f["attention"] * (to_attention - np.repeat(centre, counts))
+    centre = np.add.reduceat(attention * to_attention, starts)
+    to_energy = attention * (to_attention - np.repeat(centre, counts))
     to_pair = to_energy[:, None] * w["attend"]
     to_content = to_pair * f["gate"] * (1 - f["content"] ** 2)
     to_gate = to_pair * f["content"] * f["gate"] * (1 - f["gate"])
-    to_hidden = f["attention"][:, None] * to_document + to_content @ w["content"].T + to_gate @ w["gate"].T
+    to_hidden = attention[:, None] * to_document + to_content @ w["content"].T + to_gate @ w["gate"].T
     to_input = to_hidden * (1 - f["hidden"] ** 2)
     return {"encode": x.T @ to_input, "encode_bias": to_input.sum(0), "content": f["hidden"].T @ to_content,
             "gate": f["hidden"].T @ to_gate, "attend": (f["content"] * f["gate"]).T @ to_energy,
-            "score": f["document"].T @ error, "score_bias": np.array([error.sum()])}
+            "score": document.T @ error, "score_bias": np.array([error.sum()])}
 
 
 def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, epochs: int = 40, batch: int = 64,
@@ -182,13 +203,15 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Atte
     chosen = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = (docs.select("doc_id", "text").filter(F.coalesce(F.length("text"), F.lit(0)) <= SLICE)
+             .join(F.broadcast(chosen), "doc_id"))
 
     def encode_rows(batches):
         for piece in pieces(batches, "text", PIECE_BYTES):
             features, counts = encode_passages(piece["text"].to_pylist())
             ends = np.cumsum(counts)
-            packed = [features[e - c:e].astype("<f2").tobytes() for e, c in zip(ends, counts, strict=True)]
+            packed = [features[np.unique(np.linspace(e - c, e - 1, TRAINING_PASSAGES).astype(int))].astype("<f2").tobytes()
+                      for e, c in zip(ends, counts, strict=True)]
             yield pa.record_batch([piece["doc_id"].combine_chunks(), pa.array(packed, pa.binary()),
                                    piece["quality"].combine_chunks()], ["doc_id", "features", "quality"])
 
@@ -206,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Atte
 def _scores(piece: pa.Table, model: AttentionModel | None) -> np.ndarray:
     if model is None:
         return np.full(piece.num_rows, 0.5)
-    return model.score(*encode_passages(piece["text"].to_pylist())).astype(np.float64)
+    return model.score(piece["text"].to_pylist()).astype(np.float64)
 
 
 def score_documents(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
