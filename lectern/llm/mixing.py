@@ -23,6 +23,7 @@ result; columns other than the text are passed through.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from lectern.llm.storage import stored
 from lectern.sources.tables import read_table
 
+log = logging.getLogger("lectern")
+
 LETTERS = "etaoinsrhdlu" + "éñóü"
 
 # A text counts as at most this many letters of evidence.
@@ -133,14 +136,23 @@ def rate(multipliers, least: float = 0.0) -> Column:
     return F.greatest(F.lit(float(least)), F.lit(1.0) - step)
 
 
+@dataclass(frozen=True)
+class FittedRates:
+    """One multiplier per domain, and by which share of all tokens each domain misses its target."""
+
+    multipliers: list[float]
+    gaps: list[float]
+
+
 def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float | None = None,
-              least: float = 0.0, tolerance: float = 1e-4, max_steps: int = 40) -> list[float]:
+              least: float = 0.0, tolerance: float = 1e-5, patience: int = 10) -> FittedRates:
     """Fit the domain multipliers so expected tokens match ``targets`` (weights) of the total.
 
     Each step moves against the residual of each domain, relative to the
-    domain's natural size, which keeps the step length at 1 for any corpus. It
-    ends when no residual exceeds ``tolerance`` of its target, or after
-    ``max_steps`` when the targets cannot be met; the closest rates found stay.
+    domain's natural size, as far as the last step's effect suggests. The fit
+    ends when every domain is within ``tolerance`` of its target, in shares of all
+    tokens. Targets that cannot be met end it too, after ``patience`` steps that bring the
+    mix no tenth closer; the closest rates found are returned, and a warning names the gaps.
     """
     k = len(targets)
 
@@ -152,20 +164,39 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total_tokens: float
 
     natural = expected([0.0] * k)
     total = total_tokens or sum(natural)
-    weight = sum(targets.values())
-    goal = [total * w / weight for w in targets.values()]
-    multipliers, reached = [0.0] * k, natural
-    for _ in range(max_steps):
-        gaps = [(r - g) / n if n else 0.0 for r, g, n in zip(reached, goal, natural, strict=True)]
-        if all(abs(g) <= tolerance for g in gaps):
+    if not total:
+        return FittedRates([0.0] * k, [0.0] * k)
+    goal = [total * w / sum(targets.values()) for w in targets.values()]
+    # No rate changes a domain without members, so only the others steer the fit.
+    open_domains = [i for i in range(k) if natural[i]]
+    at, reached, move, before = [0.0] * k, natural, None, None
+    closest, mark, idle = None, math.inf, 0
+    while True:
+        gaps = [(r - g) / total for r, g in zip(reached, goal, strict=True)]
+        away = max((abs(gaps[i]) for i in open_domains), default=0.0)
+        if closest is None or away < closest[0]:
+            closest = away, FittedRates(at, gaps)
+        mark, idle = (away, 0) if away < 0.9 * mark else (mark, idle + 1)
+        if away <= tolerance or idle >= patience:
             break
-        multipliers = [m + g for m, g in zip(multipliers, gaps, strict=True)]
-        reached = expected(multipliers)
-    return multipliers
+        length = 1.0
+        if move:
+            # Barzilai-Borwein: the step length that would have fitted the last step's effect.
+            effect = sum(m * (b - g) for m, b, g in zip(move, before, gaps, strict=True))
+            size = sum(m * m * n / total for m, n in zip(move, natural, strict=True))
+            length = min(max(size / effect, 1.0), 100.0) if effect > 0 else 1.0
+        move = [length * gaps[i] * total / natural[i] if natural[i] else 0.0 for i in range(k)]
+        before, at = gaps, [a + m for a, m in zip(at, move, strict=True)]
+        reached = expected(at)
+    found = closest[1]
+    if max(map(abs, found.gaps)) > tolerance:
+        log.warning("The mix misses its targets by these shares of all tokens: %s",
+                    {d: round(g, 6) for d, g in zip(targets, found.gaps, strict=True)})
+    return found
 
 
 def fit_mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-            keep_all: bool = False) -> tuple[DomainModel, DataFrame, list[float]]:
+            keep_all: bool = False) -> tuple[DomainModel, DataFrame, FittedRates]:
     """Fit the classifier and the rates; also returns every document's stored memberships.
 
     With ``keep_all`` the mix is as large as the most over-represented domain
@@ -193,8 +224,8 @@ def copies(multipliers, least: float = 0.0) -> Column:
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
                   keep_all: bool = True) -> DataFrame:
     """The mixed corpus: every document as often as its rate says, all columns kept."""
-    model, _, multipliers = fit_mix(docs, labels, targets, keep_all)
-    repeated = F.explode_outer(F.array_repeat(F.lit(1), copies(multipliers, float(keep_all)))).alias("__copy")
+    model, _, fitted = fit_mix(docs, labels, targets, keep_all)
+    repeated = F.explode_outer(F.array_repeat(F.lit(1), copies(fitted.multipliers, float(keep_all)))).alias("__copy")
     return (profiles(docs).withColumn("__p", memberships(model)).select(*[F.col(f"`{c}`") for c in docs.columns], repeated)
             .filter(F.col("__copy").isNotNull()).drop("__copy"))
 
@@ -212,8 +243,8 @@ def language_labels(spark: SparkSession, data_dir: str, docs: DataFrame) -> Data
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language memberships, rate and number of copies in the mix."""
     docs = read_table(spark, data_dir, "documents")
-    _, members, multipliers = fit_mix(docs, language_labels(spark, data_dir, docs), LANGUAGE_TARGETS)
+    _, members, fitted = fit_mix(docs, language_labels(spark, data_dir, docs), LANGUAGE_TARGETS)
     return members.select("doc_id", F.col("__tokens").alias("n_tokens"),
                           *[F.round(F.get("__p", F.lit(i)), 6).alias(f"p_{d}")
                             for i, d in enumerate(LANGUAGE_TARGETS)],
-                          rate(multipliers).alias("rate"), copies(multipliers).alias("copies"))
+                          rate(fitted.multipliers).alias("rate"), copies(fitted.multipliers).alias("copies"))

@@ -9,6 +9,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,15 +128,26 @@ def test_mixing_meets_targets(spark, nothing):
                                  + [(None, None, None)], "doc_id long, text string, lang string")
     labels = docs.select("doc_id", F.col("lang").alias("domain")).filter("doc_id % 2 = 0")
     targets = {"en": 1.0, "de": 1.0, "fr": 1.0}
-    _, members, multipliers = mixing.fit_mix(docs, labels, targets)
-    sums = members.agg(*[F.sum(F.col("__tokens") * mixing.rate(multipliers) * F.get("__p", F.lit(i)))
+    _, members, fitted = mixing.fit_mix(docs, labels, targets)
+    sums = members.agg(*[F.sum(F.col("__tokens") * mixing.rate(fitted.multipliers) * F.get("__p", F.lit(i)))
                          for i in range(3)]).first()
-    assert max(sums) <= 1.001 * min(sums)
+    assert max(sums) <= 1.0001 * min(sums)
     mixed = mixing.mix_documents(docs, labels, targets)
     assert mixed.columns == docs.columns and mixed.distinct().count() == 101
     assert mixing.mix_documents(nothing, labels, targets).count() == 0
 
 
+def test_unmet_targets_are_reported(spark, caplog):
+    shares = [(2.0, [0.9, 0.1, 0.0]), (1.0, [0.2, 0.8, 0.0])] * 20
+    members = spark.createDataFrame(shares, "__tokens double, __p array<double>")
+    # No document belongs to the third domain, so a tenth of the mix is missing.
+    fitted = mixing.fit_rates(members, {"a": 0.3, "b": 0.6, "c": 0.1})
+    assert fitted.gaps == pytest.approx([0, 0, -0.1], abs=1e-5) and "misses" in caplog.text
+    # Documents that must all stay can't make the first domain smaller than it is.
+    kept = mixing.fit_rates(members, {"a": 0.05, "b": 0.95}, total_tokens=60.0, least=1.0)
+    assert kept.gaps[0] > 0.5 and all(abs(m) < 1e6 for m in kept.multipliers)
+
+
 def test_tokenizing_matches_the_library(docs, nothing):
     import base64
 
@@ -243,3 +255,26 @@ def test_quality_on_held_out_documents(spark, docs, nothing):
     assert quality.score_documents(docs, model).filter("score BETWEEN 0 AND 1").count() == len(ROWS)
     assert quality.keep_good(docs, None).columns == docs.columns
     assert quality.train(nothing, table.select("doc_id", "quality")) is None
+
+
+def test_short_bad_passages_of_long_texts_count(monkeypatch):
+    source = random.Random(6)
+    words = lambda n: " ".join("".join(source.choices("abcdefgh", k=4)) for _ in range(n)) + " "
+    bad = "BUY! " * 64
+    texts = [words(64 * source.randint(1, 6)) + (bad if i % 2 else "") for i in range(400)]
+    features, counts = quality.encode_passages(texts)
+    assert counts.max() > 3
+    model = quality.fit(features, counts, np.array([1 - i % 2 for i in range(400)], np.float32))
+    long = words(9600) + bad + words(10240)
+    good = words(19904)
+    assert quality.encode_passages([long])[1] == [311]
+    clean, spoilt = model.score([good, long])
+    assert spoilt < clean
+    monkeypatch.setattr(quality, "SLICE", 5 * 64 * 7)
+    assert model.score([good, None, long, "abcd"]) == pytest.approx(model.score([good, "", long, "abcd"]))
+    # The running sum over slices is the attention over all their passages at once.
+    slices = [long[i:i + quality.SLICE] for i in range(0, len(long), quality.SLICE)]
+    features, counts = quality.encode_passages(slices)
+    held = quality._attend(model.weights, (features - model.mean) / model.scale, np.array([counts.sum()]))
+    whole = quality._logit(model.weights, held["summed"] / held["total"][:, None])
+    assert len(slices) > 40 and model.score([long]) == pytest.approx(1 / (1 + np.exp(-whole)), abs=1e-5)
