@@ -3,8 +3,8 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose sketches
 merge on the map side, so a hot tag or a busy day costs one small sketch per
 task. Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
-which returns actual input values. Heavy hitters use per-partition
-Misra-Gries summaries merged by a grouped sum.
+which returns actual input values. Heavy hitters use Spark's frequent-items
+sketch (``approx_top_k``), which merges on the map side too.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lectern.functions import requests as rq
 from lectern.functions.counts import leading_integer
-from lectern.functions.sketches import frequent_items
 from lectern.operators.request_reports import utc_day
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% keeps every
@@ -23,10 +22,10 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: errors stay under n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 VIEW_QUANTILES = (0.5, 0.9, 0.99)
-# Heavy-hitter report: tags with at least this share of requests, counted with
-# this many counters per partition (estimates low by at most N / 2001).
+# Heavy-hitter report: tags with at least this share of requests, found with this many
+# tracked tags, which keeps estimates within 0.03% of all requests.
 HOT_TAG_SUPPORT = 0.01
-HOT_TAG_COUNTERS = 2000
+TRACKED_TAGS = 10000
 
 
 def approx_tag_talk_counts(talks: DataFrame, tags: DataFrame) -> DataFrame:
@@ -54,22 +53,20 @@ def approx_view_quantiles(catalog: DataFrame, quantiles=VIEW_QUANTILES) -> DataF
 
 
 def hot_requested_tags(decoded: DataFrame, support: float = HOT_TAG_SUPPORT,
-                       counters: int = HOT_TAG_COUNTERS) -> DataFrame:
+                       tracked: int = TRACKED_TAGS) -> DataFrame:
     """Tags with at least ``support`` of all ok requests, with estimated request counts.
 
-    Every partition summarises its tags with ``counters`` Misra-Gries counters
-    (see :mod:`lectern.functions.sketches`), and the summaries are summed per
-    tag. An estimate is low by at most N / (counters + 1). Tags are reported
-    from ``0.75 * support`` of N up, so every tag at ``support`` or more is
-    reported and none under half of it is.
+    One pass keeps a sketch of ``tracked`` tags per task, however many tags occur. Tags
+    are reported from ``0.75 * support`` of the requests up, so every tag at ``support``
+    or more is reported and none under half of it is.
     """
-    ok = decoded.filter(F.col("status") == rq.OK).select("tag")
-    total = ok.count()
-    summary = ok.mapInPandas(frequent_items("tag", counters, "requests_estimate"),
-                             "tag string, requests_estimate long")
-    merged = summary.groupBy("tag").agg(
-        F.sum("requests_estimate").cast("bigint").alias("requests_estimate"))
-    return merged.filter(F.col("requests_estimate") >= F.lit(0.75 * support * total))
+    ok = decoded.filter(F.col("status") == rq.OK)
+    # Fewer than this many tags can reach half the support.
+    most = int(2 / support) + 1
+    found = ok.agg(F.count("tag").alias("total"), F.expr(f"approx_top_k(tag, {most}, {tracked})").alias("top"))
+    return (found.select("total", F.explode("top").alias("found"))
+            .select(F.col("found.item").alias("tag"), F.col("found.count").cast("bigint").alias("requests_estimate"), "total")
+            .filter(F.col("requests_estimate") >= 0.75 * support * F.col("total")).drop("total"))
 
 
 def approx_distinct_talks_daily(decoded: DataFrame) -> DataFrame:

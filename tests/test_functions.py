@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions import requests as rq
 from lectern.functions.counts import is_clean_integer, leading_integer
+from lectern.operators.estimates import hot_requested_tags
 
 COUNT_VECTORS = [
     ("900", 900), (" 42", 42), ("+7", 7), ("-3", -3), ("12abc", 12), ("1,234", 1),
@@ -87,20 +88,13 @@ def test_decode_watch_next_request(spark, body, status, talk_id):
     assert (row["status"], row["talk_id"]) == (status, talk_id)
 
 
-def test_misra_gries_reduction_bound():
-    import random
-    from collections import Counter
-
-    from lectern.functions.sketches import reduce_counters
-
-    rng = random.Random(3)
-    items = ["hot"] * 3000 + [f"t{rng.randrange(400)}" for _ in range(7000)]
-    exact = Counter(items)
-    k = 50
-    summary = Counter()
-    for start in range(0, len(items), 997):        # stream in chunks, reducing as it grows
-        summary.update(Counter(items[start:start + 997]))
-        summary = reduce_counters(summary, k)
-    assert len(summary) <= k
-    for item, count in exact.items():
-        assert count - len(items) / (k + 1) <= summary.get(item, 0) <= count
+def test_hot_tags_among_more_tags_than_are_tracked(spark):
+    # Every 50th and every 200th request name one tag each; the others name 60,000 tags.
+    tag = F.when(F.col("id") % 50 == 0, "hot").when(F.col("id") % 200 == 1, "cool").otherwise(
+        F.concat(F.lit("t"), F.col("id") % 60_000))
+    requests = spark.range(0, 300_000, 1, 6).select(F.lit(rq.OK).alias("status"), tag.alias("tag"))
+    found = {r["tag"]: r["requests_estimate"] for r in hot_requested_tags(requests).collect()}
+    assert set(found) == {"hot"} and abs(found["hot"] - 6000) <= 0.001 * 300_000
+    lower = {r["tag"]: r["requests_estimate"] for r in hot_requested_tags(requests, 0.005).collect()}
+    assert set(lower) == {"hot", "cool"} and abs(lower["cool"] - 1500) <= 0.001 * 300_000
+    assert hot_requested_tags(requests.filter("false")).count() == 0
