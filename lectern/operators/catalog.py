@@ -115,13 +115,15 @@ DETAIL_FIELDS = ("internalId", "description", "duration", "publishedAt")
 EDGE_FIELDS = ("views", "watch_next")
 
 
-def build_catalog(exports: Exports, columns=None) -> DataFrame:
+def build_catalog(exports: Exports, columns=None, incoming: DataFrame | None = None) -> DataFrame:
     """One nested document per distinct non-NULL talk id, keyed by ``_id``.
 
     With ``columns``, only those catalog columns are built. Every side table
     is reduced to one row per key before its left join, so a side whose
     columns are not wanted can be left out without changing any row; Spark
     prunes columns but cannot drop such joins by itself.
+
+    Views come from the ``incoming`` edges, by default all of the export's.
     """
     wanted = set(columns) if columns is not None else None
 
@@ -143,7 +145,7 @@ def build_catalog(exports: Exports, columns=None) -> DataFrame:
         related = exports.related_videos
         sides = []
         if needs("views"):
-            sides.append((view_counts_by_target(related).withColumnRenamed(
+            sides.append((view_counts_by_target(related if incoming is None else incoming).withColumnRenamed(
                 "internalId", "__views_key"), "__views_key"))
         if needs("watch_next"):
             sides.append((collect_watch_next(related).withColumnRenamed(
@@ -166,7 +168,9 @@ def build_documents_for(exports: Exports, ids: DataFrame, columns=None) -> DataF
     exports are cut to the ids (filters and semi-joins Spark pushes toward the
     scans), and the edges to those touching the talks' internal keys, outgoing
     for their watch-next lists and incoming for their views. A lookup or a
-    refresh of a few talks then aggregates only their own edges.
+    refresh of a few talks then aggregates only their own edges. Both kinds of
+    edges stay tables of their own: Spark takes a union of them as partitioned by
+    key, and the joins that follow fail when it changes a join inside while running.
     """
     wanted = ids.select("id").distinct()
     details = exports.details.join(wanted, "id", "left_semi")
@@ -174,11 +178,10 @@ def build_documents_for(exports: Exports, ids: DataFrame, columns=None) -> DataF
         F.col("interalId").alias("__k")).distinct()
     related = exports.related_videos
     outgoing = related.join(keys, related["internalId"] == keys["__k"], "left_semi")
-    incoming_only = (related.join(keys, related["relatedId"] == keys["__k"], "left_semi")
-                     .join(keys, related["internalId"] == keys["__k"], "left_anti"))
+    incoming = related.join(keys, related["relatedId"] == keys["__k"], "left_semi")
     return build_catalog(Exports(
         talks=exports.talks.join(wanted, "id", "left_semi"),
         details=details,
         images=exports.images.join(wanted, "id", "left_semi"),
-        related_videos=outgoing.unionByName(incoming_only),
-        tags=exports.tags.join(wanted, "id", "left_semi")), columns)
+        related_videos=outgoing,
+        tags=exports.tags.join(wanted, "id", "left_semi")), columns, incoming)
