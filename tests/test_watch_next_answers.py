@@ -50,3 +50,9 @@ def test_answers_hold_every_ranked_link(spark, exports, late_broadcasts):
     assert len(rows) == 2 * (TALKS // 2 + 2) + 1
     assert (answers[0, 1], answers[0, 2]) == ("2", "1")
     assert answers[TALKS // 2 + 2, None] is None
+
+
+def test_response_bodies_hold_the_ranked_links(spark, exports, late_broadcasts):
+    bodies = {r.request_id: r.body for r in request_jobs.encode_watch_next_responses(spark, exports).collect()}
+    assert len(bodies) == TALKS // 2 + 3
+    assert bodies[0].startswith('{"watch_next":[{"watch_next_id":"2"')
