@@ -56,3 +56,9 @@ def test_response_bodies_hold_the_ranked_links(spark, exports, late_broadcasts):
     bodies = {r.request_id: r.body for r in request_jobs.encode_watch_next_responses(spark, exports).collect()}
     assert len(bodies) == TALKS // 2 + 3
     assert bodies[0].startswith('{"watch_next":[{"watch_next_id":"2"')
+
+
+def test_most_requested_talk_comes_first(spark, exports, late_broadcasts):
+    top = request_jobs.top_requested_talks(spark, exports).collect()
+    assert len(top) == 20
+    assert tuple(top[0]) == (1, "0", 3, 2)
