@@ -173,3 +173,20 @@ def test_similar_talks_with_many_common_tags(spark):
         scores = sorted((-len(s & t) / len(s | t), b) for b, t in talks.items() if b != a and s & t)
         expected += [(a, r + 1, b, len(s & talks[b]), -j) for r, (j, b) in enumerate(scores[:5])]
     assert sorted(map(tuple, similarity.similar_talks_by_tags(catalog).collect())) == sorted(expected)
+
+
+def test_similar_talks_compare_few_sets_of_common_tags(spark, monkeypatch):
+    """Sets of up to ten tags are found in lists; only larger ones are compared pair by pair."""
+    def compared(*sets):
+        raise AssertionError("small tag sets were compared pair by pair")
+
+    monkeypatch.setattr(similarity, "_sharing_more", compared)
+    source = random.Random(5)
+    tags = [f"tag {i:02}" for i in range(12)]
+    talks = {f"{i:03}": set(source.sample(tags, source.randint(1, 10))) for i in range(150)}
+    catalog = spark.createDataFrame([(i, sorted(t)) for i, t in talks.items()], "_id string, tags array<string>")
+    expected = []
+    for a, s in talks.items():
+        scores = sorted((-len(s & t) / len(s | t), b) for b, t in talks.items() if b != a and s & t)
+        expected += [(a, r + 1, b, len(s & talks[b]), -j) for r, (j, b) in enumerate(scores[:5])]
+    assert sorted(map(tuple, similarity.similar_talks_by_tags(catalog).collect())) == sorted(expected)
