@@ -190,3 +190,11 @@ def test_similar_talks_compare_few_sets_of_common_tags(spark, monkeypatch):
         scores = sorted((-len(s & t) / len(s | t), b) for b, t in talks.items() if b != a and s & t)
         expected += [(a, r + 1, b, len(s & talks[b]), -j) for r, (j, b) in enumerate(scores[:5])]
     assert sorted(map(tuple, similarity.similar_talks_by_tags(catalog).collect())) == sorted(expected)
+
+
+def test_parts_of_a_single_tag_set_are_not_listed(spark):
+    """Only tags that sets share lead from one to another; the whole set stays for talks with equal tags."""
+    sets = spark.createDataFrame([("a", ["a"], ["x", "y"], 2), ("b", ["b"], ["x", "z"], 2)],
+                                 "set_id string, ids array<string>, tags array<string>, n int")
+    lists = similarity._first_of_lists(similarity._parts(sets), 5)
+    assert {tuple(r.key) for r in lists.collect()} == {("x",), ("x", "y"), ("x", "z")}
