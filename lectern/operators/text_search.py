@@ -28,13 +28,26 @@ def words_of(text: str) -> Column:
 
 
 def talk_words(catalog: DataFrame) -> DataFrame:
-    """``word, _id, title_hits, description_hits``: each talk's words and how often they occur."""
-    texts = catalog.select("_id", words_of("title").alias("title"), words_of("description").alias("description"))
-    tagged = lambda words, field: F.transform(
-        F.coalesce(words, F.array().cast("array<string>")), lambda w: F.struct(w.alias("word"), F.lit(field).alias("field")))
-    rows = texts.select("_id", F.inline(F.concat(tagged(F.col("title"), "title"), tagged(F.col("description"), "text"))))
-    hits = lambda field: F.count(F.when(F.col("field") == field, 1))
-    return rows.groupBy("word", "_id").agg(hits("title").alias("title_hits"), hits("text").alias("description_hits"))
+    """``word, _id, title_hits, description_hits``: each talk's words and how often they occur.
+
+    Words are counted inside their talk's row: sorted, the places of one word lie side by side.
+    """
+    def tagged(text, field):
+        words = F.coalesce(words_of(text), F.array().cast("array<string>"))
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(field).alias("field")))
+
+    def hits(field):
+        return F.size(F.filter("places", lambda p: p["field"] == field)).cast("bigint")
+
+    words, starts = F.col("words"), F.col("starts")
+    new_word = lambda i: ~F.get(words, i - 1)["word"].eqNullSafe(F.get(words, i - 2)["word"])
+    places = lambda start, i: F.slice(words, start, F.coalesce(F.get(starts, i + 1), F.size(words) + 1) - start)
+    return (catalog.select("_id", F.sort_array(F.concat(tagged("title", "title"), tagged("description", "text"))).alias("words"))
+            .filter(F.size("words") > 0)
+            .select("_id", "words", F.filter(F.sequence(F.lit(1), F.size("words")), new_word).alias("starts"))
+            .select("_id", F.explode(F.transform(starts, places)).alias("places"))
+            .select(F.col("places")[0]["word"].alias("word"), "_id",
+                    hits("title").alias("title_hits"), hits("text").alias("description_hits")))
 
 
 def search_index(catalog: DataFrame) -> DataFrame:

@@ -130,3 +130,13 @@ def test_recommendations_for_one_talk_are_those_of_all(spark, data):
 def test_text_without_python_is_folded_alike(spark):
     row = spark.createDataFrame([("ABC def",)], "t string").select(folded_text("t"), text_search.words_of("t")).first()
     assert row[0].split() == row[1]
+
+
+def test_words_are_counted_within_their_talk(spark):
+    """No shuffle gathers the words, and repeats and missing texts count as they should."""
+    texts = spark.createDataFrame([("1", "Art, art and É", "art"), ("2", None, "b a b"), ("3", None, None), ("4", "-", "")],
+                                  "_id string, title string, description string")
+    found = text_search.talk_words(texts)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "2", 0, 1), ("and", "1", 1, 0), ("art", "1", 2, 1), ("b", "2", 0, 2), ("é", "1", 1, 0)]
