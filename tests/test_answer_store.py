@@ -92,3 +92,14 @@ def test_both_logs_are_answered_from_the_stored_collection(spark):
                 assert document.get("tags") == stored[document["_id"]]["tags"]
                 assert document.get("title") == stored[document["_id"]]["title"]
     assert answered > 100
+
+
+def test_few_asked_talks_are_read_without_shuffling_the_store(spark, scratch_dir):
+    talks = make_store(spark, scratch_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = talks.talks(spark.createDataFrame([("1",), ("1",), ("x",), ("none",)], "_id string"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["_id"] for r in found.collect()) == ["1", "x"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
