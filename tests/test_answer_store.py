@@ -103,3 +103,11 @@ def test_few_asked_talks_are_read_without_shuffling_the_store(spark, scratch_dir
         assert sorted(r["_id"] for r in found.collect()) == ["1", "x"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_response_files_hold_few_requests(spark, monkeypatch):
+    """Equal bodies compress to almost nothing, so the size of a file does not tell how long decoding it takes."""
+    monkeypatch.setattr(jobs, "RESPONSES_PER_FILE", 20)
+    responses = jobs.tag_responses(spark, scale_dir("sf0.001"))
+    files = responses.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) > 20 and max(r["count"] for r in files) <= 20
