@@ -8,8 +8,8 @@ is a string named by its header; an explicit schema would bind by position
 and silently misplace columns written in another order. Empty fields read
 as NULL.
 
-A file read with ``multiLine`` cannot be split, so each such file is one
-task: exports meant for large runs should be written as many files.
+Files that may hold line breaks inside fields are cut into records by
+:mod:`lectern.sources.csv_records`, so a large one is shared among many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
+from lectern.sources.csv_records import read_csv_records
 from lectern.sources.tables import (Exports, exports_from_frames, require_columns,
                                    with_details_key)
 
@@ -39,7 +40,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str, keep_order: bool
     Extra columns pass through by name after the declared ones, or all columns stay in file
     order with ``keep_order``. ``options`` override the dialect's reader options.
     """
-    df = spark.read.options(**DIALECT_OF[table]).options(**options).csv(path)
+    df = read_csv_records(spark, path, {**DIALECT_OF[table], **options})
     if table == "details":
         df = with_details_key(df)
     require_columns(df, REQUIRED_COLUMNS[table], table)

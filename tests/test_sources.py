@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.operators.catalog import build_catalog
 from lectern.plans import catalog as catalog_jobs
 from lectern.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
-from lectern.sources import csv_exports, documents
+from lectern.sources import csv_exports, csv_records, documents
 from lectern.sources.tables import read_exports
 
 from support import normalize, scale_dir
@@ -59,6 +59,27 @@ def test_quoted_dialect_keeps_line_breaks(spark, scratch_dir):
     assert got == {"4": ("two\nlines", "https://x"), "5": ("  spaced  ", None)}
 
 
+@pytest.mark.parametrize("dialect, quote", [(csv_exports.QUOTED_DIALECT, '""'),
+                                            ({**csv_exports.DEFAULT_DIALECT, "multiLine": "true"}, '\\"')])
+def test_one_csv_file_with_line_breaks_is_read_in_parts(spark, scratch_dir, monkeypatch, dialect, quote):
+    # Made-up titles: line breaks, quotes and separators fall on all sides of the cuts.
+    titles = ["\n" * (i % 4) + 'a "b", c\n' * (i % 3) + f"{i}" for i in range(200)]
+    path = os.path.join(scratch_dir, "talks.csv")
+    write_text(path, "id,title\n" + "".join(
+        f'{i},"{title.replace(chr(34), quote)}"\n' for i, title in enumerate(titles)))
+    monkeypatch.setattr(csv_records, "PIECE_BITS", 2)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "501")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        assert csv_records.marked_lines(spark, path, dialect, "\n").select("block").distinct().count() > 5
+        rows = csv_records.read_csv_records(spark, path, dialect).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((int(r["id"]), r["title"]) for r in rows) == list(enumerate(titles))
+
+
 def test_csv_missing_required_column(spark, scratch_dir):
     path = os.path.join(scratch_dir, "details.csv")
     write_text(path, "id,description\n1,x\n")
