@@ -11,6 +11,7 @@ history.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from lectern.functions.counts import leading_integer
 from lectern.operators.components import connected_components
 from lectern.operators.joins import hot_keys, join_known_hot_keys, join_splitting_hot_keys
 from lectern.operators.numbering import number_within_groups
-from lectern.session import checkpoint_root, fresh_work_path
+from lectern.session import checkpoint_root, fresh_work_path, shuffle_partitions
 
 
 def keyed_edges(related: DataFrame) -> DataFrame:
@@ -127,8 +128,9 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
 
     Power iteration until the largest relative change of any rank falls under
     ``tolerance``. The links, weighted by 1 / out-degree, are checkpointed once
-    and partitioned by source; each round shuffles only the rank vector and the
-    pre-combined contributions, and is checkpointed.
+    and kept partitioned by source, which a checkpoint alone does not remember;
+    each round shuffles only the rank vector and the pre-combined contributions,
+    and is checkpointed.
     """
     spark = related.sparkSession
     checkpoint_root(spark)
@@ -139,7 +141,8 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         return nodes.select("node", F.lit(0.0).alias("rank"))
     links = pairs.filter(F.col("src") != F.col("dst")).distinct()
     weights = links.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("__w"))
-    links = links.join(weights, "src").repartition("src").checkpoint(eager=True)
+    links = links.join(weights, "src").checkpoint(eager=True)
+    links = links.repartition(shuffle_partitions(spark), "src").persist(StorageLevel.DISK_ONLY)
     hubs = hot_keys(links, "src")
     has_out = weights.select(F.col("src").alias("node"), F.lit(True).alias("__has_out"))
 
@@ -166,6 +169,7 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
             break
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+    links.unpersist()
     return ranks.select("node", "rank")
 
 

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from lectern.operators import graph as graph_operators
 from lectern.plans import estimates, graph, quality, reports
 from lectern.plans import requests as request_jobs
 from lectern.functions.counts import leading_integer
@@ -47,6 +48,20 @@ def test_components_match_union_find(spark, scale):
     assert got == expected
 
 
+def test_pagerank_rounds_do_not_shuffle_the_links(spark, monkeypatch):
+    related = spark.createDataFrame([(str(i), str(i * 7 % 50)) for i in range(100)], "internalId string, relatedId string")
+    join, plans = graph_operators.join_known_hot_keys, []
+
+    def seen(links, *others):
+        per_source = links.groupBy("src").count()
+        plans.append(per_source._jdf.queryExecution().executedPlan().toString())
+        return join(links, *others)
+
+    monkeypatch.setattr(graph_operators, "join_known_hot_keys", seen)
+    assert graph_operators.pagerank(related).count() == 100
+    assert plans and not any("ENSURE_REQUIREMENTS" in plan.partition("InMemoryRelation")[0] for plan in plans)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_pagerank_matches_linear_solve(spark, scale):
     data = scale_dir(scale)
